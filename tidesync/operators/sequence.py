@@ -9,6 +9,8 @@ of per-bucket summaries:
 
 * :func:`prefix_sums` -- running sums (inclusive and exclusive) and row numbers
 * :func:`previous_row` -- the previous row's values within a group
+* :func:`prefix_max_before` -- the largest value among strictly earlier rows
+* :func:`top_k_per_group` -- a salted two-round top-k per group
 
 The per-bucket summary holds one row per (group, bucket), so its size is
 bounded by groups x buckets, not by rows. Joining it back shares the
@@ -128,3 +130,34 @@ def top_k_per_group(
     ).where(F.col("__r") <= k)
     second = first.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
     return second.where(F.col("rank") <= k).drop("__salt", "__r")
+
+
+def prefix_max_before(
+    df: DataFrame,
+    group: Sequence[str],
+    order: str,
+    value: str,
+    buckets: int = DEFAULT_BUCKETS,
+    name: str = "max_before",
+) -> DataFrame:
+    """Add ``name``: the largest ``value`` among rows of the group with a
+    strictly smaller ``order`` (rows must be unique on group and order).
+
+    Earlier buckets contribute their maximum through the per-bucket summary;
+    inside a bucket a window over the preceding rows does the rest.
+    """
+    group = list(group)
+    staged = _with_bucket(df, order, buckets)
+    per_bucket = staged.groupBy(*group, _B).agg(F.max(value).alias("__bmax"))
+    earlier = Window.partitionBy(*group).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(*group, _B, F.max("__bmax").over(earlier).alias("__carry"))
+    inside = Window.partitionBy(*group, _B).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    joined = staged.join(offsets, [*group, _B], "inner")
+    local = F.max(value).over(inside)
+    out = joined.withColumn(
+        name,
+        F.when(local.isNull(), F.col("__carry"))
+        .when(F.col("__carry").isNull(), local)
+        .otherwise(F.greatest(local, F.col("__carry"))),
+    )
+    return out.drop(_B, "__carry")

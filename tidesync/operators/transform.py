@@ -192,3 +192,25 @@ def type_fit_violations(batch: DataFrame, replica_schema: T.StructType, key: Seq
         batch.select(*[F.col(f"`{k}`") for k in key], F.explode(found).alias("v"))
         .select(*[F.col(f"`{k}`") for k in key], "v.column_name", "v.value")
     )
+
+
+def schema_diff(spark, source: T.StructType, replica: T.StructType, exclude: Sequence[str] = ()) -> DataFrame:
+    """Columns whose presence or type differs between a source and its replica.
+
+    Compares schemas (metadata, not rows): ``added`` (source only),
+    ``dropped`` (replica only), ``retyped`` (both, different types). Type names
+    are Spark's simple strings such as ``decimal(14,2)`` or ``array<string>``.
+    """
+    src = {f.name.lower(): f.dataType.simpleString() for f in source.fields}
+    rep = {f.name.lower(): f.dataType.simpleString() for f in replica.fields if f.name not in exclude}
+    rows = []
+    for name in list(src) + [n for n in rep if n not in src]:
+        s, r = src.get(name), rep.get(name)
+        if s is not None and r is None:
+            rows.append((name, "added", s, None))
+        elif s is None and r is not None:
+            rows.append((name, "dropped", None, r))
+        elif s != r:
+            rows.append((name, "retyped", s, r))
+    schema = "column_name string, change string, source_type string, replica_type string"
+    return spark.createDataFrame(rows, schema)

@@ -10,6 +10,7 @@ live in other folders, which are read alongside it but never written.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -50,6 +51,7 @@ class RunLog:
         self.spark = spark
         self.path = path.rstrip("/")
         self.history = list(history)
+        self._lock = threading.Lock()
 
     def _read_one(self, path: str) -> DataFrame | None:
         try:
@@ -76,8 +78,13 @@ class RunLog:
         """Append rows (dicts keyed by column), giving each a new ``seq``.
 
         Missing columns are NULL; errors are cut to ``ERROR_LIMIT`` characters.
-        Returns the rows as written.
+        Returns the rows as written. Appends from threads of one process are
+        serialised so that each row gets its own ``seq``.
         """
+        with self._lock:
+            return self._append(rows)
+
+    def _append(self, rows: Sequence[dict]) -> list[dict]:
         first = self.next_seq()
         written = []
         for i, row in enumerate(rows):

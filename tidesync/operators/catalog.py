@@ -37,9 +37,11 @@ _COLUMN_STRUCT = T.StructType(
         T.StructField("nullable", T.BooleanType()),
     ]
 )
-_EMPTY_COLUMNS = F.array().cast(T.ArrayType(_COLUMN_STRUCT))
-_EMPTY_NAMES = F.array().cast(T.ArrayType(T.StringType()))
-_EMPTY_KEYS = F.array().cast(T.ArrayType(T.ArrayType(T.StringType())))
+
+
+def _empty(element: T.DataType) -> Column:
+    """A typed empty array literal."""
+    return F.array().cast(T.ArrayType(element))
 
 
 def active_schemas(config: DataFrame) -> DataFrame:
@@ -148,9 +150,9 @@ def column_profile(
     )
     return discovered.join(profile, TABLE_ID, "left").select(
         *TABLE_ID,
-        F.coalesce("columns", _EMPTY_COLUMNS).alias("columns"),
+        F.coalesce("columns", _empty(_COLUMN_STRUCT)).alias("columns"),
         F.transform(
-            F.filter(F.coalesce("columns", _EMPTY_COLUMNS), lambda c: ~c["nullable"]),
+            F.filter(F.coalesce("columns", _empty(_COLUMN_STRUCT)), lambda c: ~c["nullable"]),
             lambda c: c["column_name"],
         ).alias("not_null"),
         F.col("incremental_column"),
@@ -212,8 +214,8 @@ def discover_keys(discovered: DataFrame, constraints: DataFrame, key_columns: Da
     )
     return discovered.join(per_table, TABLE_ID, "left").select(
         *TABLE_ID,
-        F.coalesce("primary_key", _EMPTY_NAMES).alias("primary_key"),
-        F.coalesce("unique_keys", _EMPTY_KEYS).alias("unique_keys"),
+        F.coalesce("primary_key", _empty(T.StringType())).alias("primary_key"),
+        F.coalesce("unique_keys", _empty(T.ArrayType(T.StringType()))).alias("unique_keys"),
     )
 
 
@@ -239,7 +241,7 @@ def effective_key(primary_key: Column, unique_keys: Column, not_null: Column) ->
     ranked = F.array_sort(
         F.transform(_safe_unique_keys(unique_keys, not_null), lambda k: F.struct(F.size(k).alias("n"), k.alias("cols")))
     )
-    best_unique = F.when(F.size(ranked) > 0, ranked[0]["cols"]).otherwise(_EMPTY_NAMES)
+    best_unique = F.when(F.size(ranked) > 0, ranked[0]["cols"]).otherwise(_empty(T.StringType()))
     return _lowered(F.when(F.size(primary_key) > 0, primary_key).otherwise(best_unique))
 
 

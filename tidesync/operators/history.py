@@ -192,17 +192,19 @@ def retry_failed(runs: DataFrame) -> DataFrame:
     )
 
 
-def _streaks(runs: DataFrame) -> DataFrame:
-    """Maximal streaks of error runs per table.
+def _streaks(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Maximal streaks of error runs per table, and the numbered runs.
 
-    A run's island number is the count of ok runs up to it, so consecutive
-    error runs share one. One row per streak: length, first and last run.
+    A run's island number ``breaks`` is the count of non-error runs up to it,
+    so consecutive error runs share one. One row per streak: length, first
+    and last run.
     """
     d = distinct_runs(runs).select(*TABLE, "seq", "status", "started_at", "finished_at")
-    numbered = prefix_sums(d, TABLE, "seq", {"oks": F.when(F.col("status") == "ok", 1).otherwise(0).cast("long")})
+    not_error = F.when(F.col("status") == "error", 0).otherwise(1).cast("long")
+    numbered = prefix_sums(d, TABLE, "seq", {"breaks": not_error})
     return (
         numbered.where(F.col("status") == "error")
-        .groupBy(*TABLE, "oks")
+        .groupBy(*TABLE, "breaks")
         .agg(
             F.count("*").alias("streak_runs"),
             F.min("seq").alias("first_seq"),
@@ -235,15 +237,16 @@ def longest_failure_streaks(runs: DataFrame) -> DataFrame:
 def recovery_times(runs: DataFrame) -> DataFrame:
     """Each closed failure streak: when it began, how long, and when it recovered.
 
-    The ok run that closes streak ``k`` (island ``k``) is the table's
-    ``k + 1``-th ok run; it is found by an equi-join on that number.
+    The run right after streak ``k`` (island ``k``) is the table's
+    ``k + 1``-th non-error run; it is found by an equi-join on that number
+    and counts as a recovery when it is ok.
     """
     streaks, numbered = _streaks(runs)
     oks = numbered.where(F.col("status") == "ok").select(
-        *TABLE, F.col("oks").alias("closing"), F.col("finished_at").alias("recovered_at")
+        *TABLE, F.col("breaks").alias("closing"), F.col("finished_at").alias("recovered_at")
     )
     return (
-        streaks.withColumn("closing", F.col("oks") + 1)
+        streaks.withColumn("closing", F.col("breaks") + 1)
         .join(oks, [*TABLE, "closing"], "inner")
         .select(
             *TABLE,

@@ -29,6 +29,13 @@ DEFAULT_BUCKETS = 256
 _B = "__bucket"
 
 
+def _join_back(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner-join per-bucket summaries back to the rows, NULL keys matching NULL."""
+    renamed = summary.select(*[F.col(c).alias(f"__k_{c}") if c in keys else F.col(c) for c in summary.columns])
+    cond = [rows[k].eqNullSafe(renamed[f"__k_{k}"]) for k in keys]
+    return rows.join(renamed, cond, "inner").drop(*[f"__k_{k}" for k in keys])
+
+
 def _with_bucket(df: DataFrame, order: str, buckets: int) -> DataFrame:
     """Add a bucket number: equal-width ranges of the numeric ``order`` column.
 
@@ -67,7 +74,7 @@ def prefix_sums(
         *[F.coalesce(F.sum(f"__t_{k}").over(bucket_order), F.lit(0)).alias(f"__o_{k}") for k in vals],
     )
     inside = Window.partitionBy(*group, _B).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    joined = staged.join(offsets, [*group, _B], "inner")
+    joined = _join_back(staged, offsets, [*group, _B])
     out = joined.withColumns({k: F.col(f"__o_{k}") + F.sum(f"__v_{k}").over(inside) for k in vals})
     out = out.withColumns({f"{k}_before": F.col(k) - F.col(f"__v_{k}") for k in vals if k != "rn"})
     drop = [_B] + [f"__v_{k}" for k in vals] + [f"__o_{k}" for k in vals]
@@ -98,7 +105,7 @@ def previous_row(
         *group, _B, F.lag("__last").over(Window.partitionBy(*group).orderBy(_B)).alias("__carry")
     )
     inside = Window.partitionBy(*group, _B).orderBy(order)
-    joined = staged.join(carry, [*group, _B], "inner")
+    joined = _join_back(staged, carry, [*group, _B])
     row_in_bucket = F.row_number().over(inside)
     local_prev = F.lag(F.struct(F.lit(True).alias("__exists"), *[F.col(c) for c in cols])).over(inside)
     prev = F.when(row_in_bucket == 1, F.col("__carry")).otherwise(local_prev)
@@ -152,7 +159,7 @@ def prefix_max_before(
     earlier = Window.partitionBy(*group).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(*group, _B, F.max("__bmax").over(earlier).alias("__carry"))
     inside = Window.partitionBy(*group, _B).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    joined = staged.join(offsets, [*group, _B], "inner")
+    joined = _join_back(staged, offsets, [*group, _B])
     local = F.max(value).over(inside)
     out = joined.withColumn(
         name,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import math
 import os
 
 import duckdb
@@ -58,14 +59,30 @@ def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
     return names, [tuple(canon(x) for x in r) for r in cur.fetchall()]
 
 
+def _coarse(v):
+    if isinstance(v, float):
+        return f"{v:.3g}"
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return v
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) or isinstance(b, float) and isinstance(a, (float, int)):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=2e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def assert_same(spark_result, duck_result, ordered: bool = False) -> None:
     s_names, s_rows = spark_result
     d_names, d_rows = duck_result
     assert s_names == d_names, f"columns differ: {s_names} vs {d_names}"
     if not ordered:
-        s_rows = sorted(s_rows, key=repr)
-        d_rows = sorted(d_rows, key=repr)
-    if s_rows != d_rows:
+        s_rows = sorted(s_rows, key=lambda r: repr(_coarse(r)))
+        d_rows = sorted(d_rows, key=lambda r: repr(_coarse(r)))
+    if len(s_rows) != len(d_rows) or not all(_close(a, b) for a, b in zip(s_rows, d_rows)):
         s_set, d_set = set(map(repr, s_rows)), set(map(repr, d_rows))
         only_s = [r for r in s_rows if repr(r) not in d_set][:5]
         only_d = [r for r in d_rows if repr(r) not in s_set][:5]

@@ -13,11 +13,12 @@ import datetime as dt
 import threading
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidesync.sources.tables import path_exists
+
 RUN_LOG_SCHEMA = T.StructType(
     [
         T.StructField("seq", T.LongType()),
@@ -54,10 +55,9 @@ class RunLog:
         self._lock = threading.Lock()
 
     def _read_one(self, path: str) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(RUN_LOG_SCHEMA).parquet(path)
-        except AnalysisException:
+        if not path_exists(self.spark, path):
             return None
+        return self.spark.read.schema(RUN_LOG_SCHEMA).parquet(path)
 
     def read(self) -> DataFrame:
         """Every logged row, history first. Rows appended twice stay twice."""

@@ -14,12 +14,12 @@ batch (it holds one row per alerting source hour).
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidesync.session import ensure_utc
+from tidesync.sources.tables import path_exists
 
 ALERT_SCHEMA = T.StructType(
     [
@@ -32,6 +32,9 @@ ALERT_SCHEMA = T.StructType(
 )
 
 
+_PUBLISHED = T.StructType([T.StructField("batch", T.LongType())])
+
+
 def error_counts(runs: DataFrame) -> DataFrame:
     """Distinct failed runs per source and UTC hour, with distinct tables.
 
@@ -56,11 +59,10 @@ def _versions(path: str) -> str:
 
 def read_alerts(spark: SparkSession, path: str, threshold: int = 3) -> DataFrame:
     """The latest alert table: source hours with at least ``threshold`` errors."""
-    try:
-        latest = spark.read.schema(T.StructType([T.StructField("batch", T.LongType())])).parquet(f"{path}/published")
+    top = None
+    if path_exists(spark, f"{path}/published"):
+        latest = spark.read.schema(_PUBLISHED).parquet(f"{path}/published")
         top = latest.agg(F.max("batch")).first()[0]
-    except AnalysisException:
-        top = None
     if top is None:
         return spark.createDataFrame([], ALERT_SCHEMA)
     return spark.read.schema(ALERT_SCHEMA).parquet(f"{_versions(path)}/batch={top}").where(F.col("errors") >= threshold)
@@ -90,13 +92,11 @@ def run_alerts(
 
     def each(updated: DataFrame, batch_id: int) -> None:
         previous = None
-        try:
-            done = spark.read.schema(T.StructType([T.StructField("batch", T.LongType())])).parquet(f"{alerts_path}/published")
+        if path_exists(spark, f"{alerts_path}/published"):
+            done = spark.read.schema(_PUBLISHED).parquet(f"{alerts_path}/published")
             prior = done.where(F.col("batch") < batch_id).agg(F.max("batch")).first()[0]
             if prior is not None:
                 previous = spark.read.schema(ALERT_SCHEMA).parquet(f"{_versions(alerts_path)}/batch={prior}")
-        except AnalysisException:
-            previous = None
         keys = ["source_alias", "window_start"]
         merged = updated if previous is None else previous.join(updated.select(*keys), keys, "left_anti").unionByName(updated)
         merged.write.mode("overwrite").parquet(f"{_versions(alerts_path)}/batch={batch_id}")

@@ -13,20 +13,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidesync.operators.changes import dedupe_images, image_columns
 from tidesync.session import ensure_utc
+from tidesync.sources.tables import path_exists
 
 
 def _existing(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    if not path_exists(spark, path):
         return None
+    return spark.read.schema(schema).parquet(path)
 
 
 def ingest_batch(

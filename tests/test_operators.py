@@ -121,6 +121,13 @@ def test_check_unique_key_reports_repeats_and_null(spark):
     assert rows(m.check_unique_key(df, ["id"]), "id") == [(None, 1), (1, 2)]
 
 
+def test_drop_keys_removes_null_keys_and_listed_keys(spark):
+    target = spark.createDataFrame([(1, "a"), (2, "b"), (None, "n")], "id int, v string")
+    gone = spark.createDataFrame([(2,), (None,)], "id int")
+    for broadcast in (False, True):
+        assert rows(m.drop_keys(target, gone, ["id"], broadcast_keys=broadcast)) == [(1, "a")]
+
+
 def test_propagate_deletes_drops_null_keys(spark):
     target = spark.createDataFrame([(1, "a"), (2, "b"), (None, "n")], "id int, v string")
     keys = spark.createDataFrame([(1,), (None,)], "id int")
@@ -145,8 +152,9 @@ def test_upsert_newer_never_lets_older_win(spark):
          (3, ts("2026-01-01 00:00:00"), "tie"), (4, ts("2026-01-01 00:00:00"), "fresh")],
         "id int, u timestamp, v string",
     )
-    got = {r["id"]: r["v"] for r in m.upsert_newer(target, delta, ["id"], "u").collect()}
-    assert got == {1: "new", 2: "fills", 3: "same", 4: "fresh"}
+    for broadcast in (False, True):
+        got = {r["id"]: r["v"] for r in m.upsert_newer(target, delta, ["id"], "u", broadcast_delta=broadcast).collect()}
+        assert got == {1: "new", 2: "fills", 3: "same", 4: "fresh"}
 
 
 def test_compare_rows(spark):

@@ -13,6 +13,13 @@ work folder while its row count and maximum cursor are observed, and every
 later step (key checks, type checks, the merge) reads the staged copy. The
 key snapshot is read after the delta, so a row inserted in between is never
 deleted.
+
+Shuffles. Replica rows are never shuffled when the delta and the vanished
+keys are small: vanished keys come from a key-only anti-join (replica keys
+against source keys, the one large shuffle, of key columns only), are staged
+and counted; the delta's measured row count and the vanished keys' count
+decide whether each is broadcast into a map-side pass over the replica or
+joined with a shuffle.
 """
 
 from __future__ import annotations
@@ -30,7 +37,7 @@ from pyspark.sql import functions as F
 from tidesync.functions.watermark import cursor_text
 from tidesync.operators import catalog as cat
 from tidesync.operators import history as h
-from tidesync.operators.merge import DuplicateKeyError, check_unique_key, mark_present, upsert
+from tidesync.operators.merge import DuplicateKeyError, check_unique_key, deleted_rows, drop_keys, upsert
 from tidesync.operators.transform import (
     add_lineage,
     conform_to_replica,
@@ -192,23 +199,27 @@ def sync_incremental(
             raise DuplicateKeyError(f"key {key} repeats or is NULL in the delta")
         _check_fits(staged, current, key)
 
-        gone = None
+        rows_deleted = 0
         if current is None:
             final = staged
         else:
             target = evolve_schema(current, staged.schema)
             delta = conform_to_replica(staged, target.schema)
             merged = upsert(target, delta, key, broadcast_delta=rows_loaded <= broadcast_rows)
-            keys = source.select(*[F.col(f"`{c}`").alias(c.lower()) for c in source.columns if c.lower() in key])
-            marked = mark_present(merged, keys, key) if key else merged.withColumn("__present", F.lit(True))
-            gone = Observation("deleted")
-            final = (
-                marked.observe(gone, F.count_if(~F.col("__present")).alias("deleted"))
-                .where(F.col("__present"))
-                .drop("__present")
-            )
+            if key:
+                # Vanished keys: a key-only anti-join (only key columns are
+                # shuffled), staged once so it is counted and reused.
+                keys = source.select(*[F.col(f"`{c}`").alias(c.lower()) for c in source.columns if c.lower() in key])
+                vanished_path = f"{stage.rsplit('/', 1)[0]}/vanished"
+                deleted_rows(current.select(*[F.col(f"`{k}`") for k in key]), keys, key).write.mode(
+                    "errorifexists"
+                ).parquet(vanished_path)
+                vanished = spark.read.parquet(vanished_path)
+                rows_deleted = vanished.count()
+                if rows_deleted:
+                    merged = drop_keys(merged, vanished, key, broadcast_keys=rows_deleted <= broadcast_rows)
+            final = merged
         location = store.write_version(final, table.target_table)
-        rows_deleted = 0 if gone is None else int(gone.get["deleted"])
         row = _log(
             runlog, table, run_id, "incremental", started, "ok",
             cursor=cursor, last_value=new_value, rows_loaded=rows_loaded,

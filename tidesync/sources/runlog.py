@@ -53,6 +53,7 @@ class RunLog:
         self.path = path.rstrip("/")
         self.history = list(history)
         self._lock = threading.Lock()
+        self._next: int | None = None
 
     def _read_one(self, path: str) -> DataFrame | None:
         if not path_exists(self.spark, path):
@@ -85,7 +86,12 @@ class RunLog:
             return self._append(rows)
 
     def _append(self, rows: Sequence[dict]) -> list[dict]:
-        first = self.next_seq()
+        # The log is scanned for its highest seq once per RunLog; later appends
+        # continue from the counter (one writer per table is assumed).
+        if self._next is None:
+            self._next = self.next_seq()
+        first = self._next
+        self._next = first + len(rows)
         written = []
         for i, row in enumerate(rows):
             full = {f.name: row.get(f.name) for f in RUN_LOG_SCHEMA.fields}

@@ -104,6 +104,7 @@ def apply_batch(
     start: DataFrame,
     synced_at: dt.datetime | None = None,
     key_snapshot: Callable[[], DataFrame] | None = None,
+    broadcast_rows: int = 2_000_000,
 ) -> str | None:
     """Apply one micro-batch of change rows to the replica; returns the new location."""
     if _already_logged(target, batch_id):
@@ -144,7 +145,10 @@ def apply_batch(
         # A landed change is loaded as of its landing: stamp rows with it.
         prepared = prepared.withColumn("_etl_synced_at", F.col("landed_at"))
     prepared = prepared.drop("landed_at")
-    merged = upsert_newer(current, conform_to_replica(prepared, current.schema), key, cursor.lower())
+    delta = conform_to_replica(prepared, current.schema)
+    # Winners are at most the batch's valid rows: broadcast them when that
+    # measured count is small, so the replica is never shuffled.
+    merged = upsert_newer(current, delta, key, cursor.lower(), broadcast_delta=int(metrics["rows"]) <= broadcast_rows)
 
     gone = None
     if key_snapshot is not None:

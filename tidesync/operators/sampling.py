@@ -46,3 +46,20 @@ def range_predicates(bounds: list[tuple[int, object, object]], column: str) -> l
 def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
     """Each row drawn independently with probability ``fraction``."""
     return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
+# Resolution of the key-hash draw: a key is drawn when its seeded hash falls
+# in the lowest ``fraction`` of this many buckets.
+_DRAW_BUCKETS = 1 << 30
+
+
+def key_drawn(key: Column, fraction: float, seed: int) -> Column:
+    """True for keys drawn into a Bernoulli sample of rate ``fraction``.
+
+    The draw depends only on the key and the seed (a seeded 64-bit hash), so
+    each key is drawn independently with the given probability, and the same
+    keys are drawn on every table that is filtered with it. Two sides of a
+    join can thus be sampled before the join, and only the sample shuffles.
+    """
+    bucket = F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(_DRAW_BUCKETS))
+    return bucket < F.lit(int(fraction * _DRAW_BUCKETS))

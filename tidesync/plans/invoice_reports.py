@@ -24,7 +24,7 @@ from tidesync.functions.watermark import watermark_literal
 from tidesync.operators import history as h
 from tidesync.operators import merge as m
 from tidesync.operators import transform as tr
-from tidesync.operators.sampling import bernoulli_sample, partition_bounds
+from tidesync.operators.sampling import key_drawn, partition_bounds
 from tidesync.plans import sync as jobs
 from tidesync.session import ensure_utc, new_work_dir
 from tidesync.sources import sinks
@@ -278,11 +278,19 @@ def missed_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sample_reconcile(spark: SparkSession, folder: str) -> DataFrame:
-    """Share of replica rows that no longer match the source, from a 5% sample of ids."""
-    src = _source_as_replica(spark, folder).select("id", *[F.col(c).alias(f"s_{c}") for c in COMPARED]).withColumn(
-        "in_source", F.lit(True)
+    """Share of replica rows that no longer match the source, from a 5% sample of ids.
+
+    Ids are drawn by a seeded hash, so the same draw filters the source before
+    the join and only about 5% of each side is shuffled.
+    """
+    drawn = key_drawn(F.col("id"), SAMPLE_FRACTION, SAMPLE_SEED)
+    src = (
+        _source_as_replica(spark, folder)
+        .where(drawn)
+        .select("id", *[F.col(c).alias(f"s_{c}") for c in COMPARED])
+        .withColumn("in_source", F.lit(True))
     )
-    sampled = bernoulli_sample(_replica(spark, folder).select("id", *COMPARED), SAMPLE_FRACTION, SAMPLE_SEED)
+    sampled = _replica(spark, folder).where(drawn).select("id", *COMPARED)
     j = sampled.join(src, "id", "left")
     any_diff = F.lit(False)
     for c in COMPARED:

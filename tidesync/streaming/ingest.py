@@ -36,6 +36,7 @@ def ingest_batch(
     quarantine_path: str,
     key: Sequence[str] = ("id",),
     cursor: str = "updated_at",
+    broadcast_keys: int = 2_000_000,
 ) -> None:
     """Quarantine malformed rows and append new distinct images of one batch."""
     batch = batch.persist()
@@ -49,8 +50,14 @@ def ingest_batch(
     fresh = dedupe_images(batch.where(valid), image)
     existing = _existing(spark, clean_path, fresh.schema)
     if existing is not None:
-        on = [fresh[c].eqNullSafe(existing[c]) for c in image]
-        fresh = fresh.join(existing.select(*image), on, "left_anti")
+        # Only images of this batch's keys can repeat: narrow the clean table
+        # to those keys with a broadcast semi-join when the key set is small,
+        # so the clean table is filtered map-side rather than shuffled.
+        batch_keys = fresh.select(*key).distinct()
+        small = batch_keys.count() <= broadcast_keys
+        same_keys = existing.join(F.broadcast(batch_keys) if small else batch_keys, list(key), "left_semi")
+        on = [fresh[c].eqNullSafe(same_keys[c]) for c in image]
+        fresh = fresh.join(same_keys.select(*image), on, "left_anti")
     fresh.write.mode("append").parquet(clean_path)
     batch.unpersist()
 

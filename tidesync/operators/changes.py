@@ -175,3 +175,23 @@ def dedupe_images(changes: DataFrame, image: Sequence[str] | None = None) -> Dat
     return changes.groupBy(*image).agg(first.alias("f")).select(
         *image, F.col("f.landed_at").alias("landed_at"), F.col("f.batch_id").alias("batch_id")
     )
+
+
+def quarantine_reasons(changes: DataFrame, fits: Column, key: str = "id", cursor: str = "updated_at") -> DataFrame:
+    """Change rows a replica stream would quarantine, per landing day and reason.
+
+    The reason is the first that applies: ``null_id``, ``null_cursor``, then
+    ``value_does_not_fit`` (``fits`` is false: a value the replica type cannot
+    hold). ``distinct_ids`` counts the non-NULL ids among those rows.
+    """
+    reason = (
+        F.when(F.col(key).isNull(), "null_id")
+        .when(F.col(cursor).isNull(), "null_cursor")
+        .when(~fits, "value_does_not_fit")
+    )
+    return (
+        changes.withColumn("reason", reason)
+        .where(F.col("reason").isNotNull())
+        .groupBy(F.to_date("landed_at").alias("day"), "reason")
+        .agg(F.count("*").alias("rows"), F.count_distinct(key).alias("distinct_ids"))
+    )

@@ -105,6 +105,36 @@ def lookup_state(manifest: DataFrame, state: DataFrame) -> DataFrame:
     return manifest.select(*keys).join(s, keys, "left")
 
 
+def plan_drift(manifest: DataFrame, state: DataFrame) -> DataFrame:
+    """Planned tables whose mode or cursor differs from their stored state.
+
+    ``manifest`` is the sync manifest, ``state`` the folded run-log state.
+    ``forces_reread`` marks incremental plans whose stored watermark was not
+    produced by the planned cursor, so the next run reads every row. Tables
+    never synced are not listed.
+    """
+    s = state.select(
+        F.col("source_alias"),
+        F.col("source_schema").alias("table_schema"),
+        F.col("source_table").alias("table_name"),
+        F.col("mode").alias("state_mode"),
+        F.col("incremental_column").alias("state_cursor"),
+        F.col("last_value_column"),
+    )
+    keys = ["source_alias", "table_schema", "table_name"]
+    j = manifest.join(s, keys, "inner")
+    drift = ~F.col("mode").eqNullSafe(F.col("state_mode")) | ~F.col("incremental_column").eqNullSafe(F.col("state_cursor"))
+    reread = (F.col("mode") == "incremental") & ~F.col("incremental_column").eqNullSafe(F.col("last_value_column"))
+    return j.where(drift).select(
+        *keys,
+        F.col("mode").alias("planned_mode"),
+        "state_mode",
+        F.col("incremental_column").alias("planned_cursor"),
+        "state_cursor",
+        reread.alias("forces_reread"),
+    )
+
+
 def recent_runs(runs: DataFrame, n: int = 50) -> DataFrame:
     """The ``n`` newest runs, by start time then ``seq``, newest first.
 

@@ -144,7 +144,20 @@ SELECT m.source_alias, m.table_schema, m.table_name, s.state_mode, s.state_incre
 FROM manifest m LEFT JOIN state s
   ON s.source_alias = m.source_alias AND s.source_schema = m.table_schema AND s.source_table = m.table_name"""
 
+PLAN_DRIFT_SQL = _PLAN + """, runs AS (SELECT DISTINCT ON (seq) * FROM sync_runs),
+state AS (SELECT source_alias, source_schema, source_table,
+    arg_max_null(mode, seq) AS state_mode, arg_max_null(incremental_column, seq) AS state_cursor,
+    arg_max_null(last_value_column, seq) FILTER (WHERE last_value IS NOT NULL) AS last_value_column
+  FROM runs GROUP BY source_alias, source_schema, source_table),
+m AS (SELECT source_alias, table_schema, table_name, mode,
+        CASE WHEN mode = 'incremental' THEN cursor END AS planned_cursor FROM manifest)
+SELECT m.source_alias, m.table_schema, m.table_name, m.mode AS planned_mode, s.state_mode, m.planned_cursor,
+  s.state_cursor, (m.mode = 'incremental' AND m.planned_cursor IS DISTINCT FROM s.last_value_column) AS forces_reread
+FROM m JOIN state s ON s.source_alias = m.source_alias AND s.source_schema = m.table_schema AND s.source_table = m.table_name
+WHERE m.mode IS DISTINCT FROM s.state_mode OR m.planned_cursor IS DISTINCT FROM s.state_cursor"""
+
 SQL = {
+    "plan_drift": PLAN_DRIFT_SQL,
     "discover_tables": DISCOVER_TABLES_SQL,
     "describe_columns": DESCRIBE_COLUMNS_SQL,
     "discover_keys": DISCOVER_KEYS_SQL,

@@ -74,3 +74,12 @@ def approx_changed_ids_per_day(spark: SparkSession, folder: str) -> DataFrame:
 def check_unique_key(spark: SparkSession, folder: str) -> DataFrame:
     """Ids of the feed held by several rows, or NULL: why a merge must be refused."""
     return _check_unique_key(_feed(spark, folder), ["id"])
+
+
+def quarantine_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Change rows the replica stream would quarantine, by landing day and reason."""
+    from tidesync.streaming.replica_stream import fits_replica
+
+    feed = _feed(spark, folder)
+    replica = read_table(spark, folder, "invoices_replica")
+    return ch.quarantine_reasons(feed, fits_replica(feed.drop("landed_at", "batch_id"), replica.schema))

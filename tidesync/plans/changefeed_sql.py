@@ -49,7 +49,16 @@ SELECT source_alias, date_trunc('hour', started_at) AS window_start,
   count(*) AS errors, count(DISTINCT (source_schema, source_table)) AS tables
 FROM e GROUP BY source_alias, date_trunc('hour', started_at) HAVING count(*) >= 3"""
 
+QUARANTINE_REASONS_SQL = """WITH r AS (
+  SELECT CAST(timezone('UTC', landed_at) AS DATE) AS day, id,
+    CASE WHEN id IS NULL THEN 'null_id' WHEN updated_at IS NULL THEN 'null_cursor'
+         WHEN total IS NOT NULL AND abs(total) >= 10000000000 THEN 'value_does_not_fit' END AS reason
+  FROM invoice_changes)
+SELECT day, reason, count(*) AS rows, count(DISTINCT id) AS distinct_ids FROM r WHERE reason IS NOT NULL
+GROUP BY day, reason"""
+
 SQL = {
+    "quarantine_reasons": QUARANTINE_REASONS_SQL,
     "compact_changes": COMPACT_CHANGES_SQL,
     "change_duplicates": CHANGE_DUPLICATES_SQL,
     "redelivered_changes": REDELIVERED_CHANGES_SQL,

@@ -55,6 +55,15 @@ def lookup_state(spark: SparkSession, folder: str) -> DataFrame:
     return h.lookup_state(manifest, h.fold_state(runs))
 
 
+def plan_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Planned tables whose mode or cursor differs from the stored state."""
+    runs = _runs(spark, folder)
+    c = read_catalog(spark, folder)
+    found = cat.discover_tables(c.config, c.tables, DEFAULT_EXCLUSIONS)
+    manifest = cat.sync_manifest(found, c.columns, c.constraints, c.key_columns)
+    return h.plan_drift(manifest, h.fold_state(runs))
+
+
 def recent_runs(spark: SparkSession, folder: str) -> DataFrame:
     """The 50 newest runs."""
     return h.recent_runs(_runs(spark, folder), 50)

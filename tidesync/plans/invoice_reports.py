@@ -425,7 +425,7 @@ def sync_sources(spark: SparkSession, folder: str) -> DataFrame:
     def current(ref: jobs.TableRef, location: str | None) -> DataFrame | None:
         if ref == INVOICES:
             return _replica(spark, folder)
-        return None if location is None else spark.read.parquet(location)
+        return jobs.stored_replica(spark, location)
 
     results = jobs.sync_sources(
         spark, read_catalog(spark, folder), read_source, log, sinks.ReplicaStore(f"{work}/replicas"),

@@ -50,7 +50,7 @@ from tidesync.operators.transform import (
 from tidesync.session import ensure_utc, new_work_dir
 from tidesync.sources.runlog import RunLog, utc_now
 from tidesync.sources.sinks import ReplicaStore, align_to, nullable
-from tidesync.sources.tables import Catalog
+from tidesync.sources.tables import Catalog, path_exists
 
 # A delta of at most this many rows is broadcast to the merge; larger deltas
 # are merged with a shuffled full outer join.
@@ -116,7 +116,9 @@ def _log(
     rows_deleted: int = 0,
     error: str | None = None,
     location: str | None = None,
+    append: bool = True,
 ) -> dict:
+    """Build the run-log row of one table attempt; append it unless told not to."""
     row = {
         "run_id": run_id,
         "source_alias": table.source_alias,
@@ -135,7 +137,7 @@ def _log(
         "error_message": error,
         "location": location if status == "ok" else None,
     }
-    return runlog.append([row])[0]
+    return runlog.append([row])[0] if append else row
 
 
 def _check_fits(batch: DataFrame, current: DataFrame | None, key: Sequence[str]) -> None:
@@ -272,6 +274,18 @@ def sync_full_refresh(
 SourceResolver = Callable[[TableRef], DataFrame]
 
 
+def stored_replica(spark: SparkSession, location: str | None) -> DataFrame | None:
+    """The replica version at ``location``; None when there is none to read.
+
+    A table without a readable version is loaded as a first load: every
+    source row is copied into a new version, so a lost version is rebuilt
+    rather than patched with only the rows above the watermark.
+    """
+    if location is None or not path_exists(spark, location):
+        return None
+    return spark.read.parquet(location)
+
+
 def sync_sources(
     spark: SparkSession,
     catalog_tables: Catalog,
@@ -299,7 +313,7 @@ def sync_sources(
     ``catalog_tables`` is a :class:`tidesync.sources.tables.Catalog`;
     ``read_source`` returns a table's source DataFrame; ``current_replica``
     maps a table and its stored location to the current replica (by default
-    the stored location is read, and no location means no replica).
+    :func:`stored_replica`).
     """
     ensure_utc(spark)
     c = catalog_tables
@@ -320,9 +334,7 @@ def sync_sources(
     def read_current(ref: TableRef, location: str | None) -> DataFrame | None:
         if current_replica is not None:
             return current_replica(ref, location)
-        if location is None:
-            return None
-        return spark.read.parquet(location)
+        return stored_replica(spark, location)
 
     def run_one(row) -> SyncResult:
         ref = TableRef(row["source_alias"], row["table_schema"], row["table_name"])
@@ -336,9 +348,11 @@ def sync_sources(
             src = read_source(ref)
             cur = read_current(ref, row["state_location"])
         except Exception as exc:
-            logged = _log(runlog, ref, run_id, "full_refresh" if mode != "incremental" else "incremental", started,
-                          "error", cursor=row["incremental_column"], error=_error_text(exc))
-            return SyncResult(ref, "error", logged)
+            # Failed before any work: nothing to publish, so the row is
+            # appended with the run's other such rows in one write.
+            pending = _log(runlog, ref, run_id, "full_refresh" if mode != "incremental" else "incremental", started,
+                           "error", cursor=row["incremental_column"], error=_error_text(exc), append=False)
+            return SyncResult(ref, "error", pending, extra={"pending": True})
         if mode == "incremental":
             return sync_incremental(
                 spark, src, ref, list(row["merge_key"]), row["incremental_column"], cur, runlog, store, run_id, synced_at
@@ -346,8 +360,13 @@ def sync_sources(
         return sync_full_refresh(spark, src, ref, cur, runlog, store, run_id, synced_at, list(row["merge_key"]))
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        return list(pool.map(run_one, manifest))
-
+        results = list(pool.map(run_one, manifest))
+    pending = [r for r in results if r.extra.get("pending")]
+    if pending:
+        for r, written in zip(pending, runlog.append([r.log_row for r in pending])):
+            r.log_row = written
+            r.extra.pop("pending")
+    return results
 
 
 def results_frame(spark: SparkSession, runlog: RunLog, results: Sequence[SyncResult]) -> DataFrame:

@@ -11,7 +11,8 @@ each micro-batch, in ``foreachBatch``:
 3. reduces valid rows to the newest version per key (a combining aggregate,
    so a hot key is reduced map-side);
 4. merges them so that an older version never overwrites a newer one, and,
-   given a key snapshot, drops keys gone from the source;
+   given a key snapshot, drops keys gone from the source (found by a
+   key-only anti-join, so replica rows are not shuffled);
 5. writes the result as a new replica version and appends one run-log row
    naming it, which publishes the batch.
 
@@ -27,13 +28,13 @@ import hashlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidesync.functions.watermark import cursor_text
 from tidesync.operators.changes import newest_per_key
-from tidesync.operators.merge import mark_present, upsert_newer
+from tidesync.operators.merge import deleted_rows, drop_keys, upsert_newer
 from tidesync.operators.transform import add_lineage, conform_to_replica, conform_types, normalize_columns
 from tidesync.session import ensure_utc
 from tidesync.sources.runlog import RunLog, utc_now
@@ -60,6 +61,11 @@ class StreamTarget:
         digest = hashlib.sha1(self.checkpoint.encode()).hexdigest()[:10]
         return f"{self.table.source_table}_{digest}"
 
+    @property
+    def stage_root(self) -> str:
+        """Per-batch intermediate tables, next to the checkpoint."""
+        return f"{self.checkpoint.rstrip('/')}-stage"
+
     def run_id(self, batch_id: int) -> str:
         return f"stream__{self.stream_name}__{batch_id}"
 
@@ -150,11 +156,19 @@ def apply_batch(
     # measured count is small, so the replica is never shuffled.
     merged = upsert_newer(current, delta, key, cursor.lower(), broadcast_delta=int(metrics["rows"]) <= broadcast_rows)
 
-    gone = None
+    rows_deleted = 0
     if key_snapshot is not None:
-        gone = Observation(f"deleted{batch_id}")
-        marked = mark_present(merged, key_snapshot(), key)
-        merged = marked.observe(gone, F.count_if(~F.col("__present")).alias("deleted")).where(F.col("__present")).drop("__present")
+        # Keys of the merged replica missing from the snapshot: a key-only
+        # anti-join, staged for this batch (rewritten on replay) and counted;
+        # then dropped map-side when few.
+        vanished_path = f"{target.stage_root}/batch={batch_id}/vanished"
+        deleted_rows(merged.select(*[F.col(f"`{k}`") for k in key]), key_snapshot(), key).write.mode(
+            "overwrite"
+        ).parquet(vanished_path)
+        vanished = spark.read.parquet(vanished_path)
+        rows_deleted = vanished.count()
+        if rows_deleted:
+            merged = drop_keys(merged, vanished, key, broadcast_keys=rows_deleted <= broadcast_rows)
     new_location = target.store.write_version(merged, target.table.target_table)
     batch.unpersist()
     target.runlog.append(
@@ -173,7 +187,7 @@ def apply_batch(
                 "finished_at": utc_now(),
                 "status": "ok",
                 "rows_loaded": int(metrics["rows"]),
-                "rows_deleted": 0 if gone is None else int(gone.get["deleted"]),
+                "rows_deleted": rows_deleted,
                 "location": new_location,
             }
         ]

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidesync.functions.watermark import cursor_text, watermark_less, watermark_literal
+from tidesync.functions.watermark import cursor_text, watermark_less
 from tidesync.operators import catalog as cat
 from tidesync.operators import merge as m
 from tidesync.operators import transform as tr

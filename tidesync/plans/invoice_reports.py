@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidesync.functions.values import differs, json_text
+from tidesync.functions.values import differs
 from tidesync.functions.watermark import watermark_literal
 from tidesync.operators import history as h
 from tidesync.operators import merge as m

@@ -17,8 +17,8 @@ deleted.
 Shuffles. Replica rows are never shuffled when the delta and the vanished
 keys are small: vanished keys come from a key-only anti-join (replica keys
 against source keys, the one large shuffle, of key columns only), are staged
-and counted; the delta's measured row count and the vanished keys' count
-decide whether each is broadcast into a map-side pass over the replica or
+and counted; the stored size of the staged delta and of the vanished keys
+decides whether each is broadcast into a map-side pass over the replica or
 joined with a shuffle.
 """
 
@@ -50,11 +50,13 @@ from tidesync.operators.transform import (
 from tidesync.session import ensure_utc, new_work_dir
 from tidesync.sources.runlog import RunLog, utc_now
 from tidesync.sources.sinks import ReplicaStore, align_to, nullable
-from tidesync.sources.tables import Catalog, path_exists
+from tidesync.sources.tables import Catalog, folder_bytes, path_exists
 
-# A delta of at most this many rows is broadcast to the merge; larger deltas
-# are merged with a shuffled full outer join.
-BROADCAST_DELTA_ROWS = 2_000_000
+# A staged delta (or vanished-key table) of at most this many stored bytes is
+# broadcast into a map-side pass over the replica; larger ones are joined with
+# a shuffle. Stored Parquet bytes, measured after staging, bound what each
+# executor must hold.
+BROADCAST_STAGE_BYTES = 64 * 1024 * 1024
 
 
 class TypeFitError(ValueError):
@@ -160,7 +162,7 @@ def sync_incremental(
     run_id: str,
     synced_at: dt.datetime | None = None,
     stage_root: str | None = None,
-    broadcast_rows: int = BROADCAST_DELTA_ROWS,
+    broadcast_bytes: int = BROADCAST_STAGE_BYTES,
 ) -> SyncResult:
     """Bring one replica up to date from rows above the stored watermark.
 
@@ -207,7 +209,7 @@ def sync_incremental(
         else:
             target = evolve_schema(current, staged.schema)
             delta = conform_to_replica(staged, target.schema)
-            merged = upsert(target, delta, key, broadcast_delta=rows_loaded <= broadcast_rows)
+            merged = upsert(target, delta, key, broadcast_delta=folder_bytes(spark, stage) <= broadcast_bytes)
             if key:
                 # Vanished keys: a key-only anti-join (only key columns are
                 # shuffled), staged once so it is counted and reused.
@@ -219,7 +221,7 @@ def sync_incremental(
                 vanished = spark.read.parquet(vanished_path)
                 rows_deleted = vanished.count()
                 if rows_deleted:
-                    merged = drop_keys(merged, vanished, key, broadcast_keys=rows_deleted <= broadcast_rows)
+                    merged = drop_keys(merged, vanished, key, broadcast_keys=folder_bytes(spark, vanished_path) <= broadcast_bytes)
             final = merged
         location = store.write_version(final, table.target_table)
         row = _log(

@@ -25,6 +25,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes stored under ``path`` (all files, recursively)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hadoop_path).getLength())
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Lazy DataFrame over table ``name`` of ``folder``, with its stored schema."""
     return spark.read.parquet(table_path(folder, name))

@@ -39,6 +39,7 @@ from tidesync.operators.transform import add_lineage, conform_to_replica, confor
 from tidesync.session import ensure_utc
 from tidesync.sources.runlog import RunLog, utc_now
 from tidesync.sources.sinks import ReplicaStore
+from tidesync.sources.tables import folder_bytes
 
 
 @dataclass
@@ -110,7 +111,7 @@ def apply_batch(
     start: DataFrame,
     synced_at: dt.datetime | None = None,
     key_snapshot: Callable[[], DataFrame] | None = None,
-    broadcast_rows: int = 2_000_000,
+    broadcast_bytes: int = 64 * 1024 * 1024,
 ) -> str | None:
     """Apply one micro-batch of change rows to the replica; returns the new location."""
     if _already_logged(target, batch_id):
@@ -151,10 +152,14 @@ def apply_batch(
         # A landed change is loaded as of its landing: stamp rows with it.
         prepared = prepared.withColumn("_etl_synced_at", F.col("landed_at"))
     prepared = prepared.drop("landed_at")
-    delta = conform_to_replica(prepared, current.schema)
-    # Winners are at most the batch's valid rows: broadcast them when that
-    # measured count is small, so the replica is never shuffled.
-    merged = upsert_newer(current, delta, key, cursor.lower(), broadcast_delta=int(metrics["rows"]) <= broadcast_rows)
+    # The batch's winning rows are staged (rewritten on replay) and broadcast
+    # into the merge when their stored size is small, so the replica is not
+    # shuffled.
+    winners_path = f"{target.stage_root}/batch={batch_id}/winners"
+    conform_to_replica(prepared, current.schema).write.mode("overwrite").parquet(winners_path)
+    delta = spark.read.parquet(winners_path)
+    small = folder_bytes(spark, winners_path) <= broadcast_bytes
+    merged = upsert_newer(current, delta, key, cursor.lower(), broadcast_delta=small)
 
     rows_deleted = 0
     if key_snapshot is not None:
@@ -168,7 +173,7 @@ def apply_batch(
         vanished = spark.read.parquet(vanished_path)
         rows_deleted = vanished.count()
         if rows_deleted:
-            merged = drop_keys(merged, vanished, key, broadcast_keys=rows_deleted <= broadcast_rows)
+            merged = drop_keys(merged, vanished, key, broadcast_keys=folder_bytes(spark, vanished_path) <= broadcast_bytes)
     new_location = target.store.write_version(merged, target.table.target_table)
     batch.unpersist()
     target.runlog.append(

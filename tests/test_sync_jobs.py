@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -160,3 +161,15 @@ def test_sync_sources_isolates_failures(spark, env):
     assert status == {"clientes": "ok", "missing": "error", "nocursor": "error"}
     logged = log.read().where(F.col("run_id") == "scheduled__x").count()
     assert logged == 3
+
+
+def test_dotted_column_names_survive_a_sync(spark, env):
+    schema = "id int, `Price.Net` decimal(10,2), Updated_At timestamp"
+    first = run(spark, env, [(1, None, t(1))], None, schema=schema, run_id="a")
+    assert first.status == "ok", first.log_row["error_message"]
+    cur = spark.read.parquet(first.location)
+    second = run(spark, env, [(1, decimal.Decimal("2.00"), t(2)), (2, decimal.Decimal("3.00"), t(3))], cur,
+                 schema=schema, run_id="b")
+    assert second.status == "ok", second.log_row["error_message"]
+    got = {r["id"]: r["price.net"] for r in spark.read.parquet(second.location).collect()}
+    assert {k: (None if v is None else int(v)) for k, v in got.items()} == {1: 2, 2: 3}

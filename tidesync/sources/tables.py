@@ -58,3 +58,18 @@ def read_catalog(spark: SparkSession, folder: str) -> Catalog:
         constraints=read_table(spark, folder, "src_constraints"),
         key_columns=read_table(spark, folder, "src_key_columns"),
     )
+
+
+def folder_source(spark: SparkSession, root: str):
+    """A source reader for extracts laid out as ``<root>/<alias>/<schema>/<table>.parquet``.
+
+    Returns a function of a table reference (with ``source_alias``,
+    ``source_schema`` and ``source_table``) that reads that table lazily; a
+    missing extract raises when read, which fails only that table.
+    """
+
+    def read(ref) -> DataFrame:
+        folder = f"{root.rstrip('/')}/{ref.source_alias}/{ref.source_schema}"
+        return read_table(spark, folder, ref.source_table)
+
+    return read

@@ -235,12 +235,25 @@ def sync_delta_breakdown(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def staged_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Ids staged for a database target: upserts above W and vanished deletes."""
+    """Stage one incremental sync for a database target; list what was staged.
+
+    The upsert stage holds the full conformed, stamped rows above W; the key
+    stage holds replica ids gone from the source. Both are bulk-written to a
+    fresh stage folder (a database target would take them through
+    ``sinks.stage_tables`` and apply them with ``jdbc.apply_stages``). The
+    result lists each staged id with its action, read back from the stages.
+    """
     w = stored_watermark(spark, folder)
     src = _source(spark, folder)
-    upserts, deletes = m.staged_changes(src, _replica(spark, folder), KEY, _delta(src, w))
-    return upserts.select("id", F.lit("upsert").alias("action")).unionByName(
-        deletes.select("id", F.lit("delete").alias("action"))
+    replica = _replica(spark, folder)
+    delta = tr.add_lineage(_conformed(_delta(src, w), replica.schema), *_ref(INVOICES), RUN_TIME)
+    upserts, deletes = m.staged_changes(src, replica, KEY, delta)
+    stage = new_work_dir(spark, "stage")
+    upserts.write.parquet(f"{stage}/rows")
+    deletes.write.parquet(f"{stage}/keys")
+    return (
+        spark.read.parquet(f"{stage}/rows").select("id", F.lit("upsert").alias("action"))
+        .unionByName(spark.read.parquet(f"{stage}/keys").select("id", F.lit("delete").alias("action")))
     )
 
 

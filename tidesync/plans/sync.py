@@ -163,6 +163,7 @@ def sync_incremental(
     synced_at: dt.datetime | None = None,
     stage_root: str | None = None,
     broadcast_bytes: int = BROADCAST_STAGE_BYTES,
+    watermark: tuple[str | None] | None = None,
 ) -> SyncResult:
     """Bring one replica up to date from rows above the stored watermark.
 
@@ -172,15 +173,21 @@ def sync_incremental(
     copies every row, NULL cursors included). The delta is upserted; replica
     keys gone from the source are removed; new source columns are added. A
     repeated or NULL delta key, or a value that does not fit the replica's
-    type, fails the table and leaves the replica unchanged.
+    type, fails the table and leaves the replica unchanged. ``watermark``,
+    when given as a one-element tuple, is the stored watermark already looked
+    up by the caller (for many tables at once); otherwise it is read from the
+    run log.
     """
     ensure_utc(spark)
     started = utc_now()
     key = [k.lower() for k in key]
     try:
-        previous, _ = h.watermark_state(
-            runlog.read(), table.source_alias, table.source_schema, table.source_table, column=cursor
-        )
+        if watermark is not None:
+            previous = watermark[0]
+        else:
+            previous, _ = h.watermark_state(
+                runlog.read(), table.source_alias, table.source_schema, table.source_table, column=cursor
+            )
         if current is None:
             previous = None
         delta_src = incremental_extract(source, cursor, previous)
@@ -322,14 +329,28 @@ def sync_sources(
     found = cat.discover_tables(c.config, c.tables, exclusions, source, schema)
     planned = cat.plan_modes(cat.table_profile(found, c.columns, c.constraints, c.key_columns, candidates), fallback)
     collisions = cat.target_name_collisions(found).select(F.col("target_table"), F.lit(True).alias("collides"))
-    state = h.fold_state(runlog.read()).select(
+    runs = runlog.read()
+    ids = ["source_alias", "table_schema", "table_name"]
+    state = h.fold_state(runs).select(
         F.col("source_alias"), F.col("source_schema").alias("table_schema"), F.col("source_table").alias("table_name"),
         F.col("location").alias("state_location"),
     )
+    # Every table's stored watermark per cursor column, folded once for the run.
+    marks = (
+        runs.where(F.col("last_value").isNotNull())
+        .groupBy(
+            "source_alias",
+            F.col("source_schema").alias("table_schema"),
+            F.col("source_table").alias("table_name"),
+            F.col("last_value_column").alias("incremental_column"),
+        )
+        .agg(F.max_by("last_value", F.col("seq")).alias("stored_watermark"))
+    )
     manifest = (
         planned.join(collisions, "target_table", "left")
-        .join(state, ["source_alias", "table_schema", "table_name"], "left")
-        .select("source_alias", "table_schema", "table_name", "mode", "incremental_column", "merge_key", "collides", "state_location")
+        .join(state, ids, "left")
+        .join(marks, [*ids, "incremental_column"], "left")
+        .select(*ids, "mode", "incremental_column", "merge_key", "collides", "state_location", "stored_watermark")
         .collect()
     )
 
@@ -357,7 +378,8 @@ def sync_sources(
             return SyncResult(ref, "error", pending, extra={"pending": True})
         if mode == "incremental":
             return sync_incremental(
-                spark, src, ref, list(row["merge_key"]), row["incremental_column"], cur, runlog, store, run_id, synced_at
+                spark, src, ref, list(row["merge_key"]), row["incremental_column"], cur, runlog, store, run_id, synced_at,
+                watermark=(row["stored_watermark"],),
             )
         return sync_full_refresh(spark, src, ref, cur, runlog, store, run_id, synced_at, list(row["merge_key"]))
 

@@ -105,6 +105,8 @@ def key_counts(changes: DataFrame, key: str = "id") -> DataFrame:
 def hot_keys_top(changes: DataFrame, n: int = 20, key: str = "id") -> DataFrame:
     """The ``n`` keys with the most change rows (ties to the smaller key), ranked."""
     top = key_counts(changes, key).orderBy(F.col("changes").desc(), F.col(key).asc()).limit(n)
+    # The ranking window runs over the n rows left after the top-n, so its
+    # single partition holds n rows, whatever the feed's size.
     rank = F.row_number().over(Window.orderBy(F.col("changes").desc(), F.col(key).asc()))
     return top.select(key, "changes", rank.cast("int").alias("rank"))
 

@@ -30,7 +30,6 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-import regex
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,7 +49,7 @@ from tidesync.operators.transform import (
 from tidesync.session import ensure_utc, new_work_dir
 from tidesync.sources.runlog import RunLog, utc_now
 from tidesync.sources.sinks import ReplicaStore, align_to, nullable
-from tidesync.sources.tables import Catalog, folder_bytes, path_exists
+from tidesync.sources.tables import Catalog, TableRef, folder_bytes, path_exists
 
 # A staged delta (or vanished-key table) of at most this many stored bytes is
 # broadcast into a map-side pass over the replica; larger ones are joined with
@@ -63,21 +62,6 @@ class TypeFitError(ValueError):
     """A batch value cannot be stored in the replica's column type."""
 
 
-@dataclass(frozen=True)
-class TableRef:
-    """A source table: alias (lower case), schema and table as in the catalog."""
-
-    source_alias: str
-    source_schema: str
-    source_table: str
-
-    @property
-    def target_table(self) -> str:
-        """Replica name: parts lower-cased, non-alphanumerics replaced by ``_``."""
-        parts = (self.source_alias, self.source_schema, self.source_table)
-        return "_".join(regex.sub(r"[^\p{L}\p{N}]", "_", p.lower()) for p in parts)
-
-
 @dataclass
 class SyncResult:
     """Outcome of one table attempt: the run-log row it appended."""

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import regex
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -38,6 +40,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+@dataclass(frozen=True)
+class TableRef:
+    """A source table: alias (lower case), schema and table as in the catalog."""
+
+    source_alias: str
+    source_schema: str
+    source_table: str
+
+    @property
+    def target_table(self) -> str:
+        """Replica name: parts lower-cased, non-alphanumerics replaced by ``_``."""
+        parts = (self.source_alias, self.source_schema, self.source_table)
+        return "_".join(regex.sub(r"[^\p{L}\p{N}]", "_", p.lower()) for p in parts)
+
+
 @dataclass(frozen=True)
 class Catalog:
     """Source configuration and the four catalog tables of every source."""

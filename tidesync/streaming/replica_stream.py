@@ -39,14 +39,14 @@ from tidesync.operators.transform import add_lineage, conform_to_replica, confor
 from tidesync.session import ensure_utc
 from tidesync.sources.runlog import RunLog, utc_now
 from tidesync.sources.sinks import ReplicaStore
-from tidesync.sources.tables import folder_bytes
+from tidesync.sources.tables import TableRef, folder_bytes
 
 
 @dataclass
 class StreamTarget:
     """Where a replica stream keeps its state and output."""
 
-    table: object  # tidesync.plans.sync.TableRef
+    table: TableRef
     key: Sequence[str]
     cursor: str
     runlog: RunLog

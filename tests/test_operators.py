@@ -259,3 +259,27 @@ def test_target_name_collisions(spark):
     assert [(r["target_table"], r["tables"], r["n"]) for r in got] == [
         ("erp_sales_eu_x1", ["erp.sales.eu_x1", "erp.sales_eu.x1"], 2)
     ]
+
+
+def test_change_duplicates_and_redeliveries_are_exact(spark):
+    from tidesync.operators.changes import change_duplicates, redelivered_changes
+
+    schema = "id bigint, Number string, tags array<string>, updated_at timestamp, landed_at timestamp, batch_id bigint"
+    u, l1, l2 = ts("2026-06-15 10:00:00"), ts("2026-06-15 10:01:00"), ts("2026-06-15 11:00:00")
+    feed = spark.createDataFrame(
+        [
+            (1, "A", ["x", "y"], u, l1, 1),
+            (1, "A", ["x", "y"], u, l1, 1),  # an exact repeat
+            (1, "A", ["y", "x"], u, l1, 1),  # same elements, other order
+            (1, None, ["x", "y"], u, l1, 1),  # NULL where the others have a value
+            (1, "A", ["x", "y"], u, l2, 2),  # the same image landing again
+            (None, None, None, None, l1, 1),
+            (None, None, None, None, l1, 1),  # repeated rows of NULLs
+        ],
+        schema,
+    )
+    dups = sorted((r["id"], r["batch_id"], r["copies"]) for r in change_duplicates(feed).collect() if r["id"] is not None)
+    assert dups == [(1, 1, 2)]
+    assert change_duplicates(feed).where("id IS NULL").collect()[0]["copies"] == 2
+    again = [(r["id"], r["first_batch"], r["last_batch"], r["batches"]) for r in redelivered_changes(feed).collect()]
+    assert again == [(1, 1, 2, 2)]

@@ -49,10 +49,36 @@ def newest_per_key(changes: DataFrame, key: str = "id", cursor: str = "updated_a
     )
 
 
+# Candidate fingerprints broadcast into the exact pass when at most this many.
+BROADCAST_CANDIDATES = 2_000_000
+
+
+def _fingerprint(columns: Sequence[str]) -> list[Column]:
+    """Two independent hashes of the values (fixed width, equal for equal rows)."""
+    cols = [F.col(f"`{c}`") for c in columns]
+    return [F.xxhash64(*cols).alias("__h1"), F.hash(*cols).alias("__h2")]
+
+
+def _candidates_only(rows: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Rows whose fingerprint is a candidate; broadcast when the candidates are few."""
+    small = candidates.count() <= BROADCAST_CANDIDATES
+    return rows.join(F.broadcast(candidates) if small else candidates, ["__h1", "__h2"], "left_semi")
+
+
 def change_duplicates(changes: DataFrame) -> DataFrame:
-    """Rows delivered more than once, identical in every column (NULLs equal)."""
+    """Rows delivered more than once, identical in every column (NULLs equal).
+
+    Two passes keep wide rows out of the big shuffle: fingerprints of every
+    row are counted first (a combining aggregate over two hashes), then only
+    rows with a repeated fingerprint are grouped by their full values, which
+    removes any hash collision. The result is exact.
+    """
+    cols = changes.columns
+    printed = changes.select("*", *_fingerprint(cols))
+    candidates = printed.groupBy("__h1", "__h2").count().where(F.col("count") >= 2).select("__h1", "__h2")
     return (
-        changes.groupBy(*changes.columns)
+        _candidates_only(printed, candidates)
+        .groupBy(*cols)
         .agg(F.count("*").alias("copies"))
         .where(F.col("copies") >= 2)
         .select("id", "updated_at", "landed_at", "batch_id", "copies")
@@ -60,9 +86,19 @@ def change_duplicates(changes: DataFrame) -> DataFrame:
 
 
 def redelivered_changes(changes: DataFrame) -> DataFrame:
-    """Row images that landed in two or more distinct batches."""
+    """Row images that landed in two or more distinct batches.
+
+    As in :func:`change_duplicates`, images are first compared by
+    fingerprint, and only images whose fingerprint landed in several batches
+    are grouped by their full values.
+    """
     image = image_columns(changes)
-    per_batch = changes.select(*image, "batch_id").distinct()
+    printed = changes.select("*", *_fingerprint(image))
+    candidates = (
+        printed.select("__h1", "__h2", "batch_id").distinct()
+        .groupBy("__h1", "__h2").count().where(F.col("count") >= 2).select("__h1", "__h2")
+    )
+    per_batch = _candidates_only(printed, candidates).select(*image, "batch_id").distinct()
     return (
         per_batch.groupBy(*image)
         .agg(

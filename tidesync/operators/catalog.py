@@ -128,9 +128,10 @@ def column_profile(
     empty arrays and no cursor.
     """
     ranks = F.array(*[F.lit(c.lower()) for c in candidates])
+    # Repeated catalog rows are copies: the set aggregate below absorbs them,
+    # so no separate de-duplication shuffle is needed.
     cols = (
         columns.select(*TABLE_ID, "column_name", "ordinal_position", "data_type", "is_nullable")
-        .dropDuplicates(TABLE_ID + ["column_name"])
         .join(discovered, TABLE_ID, "left_semi")
         .withColumn("candidate_rank", F.array_position(ranks, F.lower("column_name")))
     )
@@ -142,7 +143,7 @@ def column_profile(
     )
     cursor_order = F.struct(F.col("candidate_rank"), -F.col("ordinal_position"))
     profile = cols.groupBy(*TABLE_ID).agg(
-        F.array_sort(F.collect_list(entry)).alias("columns"),
+        F.array_sort(F.collect_set(entry)).alias("columns"),
         F.min_by(
             F.when(F.col("candidate_rank") > 0, F.col("column_name")),
             F.when(F.col("candidate_rank") > 0, cursor_order),
@@ -187,14 +188,10 @@ def discover_keys(discovered: DataFrame, constraints: DataFrame, key_columns: Da
         .dropDuplicates(cons_id)
         .join(discovered, TABLE_ID, "left_semi")
     )
-    parts = (
-        key_columns.select(*cons_id, "column_name", "ordinal_position")
-        .dropDuplicates(cons_id + ["column_name"])
-        .join(keys, cons_id, "inner")
-    )
+    parts = key_columns.select(*cons_id, "column_name", "ordinal_position").join(keys, cons_id, "inner")
     per_constraint = parts.groupBy(*cons_id, "constraint_type").agg(
         F.transform(
-            F.array_sort(F.collect_list(F.struct("ordinal_position", "column_name"))),
+            F.array_sort(F.collect_set(F.struct("ordinal_position", "column_name"))),
             lambda p: p["column_name"],
         ).alias("key_cols")
     )

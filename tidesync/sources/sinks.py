@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tidesync.operators.transform import align_to, merged_schema
+from tidesync.sources.tables import path_exists
 
 
 def nullable(schema: T.StructType) -> T.StructType:
@@ -24,6 +25,20 @@ def nullable(schema: T.StructType) -> T.StructType:
     return T.StructType([T.StructField(f.name, f.dataType, True) for f in schema.fields])
 
 
+def write_once(df: DataFrame, path: str) -> bool:
+    """Write ``df`` as Parquet at ``path`` unless an earlier attempt committed there.
+
+    For per-batch outputs of a stream that may be replayed: a committed
+    folder (with ``_SUCCESS``) is kept as it is; otherwise the rows are
+    appended, which adds to whatever an interrupted attempt left uncommitted
+    and deletes nothing. Returns whether this call wrote.
+    """
+    if path_exists(df.sparkSession, f"{path.rstrip('/')}/_SUCCESS"):
+        return False
+    df.write.mode("append").parquet(path)
+    return True
+
+
 def create_replica(df: DataFrame, path: str, fmt: str = "parquet", options: dict | None = None) -> None:
     """Create the table at ``path`` from the batch's schema unless it exists.
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidesync.session import ensure_utc
+from tidesync.sources.sinks import write_once
 from tidesync.sources.tables import path_exists
 
 ALERT_SCHEMA = T.StructType(
@@ -82,7 +83,8 @@ def run_alerts(
 
     Each micro-batch merges its updated (source, hour) counts into the
     previous alert table and publishes the result as version ``batch_id``;
-    replaying a batch rewrites the same version. Returns the streaming query.
+    a replayed batch keeps a version already committed. Returns the
+    streaming query.
     """
     ensure_utc(spark)
     reader = spark.readStream.schema(runs_schema)
@@ -99,7 +101,7 @@ def run_alerts(
                 previous = spark.read.schema(ALERT_SCHEMA).parquet(f"{_versions(alerts_path)}/batch={prior}")
         keys = ["source_alias", "window_start"]
         merged = updated if previous is None else previous.join(updated.select(*keys), keys, "left_anti").unionByName(updated)
-        merged.write.mode("overwrite").parquet(f"{_versions(alerts_path)}/batch={batch_id}")
+        write_once(merged, f"{_versions(alerts_path)}/batch={batch_id}")
         spark.createDataFrame([(batch_id,)], "batch long").write.mode("append").parquet(f"{alerts_path}/published")
 
     writer = counts.writeStream.outputMode("update").foreachBatch(each).option("checkpointLocation", checkpoint)

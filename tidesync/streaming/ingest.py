@@ -1,10 +1,10 @@
 """Land a change feed into a clean append-only table, as a stream.
 
 Each micro-batch (in ``foreachBatch``) sends rows with a NULL key or NULL
-cursor to a quarantine folder for that batch, reduces the rest to one row per
+cursor to a quarantine folder for that batch (written once), reduces the rest to one row per
 distinct image (the source columns, NULLs equal, arrays as ordered lists)
 with its earliest landing, drops images the clean table already holds, and
-appends the remainder. Re-running a batch after a crash rewrites its
+appends the remainder. Re-running a batch after a crash keeps its committed
 quarantine folder and finds its clean rows already present, so a restart
 neither loses nor repeats rows.
 """
@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from tidesync.operators.changes import dedupe_images, image_columns
 from tidesync.session import ensure_utc
+from tidesync.sources.sinks import write_once
 from tidesync.sources.tables import path_exists
 
 
@@ -43,9 +44,7 @@ def ingest_batch(
     valid = F.col(f"`{cursor}`").isNotNull()
     for k in key:
         valid = valid & F.col(f"`{k}`").isNotNull()
-    batch.where(~valid).withColumn("quarantined_in", F.lit(batch_id)).write.mode("overwrite").parquet(
-        f"{quarantine_path}/batch={batch_id}"
-    )
+    write_once(batch.where(~valid).withColumn("quarantined_in", F.lit(batch_id)), f"{quarantine_path}/batch={batch_id}")
     image = image_columns(batch)
     fresh = dedupe_images(batch.where(valid), image)
     existing = _existing(spark, clean_path, fresh.schema)

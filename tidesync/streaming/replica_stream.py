@@ -7,7 +7,8 @@ each micro-batch, in ``foreachBatch``:
 1. skips itself when the run log already holds its run id (a replay after a
    crash between the log append and the checkpoint commit);
 2. writes rows with a NULL key, a NULL cursor or a value the replica type
-   cannot hold to a quarantine folder for that batch (rewritten on replay);
+   cannot hold to a quarantine folder for that batch (written once, kept on
+   replay);
 3. reduces valid rows to the newest version per key (a combining aggregate,
    so a hot key is reduced map-side);
 4. merges them so that an older version never overwrites a newer one, and,
@@ -25,6 +26,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -38,7 +40,7 @@ from tidesync.operators.merge import deleted_rows, drop_keys, upsert_newer
 from tidesync.operators.transform import add_lineage, conform_to_replica, conform_types, normalize_columns
 from tidesync.session import ensure_utc
 from tidesync.sources.runlog import RunLog, utc_now
-from tidesync.sources.sinks import ReplicaStore
+from tidesync.sources.sinks import ReplicaStore, write_once
 from tidesync.sources.tables import TableRef, folder_bytes
 
 
@@ -128,9 +130,11 @@ def apply_batch(
     for k in target.key:
         valid_test = valid_test & F.col(f"`{k}`").isNotNull()
     flagged = batch.withColumn("__valid", valid_test)
-    flagged.where(~F.col("__valid")).drop("__valid").withColumn("quarantined_in", F.lit(batch_id)).write.mode(
-        "overwrite"
-    ).parquet(f"{target.quarantine}/batch={batch_id}")
+    write_once(
+        flagged.where(~F.col("__valid")).drop("__valid").withColumn("quarantined_in", F.lit(batch_id)),
+        f"{target.quarantine}/batch={batch_id}",
+    )
+    attempt = f"{target.stage_root}/batch={batch_id}/attempt-{uuid.uuid4().hex}"
 
     valid = flagged.where(F.col("__valid")).drop("__valid")
     # The micro-batch is persisted, so this aggregate is an in-memory pass.
@@ -152,11 +156,10 @@ def apply_batch(
         # A landed change is loaded as of its landing: stamp rows with it.
         prepared = prepared.withColumn("_etl_synced_at", F.col("landed_at"))
     prepared = prepared.drop("landed_at")
-    # The batch's winning rows are staged (rewritten on replay) and broadcast
-    # into the merge when their stored size is small, so the replica is not
-    # shuffled.
-    winners_path = f"{target.stage_root}/batch={batch_id}/winners"
-    conform_to_replica(prepared, current.schema).write.mode("overwrite").parquet(winners_path)
+    # The batch's winning rows are staged (per attempt) and broadcast into the
+    # merge when their stored size is small, so the replica is not shuffled.
+    winners_path = f"{attempt}/winners"
+    conform_to_replica(prepared, current.schema).write.mode("errorifexists").parquet(winners_path)
     delta = spark.read.parquet(winners_path)
     small = folder_bytes(spark, winners_path) <= broadcast_bytes
     merged = upsert_newer(current, delta, key, cursor.lower(), broadcast_delta=small)
@@ -164,11 +167,11 @@ def apply_batch(
     rows_deleted = 0
     if key_snapshot is not None:
         # Keys of the merged replica missing from the snapshot: a key-only
-        # anti-join, staged for this batch (rewritten on replay) and counted;
-        # then dropped map-side when few.
-        vanished_path = f"{target.stage_root}/batch={batch_id}/vanished"
+        # anti-join, staged per attempt and counted; then dropped map-side
+        # when few.
+        vanished_path = f"{attempt}/vanished"
         deleted_rows(merged.select(*[F.col(f"`{k}`") for k in key]), key_snapshot(), key).write.mode(
-            "overwrite"
+            "errorifexists"
         ).parquet(vanished_path)
         vanished = spark.read.parquet(vanished_path)
         rows_deleted = vanished.count()

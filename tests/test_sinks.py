@@ -33,3 +33,19 @@ def test_write_overwrite_writes_a_new_version(spark, scratch):
     assert df.columns == ["id", "v", "legacy", "cur"]
     assert [tuple(r) for r in df.collect()] == [(2, "n", None, "c")]
     assert current.count() == 1
+
+
+def test_write_once_keeps_a_committed_folder(spark, scratch):
+    path = f"{scratch}/batch=7"
+    first = spark.createDataFrame([(1,), (2,)], "id int")
+    assert sinks.write_once(first, path)
+    assert not sinks.write_once(spark.createDataFrame([(3,)], "id int"), path)
+    assert sorted(r["id"] for r in spark.read.parquet(path).collect()) == [1, 2]
+
+
+def test_work_dirs_live_under_the_checkpoint_folder(spark):
+    from tidesync.session import checkpoint_root, new_work_dir
+
+    root = checkpoint_root(spark)
+    a, b = new_work_dir(spark, "x"), new_work_dir(spark, "x")
+    assert a.startswith(root) and b.startswith(root) and a != b

@@ -44,6 +44,13 @@ def test_timestamp_watermark_is_strict_and_skips_null(spark):
     assert len(rows(tr.incremental_extract(df, "u", None))) == 3
 
 
+def test_capped_extract_keeps_null_cursors_only_on_first_load(spark):
+    df = spark.createDataFrame([(1,), (5,), (9,), (None,)], "v bigint")
+    assert sorted(r[0] for r in tr.incremental_extract(df, "v", "1", "5").collect()) == [5]
+    got = [r[0] for r in tr.incremental_extract(df, "v", None, "5").collect()]
+    assert sorted(x for x in got if x is not None) == [1, 5] and None in got
+
+
 def test_watermark_text_drops_zero_micros(spark):
     df = spark.createDataFrame([(ts("2026-06-01 10:00:00"),), (ts("2026-06-01 10:00:00.5"),)], "u timestamp")
     got = [r[0] for r in df.select(cursor_text(F.col("u"), T.TimestampType())).collect()]

@@ -173,3 +173,13 @@ def test_dotted_column_names_survive_a_sync(spark, env):
     assert second.status == "ok", second.log_row["error_message"]
     got = {r["id"]: r["price.net"] for r in spark.read.parquet(second.location).collect()}
     assert {k: (None if v is None else int(v)) for k, v in got.items()} == {1: 2, 2: 3}
+
+
+def test_capped_sync_matches_uncapped(spark, env):
+    log, store, scratch = env
+    rows = [(1, "ana", t(1)), (2, "bo", t(2)), (3, "cy", None)]
+    src = spark.createDataFrame(rows, SCHEMA)
+    capped = jobs.sync_incremental(spark, src, REF, ["id"], "Updated_At", None, log, store, "c",
+                                   synced_at=t(23), stage_root=f"{scratch}/stage-c", cap_cursor=True)
+    assert capped.status == "ok" and capped.log_row["last_value"] == "2026-06-01 02:00:00"
+    assert sorted(replica(spark, capped)) == [1, 2, 3]

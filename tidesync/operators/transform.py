@@ -87,17 +87,27 @@ def conform_to_replica(df: DataFrame, replica_schema: T.StructType) -> DataFrame
     return df.select(*out)
 
 
-def incremental_extract(df: DataFrame, cursor: str, watermark: str | None) -> DataFrame:
+def incremental_extract(df: DataFrame, cursor: str, watermark: str | None, upper: str | None = None) -> DataFrame:
     """Rows whose cursor is strictly above the watermark; all rows without one.
 
     The watermark text is read in the cursor's own type and compared as a
     typed literal, so the filter is pushed into the source scan. Rows with a
     NULL cursor never pass a watermark.
+
+    ``upper`` (watermark text) caps the delta at ``cursor <= upper``: when a
+    source is read as parallel ranges that share no snapshot, a cap taken
+    before the read makes every range see the same delta. Without a
+    watermark, rows with a NULL cursor are still included.
     """
-    if watermark is None:
-        return df
+    col = F.col(f"`{cursor}`")
     cursor_type = df.schema[cursor].dataType
-    return df.where(F.col(f"`{cursor}`") > watermark_literal(watermark, cursor_type))
+    out = df
+    if watermark is not None:
+        out = out.where(col > watermark_literal(watermark, cursor_type))
+    if upper is not None:
+        capped = col <= watermark_literal(upper, cursor_type)
+        out = out.where(capped if watermark is not None else (capped | col.isNull()))
+    return out
 
 
 def high_watermark(delta: DataFrame, cursor: str, previous: str | None) -> DataFrame:

@@ -148,6 +148,7 @@ def sync_incremental(
     stage_root: str | None = None,
     broadcast_bytes: int = BROADCAST_STAGE_BYTES,
     watermark: tuple[str | None] | None = None,
+    cap_cursor: bool = False,
 ) -> SyncResult:
     """Bring one replica up to date from rows above the stored watermark.
 
@@ -160,7 +161,9 @@ def sync_incremental(
     type, fails the table and leaves the replica unchanged. ``watermark``,
     when given as a one-element tuple, is the stored watermark already looked
     up by the caller (for many tables at once); otherwise it is read from the
-    run log.
+    run log. With ``cap_cursor`` the source's maximum cursor is read first
+    (one aggregate, pushed to a database source) and the delta is capped at
+    it, for sources read as parallel ranges without a shared snapshot.
     """
     ensure_utc(spark)
     started = utc_now()
@@ -174,8 +177,11 @@ def sync_incremental(
             )
         if current is None:
             previous = None
-        delta_src = incremental_extract(source, cursor, previous)
         cursor_type = source.schema[cursor].dataType
+        upper = None
+        if cap_cursor:
+            upper = source.agg(cursor_text(F.max(F.col(f"`{cursor}`")), cursor_type)).first()[0]
+        delta_src = incremental_extract(source, cursor, previous, upper)
         batch = prepare_batch(delta_src, table, synced_at)
 
         stage = f"{stage_root or new_work_dir(spark, 'stage')}/delta"

@@ -11,7 +11,8 @@ each micro-batch, in ``foreachBatch``:
    replay);
 3. reduces valid rows to the newest version per key (a combining aggregate,
    so a hot key is reduced map-side);
-4. merges them so that an older version never overwrites a newer one, and,
+4. merges them so that an older version never overwrites a newer one (equal
+   cursors go to the later landing, as within one batch), and,
    given a key snapshot, drops keys gone from the source (found by a
    key-only anti-join, so replica rows are not shuffled);
 5. writes the result as a new replica version and appends one run-log row
@@ -44,6 +45,12 @@ from tidesync.sources.sinks import ReplicaStore, write_once
 from tidesync.sources.tables import TableRef, folder_bytes
 
 
+# Landing time of the change a stream applied to a row (NULL for rows it did
+# not write). Kept in the stream's replica versions to break cursor ties
+# across micro-batches; readers of the replica drop it.
+LANDED = "_etl_landed_at"
+
+
 @dataclass
 class StreamTarget:
     """Where a replica stream keeps its state and output."""
@@ -155,14 +162,18 @@ def apply_batch(
     if synced_at is None:
         # A landed change is loaded as of its landing: stamp rows with it.
         prepared = prepared.withColumn("_etl_synced_at", F.col("landed_at"))
-    prepared = prepared.drop("landed_at")
+    # The landing time travels with the row, so that a later batch holding the
+    # same cursor value, landed later, wins as it would in one batch.
+    prepared = prepared.withColumn(LANDED, F.col("landed_at")).drop("landed_at")
+    if LANDED not in current.columns:
+        current = current.withColumn(LANDED, F.lit(None).cast(T.TimestampType()))
     # The batch's winning rows are staged (per attempt) and broadcast into the
     # merge when their stored size is small, so the replica is not shuffled.
     winners_path = f"{attempt}/winners"
     conform_to_replica(prepared, current.schema).write.mode("errorifexists").parquet(winners_path)
     delta = spark.read.parquet(winners_path)
     small = folder_bytes(spark, winners_path) <= broadcast_bytes
-    merged = upsert_newer(current, delta, key, cursor.lower(), broadcast_delta=small)
+    merged = upsert_newer(current, delta, key, cursor.lower(), broadcast_delta=small, tie=LANDED)
 
     rows_deleted = 0
     if key_snapshot is not None:
@@ -237,6 +248,10 @@ def sync_stream(
 
 
 def current_replica(spark: SparkSession, target: StreamTarget, start: DataFrame) -> DataFrame:
-    """The replica version the stream has published last (``start`` before any)."""
+    """The replica version the stream has published last (``start`` before any),
+    without the stream's own landing-time column."""
     location = _current_location(target)
-    return start if location is None else spark.read.parquet(location)
+    if location is None:
+        return start
+    df = spark.read.parquet(location)
+    return df.drop(LANDED) if LANDED in df.columns else df

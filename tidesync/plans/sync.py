@@ -212,11 +212,12 @@ def sync_incremental(
                 # shuffled), staged once so it is counted and reused.
                 keys = source.select(*[F.col(f"`{c}`").alias(c.lower()) for c in source.columns if c.lower() in key])
                 vanished_path = f"{stage.rsplit('/', 1)[0]}/vanished"
-                deleted_rows(current.select(*[F.col(f"`{k}`") for k in key]), keys, key).write.mode(
-                    "errorifexists"
-                ).parquet(vanished_path)
+                gone = Observation("vanished")
+                deleted_rows(current.select(*[F.col(f"`{k}`") for k in key]), keys, key).observe(
+                    gone, F.count(F.lit(1)).alias("rows")
+                ).write.mode("errorifexists").parquet(vanished_path)
                 vanished = spark.read.parquet(vanished_path)
-                rows_deleted = vanished.count()
+                rows_deleted = int(gone.get["rows"])
                 if rows_deleted:
                     merged = drop_keys(merged, vanished, key, broadcast_keys=folder_bytes(spark, vanished_path) <= broadcast_bytes)
             final = merged

@@ -7,7 +7,7 @@ from __future__ import annotations
 import itertools
 import tempfile
 
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 
 from tidesync.plans import sync as jobs
@@ -48,25 +48,27 @@ def data(spark, location):
 
 
 @settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+@example(({}, [({}, set(), {})]))
 @given(histories)
 def test_incremental_sync_converges_to_source(spark, history):
     first, steps = history
     snaps = apply_history(first, steps)
     work = tempfile.mkdtemp(prefix="tidesync-prop-")
     log, store = RunLog(spark, f"{work}/log"), ReplicaStore(f"{work}/replicas")
-    current = None
+    current, location = None, None
     for i, snap in enumerate(snaps):
         res = jobs.sync_incremental(spark, frame(spark, snap), REF, ["id"], "Ver", current, log, store, f"r{i}",
                                     stage_root=f"{work}/stage{i}")
         assert res.status == "ok", res.log_row["error_message"]
-        current = spark.read.parquet(res.location)
+        location = res.location or location  # no new version when nothing changed
+        current = spark.read.parquet(location)
         expected = sorted((k, v, ver) for k, (v, ver) in snap.items())
-        assert data(spark, res.location) == expected
+        assert data(spark, location) == expected
 
     again = jobs.sync_incremental(spark, frame(spark, snaps[-1]), REF, ["id"], "Ver", current, log, store, "again",
                                   stage_root=f"{work}/stage-again")
     assert again.log_row["rows_loaded"] == 0 and again.log_row["rows_deleted"] == 0
-    assert data(spark, again.location) == data(spark, res.location)
+    assert again.location is None  # nothing to apply: no new version
 
     full = jobs.sync_full_refresh(spark, frame(spark, snaps[-1]), REF, current, log, store, "full")
-    assert data(spark, full.location) == data(spark, res.location)
+    assert data(spark, full.location) == data(spark, location)

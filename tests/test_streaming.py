@@ -91,10 +91,21 @@ def test_replayed_batch_is_skipped(spark, scratch):
     batch = spark.createDataFrame(BATCHES[1], FEED)
     first = apply_batch(spark, batch, 0, tg, start)
     again = apply_batch(spark, batch, 0, tg, start)
-    assert first == again
+    assert first is not None and again is None
     assert tg.runlog.read().count() == 1
 
 
+def test_empty_batch_writes_no_version(spark, scratch):
+    start = start_replica(spark)
+    tg = target(spark, scratch)
+    apply_batch(spark, spark.createDataFrame(BATCHES[1], FEED), 0, tg, start)
+    empty = apply_batch(spark, spark.createDataFrame([], FEED), 1, tg, start)
+    assert empty is None
+    rows = {r["run_id"]: r["location"] for r in tg.runlog.read().collect()}
+    assert rows[tg.run_id(1)] is None and rows[tg.run_id(0)] is not None
+    assert result(spark, tg, start)[2][0] == "B"
+
+
 def test_ingest_restart_neither_loses_nor_repeats(spark, scratch):
     landing = f"{scratch}/landing"
     land(spark, landing, [1, 2])

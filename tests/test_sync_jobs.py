@@ -73,6 +73,17 @@ def test_new_column_is_null_on_old_rows(spark, env):
     assert got == {1: None, 2: "b@example.test"}
 
 
+def test_nothing_to_apply_writes_no_version(spark, env):
+    log, _, _ = env
+    first = run(spark, env, [(1, "ana", t(1))], None, run_id="a")
+    cur = spark.read.parquet(first.location)
+    idle = run(spark, env, [(1, "ana", t(1))], cur, run_id="b")
+    assert idle.status == "ok" and idle.location is None
+    assert idle.log_row["last_value"] == "2026-06-01 01:00:00"
+    state = h.fold_state(log.read()).collect()[0]
+    assert state["location"] == first.location
+
+
 def test_repeated_key_fails_and_keeps_watermark(spark, env):
     log, _, _ = env
     first = run(spark, env, [(1, "ana", t(1))], None, run_id="a")

@@ -340,7 +340,8 @@ def write_overwrite(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _current_or_unchanged(spark: SparkSession, result: jobs.SyncResult, current: DataFrame, batch_schema: T.StructType) -> DataFrame:
-    if result.status == "ok":
+    """The version the job wrote, else the current replica (failed or nothing to apply)."""
+    if result.location is not None:
         return spark.read.parquet(result.location)
     return tr.evolve_schema(current, batch_schema)
 

@@ -2,7 +2,8 @@
 
 Publication protocol. A job writes the new replica as a fresh version folder
 and then appends one run-log row that carries its location, row counts and
-new watermark. Readers take the current version and watermark from the log
+new watermark. A run with nothing to apply (no delta rows, no vanished keys,
+no new columns) writes no version and logs a NULL location. Readers take the current version and watermark from the log
 (:func:`tidesync.operators.history.fold_state`), so the append is the single
 commit point: a crash before it leaves the previous version and watermark
 current, and a rerun converges. A failed table appends an error row with zero
@@ -64,7 +65,11 @@ class TypeFitError(ValueError):
 
 @dataclass
 class SyncResult:
-    """Outcome of one table attempt: the run-log row it appended."""
+    """Outcome of one table attempt: the run-log row it appended.
+
+    ``location`` is the replica version written, or None when the attempt
+    failed or had nothing to apply (the previous version stays current).
+    """
 
     table: TableRef
     status: str
@@ -221,7 +226,15 @@ def sync_incremental(
                 if rows_deleted:
                     merged = drop_keys(merged, vanished, key, broadcast_keys=folder_bytes(spark, vanished_path) <= broadcast_bytes)
             final = merged
-        location = store.write_version(final, table.target_table)
+        unchanged = (
+            current is not None
+            and rows_loaded == 0
+            and rows_deleted == 0
+            and {c.lower() for c in staged.columns} <= {c.lower() for c in current.columns}
+        )
+        # Nothing to apply: no version is written (the log row's location is
+        # NULL and the current version stays current).
+        location = None if unchanged else store.write_version(final, table.target_table)
         row = _log(
             runlog, table, run_id, "incremental", started, "ok",
             cursor=cursor, last_value=new_value, rows_loaded=rows_loaded,

@@ -122,9 +122,13 @@ def apply_batch(
     key_snapshot: Callable[[], DataFrame] | None = None,
     broadcast_bytes: int = 64 * 1024 * 1024,
 ) -> str | None:
-    """Apply one micro-batch of change rows to the replica; returns the new location."""
+    """Apply one micro-batch of change rows to the replica.
+
+    Returns the location of the version it wrote, or None when the batch
+    changed nothing (or was already applied).
+    """
     if _already_logged(target, batch_id):
-        return _current_location(target)
+        return None
     started = utc_now()
     location = _current_location(target)
     current = start if location is None else spark.read.parquet(location)
@@ -188,7 +192,10 @@ def apply_batch(
         rows_deleted = vanished.count()
         if rows_deleted:
             merged = drop_keys(merged, vanished, key, broadcast_keys=folder_bytes(spark, vanished_path) <= broadcast_bytes)
-    new_location = target.store.write_version(merged, target.table.target_table)
+    # An empty micro-batch with nothing to delete leaves the replica as it is:
+    # no version is written and the log row's location is NULL.
+    unchanged = location is not None and int(metrics["rows"]) == 0 and rows_deleted == 0
+    new_location = None if unchanged else target.store.write_version(merged, target.table.target_table)
     batch.unpersist()
     target.runlog.append(
         [

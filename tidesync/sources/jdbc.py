@@ -15,6 +15,8 @@ cursor's type (never the column) so the comparison stays pushable.
 
 from __future__ import annotations
 
+import datetime as dt
+import decimal
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,6 +88,41 @@ def read_table_jdbc(
     return reader.load()
 
 
+def sql_literal(value: object) -> str:
+    """A SQL literal for a range bound: numbers bare, others quoted and escaped."""
+    if isinstance(value, bool):
+        return "TRUE" if value else "FALSE"
+    if isinstance(value, (int, float, decimal.Decimal)):
+        return str(value)
+    if isinstance(value, dt.datetime):
+        if value.tzinfo is not None:
+            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return "TIMESTAMP '" + value.isoformat(sep=" ") + "'"
+    if isinstance(value, dt.date):
+        return "DATE '" + value.isoformat() + "'"
+    return "'" + str(value).replace("'", "''") + "'"
+
+
+def range_predicates_sql(column: str, bounds: Sequence[tuple[int, object, object]]) -> list[str]:
+    """One ``WHERE`` text per ``(part, lower, upper)`` range: ``lower <= c < upper``.
+
+    Open at both ends, so every non-NULL value falls in exactly one range;
+    rows with a NULL column go to the first range.
+    """
+    predicates = []
+    for i, (_, low, high) in enumerate(bounds):
+        conds = []
+        if low is not None:
+            conds.append(f"{column} >= {sql_literal(low)}")
+        if high is not None:
+            conds.append(f"{column} < {sql_literal(high)}")
+        text = " AND ".join(conds) or "1 = 1"
+        if i == 0:
+            text = f"({text}) OR {column} IS NULL"
+        predicates.append(text)
+    return predicates
+
+
 def read_table_ranges(
     spark: SparkSession,
     url: str,
@@ -97,16 +134,9 @@ def read_table_ranges(
     """A source table read as one task per ``(part, lower, upper)`` range.
 
     Each range becomes a predicate ``lower <= column < upper`` (open at the
-    ends), so every row falls in exactly one task.
+    ends; NULLs go to the first range), so every row falls in exactly one task.
     """
-    predicates = []
-    for _, low, high in bounds:
-        conds = []
-        if low is not None:
-            conds.append(f"{column} >= {low!r}")
-        if high is not None:
-            conds.append(f"{column} < {high!r}")
-        predicates.append(" AND ".join(conds) or "1 = 1")
+    predicates = range_predicates_sql(column, bounds)
     props = {"fetchsize": str(FETCH_SIZE), **(properties or {})}
     return spark.read.jdbc(url, table, predicates=predicates, properties=props)
 

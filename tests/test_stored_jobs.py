@@ -35,3 +35,22 @@ def test_sync_sources_logs_every_discovered_table_once(spark, sf001):
     deleted = con.execute("SELECT count(*) FROM invoices_replica WHERE id NOT IN (SELECT id FROM invoices)").fetchone()[0]
     assert invoices["rows_deleted"] == deleted
     assert spark.read.parquet(invoices["location"]).count() == invoice_reports.sync_incremental(spark, sf001).count()
+
+
+def test_typed_full_refresh_fails_cleanly_on_values_that_do_not_fit(spark, sf001, scratch):
+    from tidesync.operators import history as h
+    from tidesync.plans import sync as jobs
+    from tidesync.sources.runlog import RunLog
+    from tidesync.sources.sinks import ReplicaStore
+    from tidesync.sources.tables import read_table, table_path
+
+    log = RunLog(spark, f"{scratch}/log", history=[table_path(sf001, "sync_runs")])
+    before = h.watermark_state(log.read(), "billing", "public", "invoices", column="updated_at")
+    res = jobs.sync_full_refresh(spark, read_table(spark, sf001, "invoices"), invoice_reports.INVOICES,
+                                 read_table(spark, sf001, "invoices_replica"), log, ReplicaStore(f"{scratch}/r"),
+                                 "manual_test", key=["id"])
+    assert res.status == "error" and res.location is None
+    row = res.log_row
+    assert row["rows_loaded"] == 0 and row["last_value"] is None and row["location"] is None
+    assert "does not fit" in row["error_message"]
+    assert h.watermark_state(log.read(), "billing", "public", "invoices", column="updated_at") == before

@@ -48,3 +48,21 @@ def test_no_python_in_plans(spark, sf001, report):
     text = plan_text(report(spark, sf001))
     for marker in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF"):
         assert marker not in text
+
+
+def test_incremental_sync_never_shuffles_replica_rows(spark, sf001, monkeypatch):
+    from tidesync.sources import sinks
+
+    captured = {}
+    original = sinks.ReplicaStore.write_version
+
+    def capture(self, df, target_table):
+        captured["plan"] = plan_text(df)
+        return original(self, df, target_table)
+
+    monkeypatch.setattr(sinks.ReplicaStore, "write_version", capture)
+    invoice_reports.sync_incremental(spark, sf001).count()
+    text = captured["plan"]
+    assert "BroadcastHashJoin" in text
+    assert "Exchange hashpartitioning" not in text
+    assert "SortMergeJoin" not in text

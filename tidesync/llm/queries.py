@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidesync.llm import licenses, main_text, mixing, packing, quality, toxicity, warc
+from tidesync.llm import embedding_links, licenses, line_duplicates, main_text, mixing, near_duplicates, packing, quality, toxicity, warc
 from tidesync.session import new_work_dir
 from tidesync.sources.tables import read_table
 
@@ -58,6 +58,21 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return main_text.extract_main_text(read_table(spark, folder, "pages"))
 
 
+def vector_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate links and groups of all vectors."""
+    return embedding_links.link_vectors(read_table(spark, folder, "embeddings"))
+
+
+def unrepeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier one."""
+    return line_duplicates.remove_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near duplicates of every document."""
+    return near_duplicates.duplicate_classes(read_table(spark, folder, "documents"))
+
+
 def license_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Licence statements in every document."""
     return licenses.scan_licenses(read_table(spark, folder, "documents"))

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tidesync.llm.components import components
 from tidesync.llm.storage import stored
-from tidesync.llm.word_hashes import hash_words, mix, text_bytes
+from tidesync.llm.word_hashes import CHUNK_BYTES, hash_words, mix, text_bytes
 
 WORDS = 5
 SIMILAR = 0.8
@@ -60,12 +60,12 @@ def word_rarity(texts: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, n = np.zeros(RARITY_SLOTS, np.int64), 0
         for batch in batches:
-            raw, starts = text_bytes(batch.column("text"))
-            words, first = hash_words(raw, starts)
-            of_text = np.repeat(np.arange(len(starts) - 1), np.diff(first))
-            once = np.unique(of_text * RARITY_SLOTS + _slot(words))
-            seen += np.bincount(once % RARITY_SLOTS, minlength=RARITY_SLOTS)
-            n += len(starts) - 1
+            for row, end, raw, starts in _text_runs(batch.column("text"), CHUNK_BYTES):
+                words, first = hash_words(raw, starts)
+                of_text = np.repeat(np.arange(end - row), np.diff(first))
+                once = np.unique(of_text * RARITY_SLOTS + _slot(words))
+                seen += np.bincount(once % RARITY_SLOTS, minlength=RARITY_SLOTS)
+                n += end - row
         slots = np.flatnonzero(seen)
         yield pa.RecordBatch.from_pydict({"slot": np.append(slots, -1), "n": np.append(seen[slots], n)})
 

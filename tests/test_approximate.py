@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 
 import pytest
 
@@ -12,11 +13,7 @@ from tidesync.plans import changefeed_reports, invoice_reports, runlog_reports
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def folder(request):
-    import os
-
-    from conftest import data_root
-
-    path = os.path.join(data_root(), request.param)
+    path = os.path.join(os.environ["TEST_DATA_DIR"], request.param)
     if not os.path.isdir(path):
         pytest.skip(f"no {request.param} tables")
     return path

@@ -34,3 +34,16 @@ def test_stage_statements_match_spark_merge(spark):
     con.execute("COMMIT")
     got = sorted(con.execute("SELECT id, v, n FROM replica").fetchall())
     assert got == expected
+
+
+def test_stage_statements_quote_column_names():
+    con = duckdb.connect()
+    for table in ("replica", "stage_rows"):
+        con.execute(f'CREATE TABLE {table} ("order" INTEGER, "price.net" INTEGER)')
+    con.execute('CREATE TABLE stage_keys ("order" INTEGER)')
+    con.execute("INSERT INTO replica VALUES (1, 10), (2, 20)")
+    con.execute("INSERT INTO stage_rows VALUES (1, 11), (3, 30)")
+    con.execute("INSERT INTO stage_keys VALUES (2)")
+    for sql in apply_stages_sql("replica", "stage_rows", "stage_keys", ["order"], ["order", "price.net"]):
+        con.execute(sql)
+    assert sorted(con.execute("SELECT * FROM replica").fetchall()) == [(1, 11), (3, 30)]

@@ -13,6 +13,7 @@ reduced before the shuffle instead of landing whole in one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,19 +34,21 @@ def image_columns(changes: DataFrame) -> list[str]:
     return [c for c in changes.columns if c not in LANDING_COLUMNS]
 
 
-def newest_per_key(changes: DataFrame, key: str = "id", cursor: str = "updated_at") -> DataFrame:
+def newest_per_key(changes: DataFrame, key: str | Sequence[str] = "id", cursor: str = "updated_at") -> DataFrame:
     """The newest valid version of each key, with all its columns unchanged.
 
     The winner has the largest cursor, ties going to the later landing; rows
     still tied are interchangeable. Invalid rows never win.
     """
     cols = changes.columns
-    order = F.struct(F.col(cursor), F.col("landed_at"))
+    keys = [key] if isinstance(key, str) else list(key)
+    order = F.struct(F.col(f"`{cursor}`"), F.col("landed_at"))
+    valid = reduce(Column.__and__, [is_valid(f"`{k}`", f"`{cursor}`") for k in keys])
     return (
-        changes.where(is_valid(key, cursor))
-        .groupBy(key)
-        .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), order).alias("w"))
-        .select(*[F.col(f"w.{c}").alias(c) for c in cols])
+        changes.where(valid)
+        .groupBy(*[F.col(f"`{k}`") for k in keys])
+        .agg(F.max_by(F.struct(*[F.col(f"`{c}`") for c in cols]), order).alias("w"))
+        .select(*[F.col(f"w.`{c}`").alias(c) for c in cols])
     )
 
 

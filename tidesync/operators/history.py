@@ -528,16 +528,15 @@ def overlapping_runs(runs: DataFrame, bucket_minutes: int = 15) -> DataFrame:
     )
 
 
-def approx_tables_per_day(runs: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_tables_per_day(runs: DataFrame, lg_registers: int = 14) -> DataFrame:
     """Per source and UTC day, an estimate of the distinct tables attempted.
 
-    One HyperLogLog++ sketch per (source, day): at 1% relative error each
-    holds 16K registers, and the small per-day counts fall in the sketch's
-    near-exact linear-counting range.
+    One HLL sketch per (source, day). It keeps small sets as lists of their
+    hashes, so the usual counts per day are exact.
     """
     d = distinct_runs(runs).withColumn("day", F.to_date("started_at"))
     return d.groupBy("source_alias", "day").agg(
-        F.approx_count_distinct(F.struct("source_schema", "source_table"), rsd).cast("double").alias("tables")
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat_ws("\0", "source_schema", "source_table"), F.lit(lg_registers))).cast("double").alias("tables")
     )
 
 

@@ -20,8 +20,10 @@ shuffled once.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,16 +39,15 @@ def _join_back(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> Data
 
 
 def _with_bucket(df: DataFrame, order: str, buckets: int) -> DataFrame:
-    """Add a bucket number: equal-width ranges of the numeric ``order`` column.
+    """Add a bucket number: ranges of the numeric ``order`` column with about equal rows.
 
-    The range comes from one global min/max aggregate (two numbers). Ranges
+    The bounds are approximate quantiles, so gaps in the numbers do not matter. Ranges
     preserve order: every row of bucket b precedes every row of bucket b + 1.
     """
-    low, high = df.agg(F.min(order), F.max(order)).first()
-    if low is None:
-        return df.withColumn(_B, F.lit(0).cast("long"))
-    width = max(1, (int(high) - int(low)) // buckets + 1)
-    return df.withColumn(_B, F.floor((F.col(order) - F.lit(int(low))) / F.lit(width)).cast("long"))
+    found = df.agg(F.percentile_approx(order, [i / buckets for i in range(1, buckets)], 20 * buckets)).first()[0]
+    bounds = sorted({float(x) for x in found or ()})
+    cut = Bucketizer(splits=[-math.inf, *bounds, math.inf], inputCol=order, outputCol=_B)
+    return cut.transform(df).withColumn(_B, F.col(_B).cast("long")) if bounds else df.withColumn(_B, F.lit(0).cast("long"))
 
 
 def prefix_sums(

@@ -50,7 +50,7 @@ from tidesync.operators.transform import (
 from tidesync.session import ensure_utc, new_work_dir
 from tidesync.sources.runlog import RunLog, utc_now
 from tidesync.sources.sinks import ReplicaStore, align_to, nullable
-from tidesync.sources.tables import Catalog, TableRef, folder_bytes, path_exists
+from tidesync.sources.tables import LANDED, Catalog, TableRef, folder_bytes, path_exists
 
 # A staged delta (or vanished-key table) of at most this many stored bytes is
 # broadcast into a map-side pass over the replica; larger ones are joined with
@@ -296,7 +296,7 @@ def stored_replica(spark: SparkSession, location: str | None) -> DataFrame | Non
     """
     if location is None or not path_exists(spark, location):
         return None
-    return spark.read.parquet(location)
+    return spark.read.parquet(location).drop(LANDED)
 
 
 def sync_sources(

@@ -10,7 +10,9 @@ live in other folders, which are read alongside it but never written.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 import threading
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +45,8 @@ RUN_LOG_SCHEMA = T.StructType(
 
 # Error texts are kept to this many characters.
 ERROR_LIMIT = 2000
+# Low bits of a run number that tell writers apart; the bits above hold microseconds.
+WRITER_BITS = 12
 
 
 class RunLog:
@@ -54,6 +58,7 @@ class RunLog:
         self.history = list(history)
         self._lock = threading.Lock()
         self._next: int | None = None
+        self._writer = secrets.randbits(WRITER_BITS)
 
     def _read_one(self, path: str) -> DataFrame | None:
         if not path_exists(self.spark, path):
@@ -86,16 +91,16 @@ class RunLog:
             return self._append(rows)
 
     def _append(self, rows: Sequence[dict]) -> list[dict]:
-        # The log is scanned for its highest seq once per RunLog; later appends
-        # continue from the counter (one writer per table is assumed).
+        # The time gives numbers that rise across processes, and the writer's own
+        # low bits keep them apart when two processes log in the same microsecond.
         if self._next is None:
-            self._next = self.next_seq()
-        first = self._next
+            self._next = (self.next_seq() >> WRITER_BITS) + 1
+        first = max(self._next, time.time_ns() // 1000)
         self._next = first + len(rows)
         written = []
         for i, row in enumerate(rows):
             full = {f.name: row.get(f.name) for f in RUN_LOG_SCHEMA.fields}
-            full["seq"] = first + i
+            full["seq"] = (first + i) << WRITER_BITS | self._writer
             if full["error_message"] is not None:
                 full["error_message"] = str(full["error_message"])[:ERROR_LIMIT]
             written.append(full)

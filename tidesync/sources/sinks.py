@@ -124,12 +124,18 @@ def stage_tables(
     return rows_table, keys_table
 
 
+def _quoted(name: str) -> str:
+    """A column name as a quoted SQL identifier."""
+    return '"' + name.replace('"', '""') + '"'
+
+
 def apply_stages_sql(target: str, rows_table: str, keys_table: str, key: Sequence[str], columns: Sequence[str]) -> list[str]:
     """Statements that apply the stages to a database target in one transaction.
 
     Standard ``MERGE`` for the upserts (every staged column overwritten on a
     match), then a ``DELETE`` of the staged vanished keys.
     """
+    key, columns = [_quoted(k) for k in key], [_quoted(c) for c in columns]
     on = " AND ".join(f"t.{k} = s.{k}" for k in key)
     non_key = [c for c in columns if c not in key]
     update = ", ".join(f"{c} = s.{c}" for c in non_key)

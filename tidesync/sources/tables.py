@@ -40,6 +40,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+#: Column in which the stream keeps the landing time of a replica row; readers of a replica drop it.
+LANDED = "_etl_landed_at"
+
+
 @dataclass(frozen=True)
 class TableRef:
     """A source table: alias (lower case), schema and table as in the catalog."""

@@ -42,13 +42,12 @@ from tidesync.operators.transform import add_lineage, conform_to_replica, confor
 from tidesync.session import ensure_utc
 from tidesync.sources.runlog import RunLog, utc_now
 from tidesync.sources.sinks import ReplicaStore, write_once
-from tidesync.sources.tables import TableRef, folder_bytes
+from tidesync.sources.tables import LANDED, TableRef, folder_bytes, path_exists
 
 
 # Landing time of the change a stream applied to a row (NULL for rows it did
 # not write). Kept in the stream's replica versions to break cursor ties
 # across micro-batches; readers of the replica drop it.
-LANDED = "_etl_landed_at"
 
 
 @dataclass
@@ -97,14 +96,16 @@ def fits_replica(df: DataFrame, replica_schema: T.StructType) -> "F.Column":
 
 
 def _current_location(target: StreamTarget) -> str | None:
-    prefix = f"stream__{target.stream_name}__"
-    row = (
-        target.runlog.read()
-        .where(F.col("run_id").startswith(prefix) & (F.col("status") == "ok") & F.col("location").isNotNull())
-        .agg(F.max_by("location", F.col("seq")).alias("location"))
-        .first()
+    """The latest published version of the table, whichever job wrote it; None if there is none to read."""
+    table = target.table
+    of_table = (
+        (F.col("source_alias") == table.source_alias)
+        & (F.col("source_schema") == table.source_schema)
+        & (F.col("source_table") == table.source_table)
     )
-    return None if row is None else row["location"]
+    log = target.runlog.read().where(of_table & (F.col("status") == "ok") & F.col("location").isNotNull())
+    location = log.agg(F.max_by("location", F.col("seq"))).first()[0]
+    return location if location is not None and path_exists(target.runlog.spark, location) else None
 
 
 def _already_logged(target: StreamTarget, batch_id: int) -> bool:
@@ -155,7 +156,7 @@ def apply_batch(
         F.count(F.lit(1)).alias("rows"),
         cursor_text(F.max(F.col(f"`{cursor}`")), batch.schema[cursor].dataType).alias("max_cursor"),
     ).first()
-    winners = newest_per_key(valid, target.key[0], cursor) if len(target.key) == 1 else valid
+    winners = newest_per_key(valid, target.key, cursor)
     prepared = add_lineage(
         conform_types(normalize_columns(winners.drop("batch_id"))),
         target.table.source_alias,

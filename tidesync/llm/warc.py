@@ -142,7 +142,7 @@ def read_records(data: bytes) -> Iterator[dict]:
             yield {"problem": problem, "position": gap, "length": at - gap}
             gap = None
         for x in found:
-            yield {"position": at, "length": end - at} | x
+            yield x | {"position": at, "length": end - at}
         at = end
     if gap is not None:
         yield {"problem": problem, "position": gap, "length": len(data) - gap}

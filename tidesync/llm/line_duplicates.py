@@ -3,17 +3,21 @@
 A line is the set of its words. Words are ordered by rarity. Two lines with a
 Jaccard similarity of at least 0.8 must share a word among the first few of
 that order (the prefix), so lines meet only in the groups of their prefix
-words. There the lengths and the word's positions rule out most pairs, and the
-rest are verified. A pair is counted in the group of its first common word
-alone. Groups give sums per line, never pairs, and the groups of frequent words
+words. Groups give sums per line, never pairs, and the groups of frequent words
 are dealt in blocks.
 
+Lines meet twice. First each brings only a sketch: every word flips one of 128
+bits, so the sketches of two lines differ in no more bits than the lines do in
+words. Lengths, the word's positions and these bits rule out nearly all lines
+without a match, and no others. Then those left bring their words, and their
+pairs are verified. A pair is counted in the group of its first common word alone.
+
 Lines with equal word sets are joined as one line with a count.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -26,8 +30,13 @@ from tidesync.llm.word_hashes import blocks, hash_words, mix
 
 SIMILAR = 0.8
 RARITY_SLOTS = 1 << 22
+#: Texts are read in runs of about this many bytes, so that the arrays stay in the processor's cache.
+RUN_BYTES = 1 << 18
 BLOCK_LINES = 400
 PAIRS_AT_ONCE = 1 << 15
+#: Lines that may have a match are marked in a table of fixed size, by a part of their key.
+MARKS = 1 << 24
+SKETCH = "key long, doc_id long, line int, n int, bits long, more_bits long, prefix array<int>"
 PREFIX = "word int, key long, doc_id long, line int, copies long, place int, words array<int>"
 
 
@@ -39,74 +48,138 @@ def _line_sets(raw: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
     number = np.arange(len(begins)) - np.searchsorted(begins, starts[text])
     words, first = hash_words(raw, np.append(begins, len(raw)))
     of_line = np.repeat(np.arange(len(begins)), np.diff(first)).astype(np.uint64)
-    sets = np.unique((of_line << np.uint64(32)) | (words >> np.uint64(32)))
+    sets = np.sort((of_line << np.uint64(32)) | (words >> np.uint64(32)))
+    sets = sets[np.diff(sets, prepend=~sets[:1]) != 0]
     line, word = (sets >> np.uint64(32)).astype(np.int64), sets & np.uint64(0xFFFFFFFF)
     filled, at = np.unique(line, return_index=True)
     key = mix(np.add.reduceat(mix(word + np.uint64(1)), at)) if len(at) else np.zeros(0, np.uint64)
     return text[filled], number[filled], key.view(np.int64), word.astype(np.uint32).view(np.int32), np.append(at, len(word))
 
 
-def text_lines(documents: DataFrame, with_words: bool) -> DataFrame:
-    """(doc_id, line, key) of every line that has a word, with its distinct words if wanted."""
+def _mark(key: np.ndarray) -> np.ndarray:
+    return key & np.int64(MARKS - 1)
+
+
+def text_lines(documents: DataFrame, marked: np.ndarray | None = None) -> DataFrame:
+    """(doc_id, line, key) of every line that has a word; of the marked lines alone, with their distinct words, if marks are given."""
 
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, raw, starts in blocks(batch.column("text")):
+            for row, raw, starts in blocks(batch.column("text"), RUN_BYTES):
                 text, number, key, words, first = _line_sets(raw, starts)
                 columns = {"doc_id": batch.column("doc_id").take(pa.array(text + row)), "line": pa.array(number.astype(np.int32)), "key": pa.array(key)}
-                if with_words:
+                if marked is not None:
                     columns["words"] = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(words))
-                yield pa.RecordBatch.from_pydict(columns)
+                found = pa.RecordBatch.from_pydict(columns)
+                yield found if marked is None else found.filter(pa.array(marked[_mark(key)]))
 
-    return documents.select("doc_id", "text").mapInArrow(lines, "doc_id long, line int, key long" + ", words array<int>" * with_words)
+    return documents.select("doc_id", "text").mapInArrow(lines, "doc_id long, line int, key long" + ", words array<int>" * (marked is not None))
 
 
 def _slot(words: np.ndarray) -> np.ndarray:
-    return words & np.int32(RARITY_SLOTS - 1)
+    return words & (RARITY_SLOTS - 1)
 
 
-def word_levels(lines: DataFrame) -> np.ndarray:
-    """How many lines have a word of each slot: exact up to 100, then by eighths of a doubling; a table of fixed size."""
+def word_levels(documents: DataFrame) -> np.ndarray:
+    """How often the words of each slot occur: exact up to 100, then by eighths of a doubling; a table of fixed size."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(RARITY_SLOTS, np.int32)
+        seen = np.zeros(RARITY_SLOTS, np.int64)
         for batch in batches:
-            seen += np.bincount(_slot(batch.column("words").flatten().to_numpy()), minlength=RARITY_SLOTS).astype(np.int32)
+            for _, raw, starts in blocks(batch.column("text"), RUN_BYTES):
+                np.add.at(seen, _slot((hash_words(raw, starts)[0] >> np.uint64(32)).astype(np.int64)), 1)
         slots = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_pydict({"slot": slots.astype(np.int32), "n": seen[slots].astype(np.int64)})
+        yield pa.RecordBatch.from_pydict({"slot": slots.astype(np.int32), "n": seen[slots]})
 
-    found = lines.select("words").mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    found = documents.select("text").mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     n = found["n"].to_numpy()
     levels = np.zeros(RARITY_SLOTS, np.uint8)
     levels[found["slot"].to_numpy()] = np.where(n <= 100, n, np.minimum(255, 100 + 8 * np.log2(np.maximum(n, 100) / 100))).astype(np.uint8)
     return levels
 
 
+def _by_rarity(words: np.ndarray, first: np.ndarray, levels: np.ndarray, similar: float) -> tuple[np.ndarray, ...]:
+    """The words of each line, rarest first: line, word, place, and whether it is in the prefix; words that occur only once are not."""
+    n = np.diff(first)
+    line = np.repeat(np.arange(len(n)), n)
+    word = words.view(np.uint32).astype(np.int64)
+    word = np.sort((line << 40) | (levels[_slot(word)].astype(np.int64) << 32) | word) & 0xFFFFFFFF
+    place = np.arange(len(word)) - first[:-1][line]
+    return line, word, place, (place < n[line] - np.ceil(similar * n[line] - 1e-9) + 1) & (levels[_slot(word)] > 1)
+
+
+def _sketches(documents: DataFrame, levels: np.ndarray, similar: float) -> DataFrame:
+    """Every line that has a word, with its number of words, its sketch and its prefix."""
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, raw, starts in blocks(batch.column("text"), RUN_BYTES):
+                text, number, key, words, first = _line_sets(raw, starts)
+                if not len(key):
+                    continue
+                line, word, _, in_prefix = _by_rarity(words, first, levels, similar)
+                spread = mix(word.astype(np.uint64) + np.uint64(7))
+                flip, half = np.uint64(1) << (spread & np.uint64(63)), (spread >> np.uint64(6)) & np.uint64(1)
+                bits = [np.bitwise_xor.reduceat(flip * (half == h), first[:-1]).view(np.int64) for h in (0, 1)]
+                ends = np.concatenate([[0], np.cumsum(np.bincount(line[in_prefix], minlength=len(key)))]).astype(np.int32)
+                prefix = pa.ListArray.from_arrays(pa.array(ends), pa.array(word[in_prefix].astype(np.uint32).view(np.int32)))
+                doc_id = batch.column("doc_id").take(pa.array(text + row))
+                columns = [pa.array(key), doc_id, pa.array(number.astype(np.int32)), pa.array(np.diff(first).astype(np.int32)), *map(pa.array, bits), prefix]
+                yield pa.RecordBatch.from_arrays(columns, [x.split()[0] for x in SKETCH.split(", ")])
+
+    return documents.select("doc_id", "text").mapInArrow(sketch, SKETCH)
+
+
 def _prefixes(lines: DataFrame, levels: np.ndarray, similar: float) -> DataFrame:
-    """A row per line and prefix word; words that only one line has are left out."""
+    """A row per line and prefix word, with all words of the line."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             column = batch.column("words")
-            first, words = column.offsets.to_numpy().astype(np.int64), column.values.to_numpy()
-            n = np.diff(first)
-            line = np.repeat(np.arange(len(n)), n)
-            words = words[first[0] : first[-1]]
-            order = np.lexsort((words, levels[_slot(words)], line))
-            words, begin = words[order], (first - first[0])[:-1]
-            place = np.arange(len(words)) - begin[line]
-            in_prefix = (place < n[line] - np.ceil(similar * n[line] - 1e-9) + 1) & (levels[_slot(words)] > 1)
-            taken = pa.array(line[in_prefix])
-            ordered = pa.ListArray.from_arrays(pa.array((first - first[0]).astype(np.int32)), pa.array(words))
+            first = column.offsets.to_numpy().astype(np.int64)
+            words, first = column.values.to_numpy()[first[0] : first[-1]], first - first[0]
+            line, word, place, in_prefix = _by_rarity(words, first, levels, similar)
+            word, taken = pa.array(word.astype(np.uint32).view(np.int32)), pa.array(line[in_prefix])
+            ordered = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), word)
             kept = [batch.column(c).take(taken) for c in ("key", "doc_id", "line", "copies")]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(words[in_prefix]), *kept, pa.array(place[in_prefix].astype(np.int32)), ordered.take(taken)], [x.split()[0] for x in PREFIX.split(", ")]
-            )
+            columns = [word.filter(pa.array(in_prefix)), *kept, pa.array(place[in_prefix].astype(np.int32)), ordered.take(taken)]
+            yield pa.RecordBatch.from_arrays(columns, [x.split()[0] for x in PREFIX.split(", ")])
 
     return lines.mapInArrow(rows, PREFIX)
 
 
-def _matches(group: np.ndarray, side: np.ndarray, rows: pd.DataFrame, similar: float) -> pd.DataFrame:
+def _neighbours(group: np.ndarray, side: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs of rows that meet in a group, a part at a time; within a part every row occurs once on each side."""
+    step, open_rows = 1, np.arange(len(group) - 1)
+    while len(open_rows := open_rows[open_rows + step < len(group)]):
+        open_rows = open_rows[group[open_rows] == group[open_rows + step]]
+        for a in np.array_split(open_rows, len(open_rows) // PAIRS_AT_ONCE + 1):
+            a = a[(side[a] != side[a + step]) | (side[a] == 0)]
+            yield a, a + step
+        step += 1
+
+
+def _possible(n: np.ndarray, left: np.ndarray, a: np.ndarray, b: np.ndarray, similar: float) -> tuple[np.ndarray, ...]:
+    """Pairs that lengths and positions allow, and how many words they must share; ``left`` counts words from the common one on."""
+    need = np.ceil(similar / (1 + similar) * (n[a] + n[b]) - 1e-9).astype(np.int64)
+    possible = (np.minimum(n[a], n[b]) >= similar * np.maximum(n[a], n[b]) - 1e-9) & (np.minimum(left[a], left[b]) >= need)
+    return a[possible], b[possible], need[possible]
+
+
+def _close_sketches(group: np.ndarray, rows: pd.DataFrame, similar: float) -> pd.DataFrame:
+    """Marks of the lines in some whole groups that may match another line there."""
+    n, left = rows["n"].to_numpy(np.int64), rows["left"].to_numpy(np.int64)
+    bits, more = rows["bits"].to_numpy(), rows["more_bits"].to_numpy()
+    close = np.zeros(len(n), bool)
+    for a, b in _neighbours(group, rows["side"].to_numpy()):
+        a, b, need = _possible(n, left, a, b, similar)
+        differ = np.bitwise_count((bits[a] ^ bits[b]).view(np.uint64)).astype(np.int64) + np.bitwise_count((more[a] ^ more[b]).view(np.uint64))
+        near = differ <= n[a] + n[b] - 2 * need
+        close[a[near]] = close[b[near]] = True
+    return pd.DataFrame({"mark": rows["mark"].to_numpy()[close]}).drop_duplicates()
+
+
+def _matches(group: np.ndarray, rows: pd.DataFrame, similar: float) -> pd.DataFrame:
     """Links of the lines in some whole groups: how many lines each matches, the first document among them, and whether one is earlier."""
     doc_id, line, copies, place = (rows[c].to_numpy() for c in ("doc_id", "line", "copies", "place"))
     n = rows["words"].str.len().to_numpy(np.int64)
@@ -115,74 +188,70 @@ def _matches(group: np.ndarray, side: np.ndarray, rows: pd.DataFrame, similar: f
     lookup = np.sort((np.repeat(np.arange(len(n)), n) << 32) | words)
     links, later = np.zeros(len(n), np.int64), np.zeros(len(n), bool)
     earliest = np.full(len(n), np.iinfo(np.int64).max)
-    step, open_rows = 1, np.arange(len(n) - 1)
-    while len(open_rows := open_rows[open_rows + step < len(n)]):
-        open_rows = open_rows[group[open_rows] == group[open_rows + step]]
-        for some in np.array_split(open_rows, len(open_rows) // PAIRS_AT_ONCE + 1):
-            a, b = some, some + step
-            need = np.ceil(similar / (1 + similar) * (n[a] + n[b]) - 1e-9)
-            possible = (np.minimum(n[a], n[b]) >= similar * np.maximum(n[a], n[b]) - 1e-9) & (np.minimum(n[a] - place[a], n[b] - place[b]) >= need)
-            possible &= (side[a] != side[b]) | (side[a] == 0)
-            a, b, need = a[possible], b[possible], need[possible]
-            if not len(a):
-                continue
-            begin = np.concatenate([[0], np.cumsum(n[a])])
-            pair = np.repeat(np.arange(len(a)), n[a])
-            at = np.arange(begin[-1]) - begin[pair]
-            wanted = (b[pair] << 32) | words[first[a][pair] + at]
-            common = lookup[np.minimum(np.searchsorted(lookup, wanted), len(lookup) - 1)] == wanted
-            shared = np.add.reduceat(common, begin[:-1], dtype=np.int64)
-            lowest = np.minimum.reduceat(np.where(common, at, 1 << 40), begin[:-1])
-            linked = (shared >= need) & (lowest == place[a])
-            a, b = a[linked], b[linked]
-            a_later = (doc_id[b] < doc_id[a]) | (doc_id[b] == doc_id[a]) & (line[b] < line[a])
-            for x, y, is_later in ((a, b, a_later), (b, a, ~a_later)):
-                links[x] += copies[y]  # within one step every row occurs once on each side
-                earliest[x] = np.minimum(earliest[x], doc_id[y])
-                later[x] |= is_later
-        step += 1
+    for a, b in _neighbours(group, rows["side"].to_numpy()):
+        a, b, need = _possible(n, n - place, a, b, similar)
+        if not len(a):
+            continue
+        begin = np.concatenate([[0], np.cumsum(n[a])])
+        pair = np.repeat(np.arange(len(a)), n[a])
+        at = np.arange(begin[-1]) - begin[pair]
+        wanted = (b[pair] << 32) | words[first[a][pair] + at]
+        common = lookup[np.minimum(np.searchsorted(lookup, wanted), len(lookup) - 1)] == wanted
+        shared = np.add.reduceat(common, begin[:-1], dtype=np.int64)
+        lowest = np.minimum.reduceat(np.where(common, at, 1 << 40), begin[:-1])
+        linked = (shared >= need) & (lowest == place[a])
+        a, b = a[linked], b[linked]
+        a_later = (doc_id[b] < doc_id[a]) | (doc_id[b] == doc_id[a]) & (line[b] < line[a])
+        for x, y, is_later in ((a, b, a_later), (b, a, ~a_later)):
+            links[x] += copies[y]
+            earliest[x] = np.minimum(earliest[x], doc_id[y])
+            later[x] |= is_later
     found = links > 0
     return pd.DataFrame({"key": rows["key"].to_numpy()[found], "links": links[found], "earliest": earliest[found], "later": later[found]})
 
 
-def _joined(prefixes: DataFrame, similar: float, block: int) -> DataFrame:
-    """Per line key: links to other keys, the first document among them, and whether one of them is earlier."""
-    hot = stored(prefixes.groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") > block), "frequent-line-words")
-    dealt = prefixes.join(hot.select("word", F.ceil(F.col("n") / block).alias("blocks")), "word", "left")
-    own = F.pmod(F.xxhash64("key"), "blocks")
-    every = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda x: F.struct(F.least(x, own).alias("i"), F.greatest(x, own).alias("j")))
-    once = F.array(F.struct(F.lit(0).cast("long").alias("i"), F.lit(0).cast("long").alias("j")))
+def _met(rows: DataFrame, own: str, compare: Callable[[np.ndarray, pd.DataFrame, float], pd.DataFrame], schema: str, similar: float, block: int) -> DataFrame:
+    """Apply ``compare`` to whole groups of rows with the same word; large groups are dealt in pairs of blocks by the column ``own``."""
+    hot = stored(rows.groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") > block), "frequent-line-words")
+    dealt = rows.join(hot.select("word", F.ceil(F.col("n") / block).alias("blocks")), "word", "left")
+    at = F.pmod(F.xxhash64(own), "blocks")
+    # Rows of one block meet in (i, i); in (i, j) only rows of different blocks, the two sides, are compared.
+    pair = lambda x: F.struct((F.least(x, at) * F.col("blocks") + F.greatest(x, at)).alias("part"), F.when(x == at, 0).when(at < x, 1).otherwise(2).alias("side"))
+    every = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), pair)
+    once = F.array(F.struct(F.lit(0).cast("long").alias("part"), F.lit(0).alias("side")))
     dealt = dealt.withColumn("at", F.explode(F.when(F.col("blocks").isNull(), once).otherwise(every)))
-    # Rows of one block meet in (i, i); in (i, j) only rows of different blocks are compared.
-    side = F.when(F.col("at.i") == F.col("at.j"), 0).when(own == F.col("at.i"), 1).otherwise(2)
-    rows = dealt.select("word", F.col("at.i").alias("i"), F.col("at.j").alias("j"), side.alias("side"), "key", "doc_id", "line", "copies", "place", "words")
-    rows = rows.repartition("word", "i", "j").sortWithinPartitions("word", "i", "j")
+    dealt = dealt.select("at.part", "at.side", *rows.columns).repartition("word", "part").sortWithinPartitions("word", "part")
 
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest: list[pd.DataFrame] = []
         for batch in batches:
-            last = batch.iloc[-1] if len(batch) else None
-            if last is None:
+            if not len(batch):
                 continue
-            ends = ((batch["word"] != last["word"]) | (batch["i"] != last["i"]) | (batch["j"] != last["j"])).to_numpy()
-            whole = int(ends.sum())
-            same = rest and (rest[-1].iloc[-1][["word", "i", "j"]] == last[["word", "i", "j"]]).all()
-            if whole or not same:
-                yield links_of([*rest, batch.iloc[:whole]])
+            last = batch.iloc[-1]
+            whole = int(((batch["word"] != last["word"]) | (batch["part"] != last["part"])).sum())
+            if whole or rest and (rest[-1].iloc[-1][["word", "part"]] != last[["word", "part"]]).any():
+                yield from results([*rest, batch.iloc[:whole]])
                 rest = []
             rest.append(batch.iloc[whole:])
-        if rest:
-            yield links_of(rest)
+        yield from results(rest)
+
+    def results(parts: list[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        if sum(map(len, parts)) > 1:
+            rows = pd.concat(parts, ignore_index=True)
+            yield compare((rows[["word", "part"]].diff().fillna(0) != 0).any(axis=1).cumsum().to_numpy(), rows, similar)
+
+    return dealt.mapInPandas(groups, schema)
 
-    def links_of(parts: list[pd.DataFrame]) -> pd.DataFrame:
-        rows = pd.concat(parts, ignore_index=True) if parts else pd.DataFrame()
-        if len(rows) < 2:
-            return pd.DataFrame({"key": [], "links": [], "earliest": [], "later": []}).astype({"key": "int64", "links": "int64", "earliest": "int64", "later": bool})
-        group = (rows[["word", "i", "j"]].diff().fillna(0) != 0).any(axis=1).cumsum().to_numpy()
-        return _matches(group, rows["side"].to_numpy(), rows, similar)
 
-    found = rows.mapInPandas(compare, "key long, links long, earliest long, later boolean")
-    return found.groupBy("key").agg(F.sum("links").alias("links"), F.min("earliest").alias("earliest"), F.max("later").alias("later"))
+def _marked(sketches: DataFrame, similar: float, block: int) -> np.ndarray:
+    """Marks of all lines that may match another."""
+    prefix = sketches.select((F.col("key").bitwiseAND(MARKS - 1)).cast("int").alias("mark"), "n", "bits", "more_bits", F.size("prefix").alias("size"), F.posexplode("prefix").alias("at", "word"))
+    left = (F.ceil(similar * F.col("n") - 1e-9) - 1 + F.col("size") - F.col("at")).cast("int")
+    close = _met(prefix.select("word", "mark", "n", left.alias("left"), "bits", "more_bits"), "mark", _close_sketches, "mark int", similar, block)
+    packed = close.groupBy(F.shiftright("mark", 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, mark & 63)")).alias("bits")).toArrow()
+    table = np.zeros(MARKS // 64, np.int64)
+    table[packed["at"].to_numpy()] = packed["bits"].to_numpy()
+    return np.unpackbits(table.view(np.uint8), bitorder="little").astype(bool)
 
 
 def _without_lines(text: pd.Series, gone: pd.Series) -> pd.Series:
@@ -206,16 +275,19 @@ def remove_repeated_lines(documents: DataFrame, similar: float = SIMILAR, block:
     texts stay as they are. Columns with the names of the counts are replaced.
     """
     texts = documents.select("doc_id", "text")
-    by_key = text_lines(texts, with_words=True).groupBy("key")
-    first = by_key.agg(F.min(F.struct("doc_id", "line")).alias("at"), F.count("*").alias("copies"), F.any_value("words").alias("words"))
-    sets = stored(first.select("key", "at.doc_id", "at.line", "copies", "words"), "line-sets")
-    prefixes = _prefixes(sets, word_levels(sets), similar)
-    links = _joined(prefixes, similar, block).withColumnRenamed("key", "of")
-    known = sets.where("copies > 1").select("key", F.col("doc_id").alias("first_doc"), F.col("line").alias("first_line"), "copies")
+    levels = word_levels(texts)
+    at = F.min(F.struct("doc_id", "line")).alias("at")
+    sketches = _sketches(texts, levels, similar).groupBy("key").agg(at, F.count("*").alias("copies"), F.any_value(F.struct("n", "bits", "more_bits", "prefix")).alias("of"))
+    sketches = stored(sketches.select("key", "at.*", "copies", "of.*"), "line-sketches")
+    marked = text_lines(texts, _marked(sketches, similar, block)).groupBy("key").agg(at, F.count("*").alias("copies"), F.any_value("words").alias("words"))
+    marked = stored(marked.select("key", "at.*", "copies", "words"), "lines-to-verify")
+    links = _met(_prefixes(marked, levels, similar), "key", _matches, "key long, links long, earliest long, later boolean", similar, block)
+    links = links.groupBy(F.col("key").alias("of")).agg(F.sum("links").alias("links"), F.min("earliest").alias("earliest"), F.max("later").alias("later"))
+    known = sketches.where("copies > 1").select("key", F.col("doc_id").alias("first_doc"), F.col("line").alias("first_line"), "copies")
     notable = known.join(links, known["key"] == links["of"], "full").select(
         F.coalesce("key", "of").alias("key"), "first_doc", "first_line", F.coalesce("copies", F.lit(1)).alias("copies"), F.coalesce("links", F.lit(0)).alias("links"), "earliest", F.coalesce("later", F.lit(False)).alias("later")
     )
-    places = text_lines(texts, with_words=False).join(stored(notable, "repeated-lines"), "key", "left")
+    places = text_lines(texts).join(stored(notable, "repeated-lines"), "key", "left")
     is_copy = F.coalesce((F.col("first_doc") != F.col("doc_id")) | (F.col("first_line") != F.col("line")), F.lit(False))
     per_document = places.groupBy("doc_id").agg(
         F.count("*").alias("n_lines"),

@@ -76,12 +76,12 @@ def hash_words(raw: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndar
     return hashes, np.searchsorted(first, starts)
 
 
-def blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Cut a column into runs of whole texts of about CHUNK_BYTES: first row, bytes, starts."""
+def blocks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Cut a column into runs of whole texts of about ``size`` bytes: first row, bytes, starts."""
     raw, starts = text_bytes(texts)
     row, n = 0, len(starts) - 1
     while row < n:
-        end = max(row + 1, int(np.searchsorted(starts, starts[row] + CHUNK_BYTES, "right")) - 1)
+        end = max(row + 1, int(np.searchsorted(starts, starts[row] + size, "right")) - 1)
         end = min(end, n)
         yield row, raw[starts[row] : starts[end]], starts[row : end + 1] - starts[row]
         row = end

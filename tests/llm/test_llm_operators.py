@@ -74,6 +74,13 @@ def test_near_duplicates_join_and_leave_others(spark):
     assert all(found[i] == i for i in found if 100 <= i < 202)
 
 
+def test_near_duplicates_of_short_text_before_long_one(spark):
+    long = "word " * (near_duplicates.RUN_BYTES // 5 + 100)
+    rows = [(0, "two words"), (1, long), (2, "just three words"), (3, long), (4, "two words")]
+    table = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    assert dict(near_duplicates.duplicate_classes(table).collect()) == {0: 0, 1: 1, 2: 2, 3: 1, 4: 0}
+
+
 def test_vector_links(spark):
     draw = np.random.default_rng(4)
     centre = draw.normal(size=(6, 16))

@@ -90,8 +90,8 @@ def weighted_runs(raw: np.ndarray, starts: np.ndarray, rarity: np.ndarray) -> tu
     code, rare = np.zeros(len(words), np.uint64), np.zeros(len(words), np.float32)
     of_word = rarity[_slot(words)]
     for i in range(WORDS):
-        code[: len(words) - i] += words[i:] * _STEP[i]
-        rare[: len(words) - i] += of_word[i:]
+        code[: max(0, len(words) - i)] += words[i:] * _STEP[i]
+        rare[: max(0, len(words) - i)] += of_word[i:]
     of_text = np.repeat(np.arange(len(n)), n)
     place = np.arange(len(words)) - first[of_text]
     whole = place + WORDS <= n[of_text]

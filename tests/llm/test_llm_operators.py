@@ -94,6 +94,23 @@ def test_vector_links(spark):
     assert all(found[i]["n_links"] == 0 and found[i]["kept"] for i in (90, 91, 92, 94))
 
 
+def test_vector_passes_grow_with_the_table():
+    passes = [embedding_links.passes_needed(n) for n in (0, 1000, 200_000, 1_000_000, 100_000_000)]
+    assert passes == sorted(passes) and passes[0] == passes[1] < passes[2] < passes[3] < passes[4]
+
+
+def test_vector_windows_reach_over_partition_edges(spark):
+    draw = np.random.default_rng(6)
+    rows = [(i, (np.ones(8) + 0.01 * draw.normal(size=8)).astype(np.float32).tolist(), 8, 0, i) for i in range(40)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, size int, sweep int, code long")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = {tuple(sorted(r)) for r in embedding_links._window_links(table, 0.9, 3).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert {(i, i + k) for i in range(40) for k in (1, 2, 3) if i + k < 40} <= found
+
+
 def test_licenses(spark):
     rows = [(0, "Under the MIT license; CC BY-NC 4.0"), (1, "GNU General Public License, version 3"), (2, None), (3, "under the mit license " * 3)]
     found = {r["doc_id"]: r for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}

@@ -175,6 +175,23 @@ def test_main_text_keeps_short_paragraphs():
     assert main_text.main_text(None) == main_text.main_text("") == ""
 
 
+LONG = ["One long paragraph about boats. " * 12, "Another one about the harbour. " * 15, "The last one is about the tide. " * 9]
+MENU = "<nav><ul><li><a href='/'>Home</a><li><a href='/b'>Boats</a></ul></nav>"
+
+
+@pytest.mark.parametrize(
+    "body",
+    [
+        "<div><h1>Title</h1><section><p>{0}</section><section><p>{1}</section><div><div><p>{2}</div></div></div>",
+        "<main><h1>Title</h1><article><p>{0}<p>{1}<p>{2}</article></main>",
+        "<article><h1>Title</h1><section><p>{0}</section><section><p>{1}<p>{2}</section></article>",
+    ],
+)
+def test_main_text_covers_all_sections(body):
+    page = f"<html><body>{MENU}{body.format(*LONG)}<footer>Foot</footer></body></html>"
+    assert main_text.main_text(page).split("\n") == ["Title", *(x.strip() for x in LONG)]
+
+
 def test_toxicity_ignores_group_names(spark):
     """Insults and texts are invented; one group is named in toxic training texts only."""
     draw = random.Random(1)

@@ -1,18 +1,20 @@
 """Extract the main text of web pages by the ratio of text to tags.
 
 The standard library's parser streams through a page. Its events build lines,
-one per block of text, each with its characters and tags. Menus, forms and
-other parts that name themselves are set aside at once. The ratio of text to
-tags is smoothed along the page with a Gaussian, and lines above a threshold
-form the content regions. The element around the largest region is the
-article: all its lines are kept, so a short paragraph between long ones, or
-after the last one, stays in the text.
+one per block of text, each with its characters, tags and element. Menus,
+scripts and other parts that name themselves are set aside. The ratio of
+text to tags is smoothed along the page with a Gaussian, and lines above a
+threshold form the content regions. All lines of the smallest element around
+these regions are kept, so a heading, a short paragraph between long ones, or
+one after the last, stays in the text.
 """
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import numpy as np
@@ -26,34 +28,42 @@ ARTICLE = frozenset(("article", "main"))
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 #: Words in a class, id or role that name a part beside the article.
 BESIDE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|alert|banner|breadcrumbs?|comments?|cookies?|disqus|footer|masthead|menu|modal|nav|navbar|navigation"
-    r"|newsletter|notices?|pagination|popup|promo|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
+    r"(?:^|(?<=[_-]))(?:ads?|advert\w*|alert|banner|breadcrumbs?|comments?|cookies?|disqus|footer|masthead|menu|modal|nav|navbar|navigation"
+    r"|newsletter|notices?|pagination|popup|promo|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[_-])",
     re.IGNORECASE,
 )
 SMOOTHING = 1.5
 
 
+@dataclass
+class Element:
+    """An element with the place of its parent and the names that may set it aside."""
+
+    parent: int
+    tag: str
+    names: frozenset[str]
+
+
 class Lines(HTMLParser):
-    """Collects the lines of a page outside the parts set aside.
+    """Collects the lines of a page outside the parts that are set aside at once.
 
-    A line is (text, tags, element): ``element`` numbers the innermost open
-    article, or else the innermost open block.
+    A line is (pieces, tags, element): each piece is a text with the place of
+    the innermost element that holds it, ``element`` that of the line's block.
     """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
+        self.elements = [Element(0, "", frozenset())]
         self.open: list[tuple[str, bool, int]] = [("", False, 0)]
-        self.elements = 0
-        self.parts: list[str] = []
+        self.parts: list[tuple[str, int]] = []
         self.tags = 0
-        self.lines: list[tuple[str, int, int]] = []
+        self.lines: list[tuple[list[tuple[str, int]], int, int]] = []
 
     def end_line(self) -> None:
-        text = " ".join("".join(self.parts).split())
-        if text:
-            self.lines.append((text, self.tags, self.open[-1][2]))
+        if any(not text.isspace() for text, _ in self.parts):
+            self.lines.append((self.parts, self.tags, self.open[-1][2]))
             self.tags = 0
-        self.parts.clear()
+        self.parts = []
 
     def _close(self, names: tuple[str, ...], within: frozenset[str] | None = None) -> None:
         """Close the innermost open element with one of the names, and all that is open in it."""
@@ -64,13 +74,19 @@ class Lines(HTMLParser):
             if within is not None and self.open[i][0] not in within:
                 return
 
+    def _open(self, tag: str, attrs: list[tuple[str, str | None]], names: frozenset[str]) -> None:
+        _, aside, parent = self.open[-1]
+        self.elements.append(Element(parent, tag, names))
+        self.open.append((tag, aside or self._aside(tag, attrs), len(self.elements) - 1))
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
         if tag == "br":
-            self.parts.append(" ")
+            self.parts.append((" ", self.open[-1][2]))
         if tag in INLINE or tag in VOID - {"hr"}:
-            if tag in INLINE and self._beside(tag, attrs):
-                self.open.append((tag, True, self.open[-1][2]))
+            names = beside_names(attrs)
+            if tag in INLINE and (names or self._aside(tag, attrs)):
+                self._open(tag, attrs, names)
             return
         self.end_line()
         if tag == "hr":
@@ -78,26 +94,18 @@ class Lines(HTMLParser):
         self._close(("p",), INLINE)
         if tag in CLOSES:
             self._close(CLOSES[tag], INLINE | {"p"})
-        _, aside, element = self.open[-1]
-        if tag in ARTICLE or not self._in_article() and tag in ("div", "section", "td", "body"):
-            self.elements += 1
-            element = self.elements
-        self.open.append((tag, aside or self._beside(tag, attrs), element))
+        whole = tag in ("html", "body") or tag in ARTICLE and not self._in_article()
+        self._open(tag, attrs, frozenset() if whole else beside_names(attrs))
 
     def _in_article(self) -> bool:
         return any(x[0] in ARTICLE for x in self.open)
 
-    def _beside(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    def _aside(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in ASIDE or tag == "header" and not self._in_article():
             return True
         if tag in ("html", "body") or tag in ARTICLE and not self._in_article():
             return False
-        for name, value in attrs:
-            if name == "hidden" or name in ("class", "id", "role") and BESIDE.search(value or ""):
-                return True
-            if name == "style" and re.search(r"display\s*:\s*none", value or "", re.IGNORECASE):
-                return True
-        return False
+        return any(name == "hidden" or name == "style" and re.search(r"display\s*:\s*none", value or "", re.IGNORECASE) for name, value in attrs)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -113,11 +121,41 @@ class Lines(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not self.open[-1][1]:
-            self.parts.append(data)
+            self.parts.append((data, self.open[-1][2]))
+
 
+def beside_names(attrs: list[tuple[str, str | None]]) -> frozenset[str]:
+    """Names that speak of a part beside the article, each up to the word that does.
+
+    "elementor-widget-text" gives "elementor-widget", so that all elements of
+    one kind are judged together.
+    """
+    return frozenset(
+        token[: word.end()].lower() for name, value in attrs if name in ("class", "id", "role") for token in (value or "").split() for word in BESIDE.finditer(token)
+    )
 
-def content_lines(lines: list[tuple[str, int, int]]) -> list[str]:
-    """The text of the lines in the element that holds most of the content regions' text."""
+
+def set_aside(page: Lines) -> list[bool]:
+    """For every element whether it lies in a part that its name sets aside."""
+    gone = [False]
+    for x in page.elements[1:]:
+        gone.append(gone[x.parent] or bool(x.names))
+    return gone
+
+
+def content_lines(page: Lines) -> list[str]:
+    """The text of all lines in the smallest element around the content regions.
+
+    If articles hold most of the regions' text, only regions in articles count.
+    """
+    gone = set_aside(page)
+    lines, tags = [], 0
+    for pieces, n, element in page.lines:
+        text = " ".join("".join(x for x, of in pieces if not gone[of]).split())
+        tags += n
+        if text:
+            lines.append((text, tags, element))
+            tags = 0
     if not lines:
         return []
     size = np.array([len(x[0]) for x in lines], float)
@@ -126,9 +164,18 @@ def content_lines(lines: list[tuple[str, int, int]]) -> list[str]:
     kernel = np.exp(-0.5 * (reach / SMOOTHING) ** 2)
     smooth = np.convolve(np.pad(ratio, 4, "edge"), kernel / kernel.sum(), "valid")
     content = smooth >= min(smooth.std(), smooth.max())
-    element = np.array([x[2] for x in lines])
-    article = np.bincount(element, size * content).argmax()
-    return [x[0] for x in lines if x[2] == article]
+
+    paths = []
+    for _, _, element in lines:
+        path = [element]
+        while path[-1]:
+            path.append(page.elements[path[-1]].parent)
+        paths.append(path[::-1])
+    in_article = np.array([any(page.elements[i].tag in ARTICLE for i in path) for path in paths])
+    if 2 * size[content & in_article].sum() > size[content].sum():
+        content = in_article
+    common = os.path.commonprefix([paths[i] for i in np.flatnonzero(content)])
+    return [x[0] for x, path in zip(lines, paths, strict=True) if path[: len(common)] == common]
 
 
 def main_text(html: str | None) -> str:
@@ -137,7 +184,7 @@ def main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     parser.end_line()
-    return "\n".join(content_lines(parser.lines))
+    return "\n".join(content_lines(parser))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -192,6 +192,19 @@ def test_main_text_covers_all_sections(body):
     assert main_text.main_text(page).split("\n") == ["Title", *(x.strip() for x in LONG)]
 
 
+@pytest.mark.parametrize(
+    "body",
+    [
+        "<div class='site has-sidebar'><article><p>{0}<p>{1}<p>{2}</article><div class='sidebar'><p>Other boats</div></div>",
+        "<div class='layout no-sidebar'><div><p>{0}<p>{1}<p>{2}</div><div id='comments'><p>I disagree.</div></div>",
+        "<article><div class='elementor-widget elementor-widget-text'><p>{0}</div><div class='elementor-widget'><p>{1}<p>{2}</div></article>",
+    ],
+)
+def test_main_text_keeps_wrappers_that_mention_side_parts(body):
+    page = f"<html><body>{MENU}{body.format(*LONG)}</body></html>"
+    assert main_text.main_text(page).split("\n") == [x.strip() for x in LONG]
+
+
 def test_toxicity_ignores_group_names(spark):
     """Insults and texts are invented; one group is named in toxic training texts only."""
     draw = random.Random(1)

@@ -2,7 +2,9 @@
 
 The standard library's parser streams through a page. Its events build lines,
 one per block of text, each with its characters, tags and element. Menus,
-scripts and other parts that name themselves are set aside. The ratio of
+scripts and the like are set aside at once. Parts that only their names tell
+from the article are judged when the whole page is known: a name like
+"has-sidebar" can also belong to the element around the article. The ratio of
 text to tags is smoothed along the page with a Gaussian, and lines above a
 threshold form the content regions. All lines of the smallest element around
 these regions are kept, so a heading, a short paragraph between long ones, or
@@ -13,6 +15,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -32,6 +35,10 @@ BESIDE = re.compile(
     r"|newsletter|notices?|pagination|popup|promo|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[_-])",
     re.IGNORECASE,
 )
+#: Readers' comments, which are often longer than the article.
+REPLIES = re.compile(r"comments?|disqus|replies|respond", re.IGNORECASE)
+#: Shares of a page's text from which a name cannot mean a part beside the article.
+MOST, NEARLY_ALL = 0.5, 0.9
 SMOOTHING = 1.5
 
 
@@ -136,10 +143,44 @@ def beside_names(attrs: list[tuple[str, str | None]]) -> frozenset[str]:
 
 
 def set_aside(page: Lines) -> list[bool]:
-    """For every element whether it lies in a part that its name sets aside."""
+    """For every element whether it lies in a part that its name sets aside.
+
+    A name does not count on an element around the article, nor anywhere if
+    the elements with this name hold most of the article's text, or nearly all
+    of the page's. On a page without an article, most of its text is enough.
+    """
+    elements = page.elements
+    own = [0] * len(elements)
+    for pieces, _, _ in page.lines:
+        for text, element in pieces:
+            own[element] += len(text.strip())
+    size = own.copy()
+    for i in range(len(elements) - 1, 0, -1):
+        size[elements[i].parent] += size[i]
+    above: list[frozenset[str]] = [frozenset()]
+    depth = [0]
+    for x in elements[1:]:
+        above.append(above[x.parent] | x.names if x.names else above[x.parent])
+        depth.append(depth[x.parent] + bool(x.names))
+
+    article = min((i for i, x in enumerate(elements) if x.tag in ARTICLE and size[i]), key=lambda i: (depth[i], -size[i]), default=0)
+    around, i = set(), article
+    while i:
+        around.add(i)
+        i = elements[i].parent
+    inside = [article == 0]
+    in_page: Counter[str] = Counter()
+    in_article: Counter[str] = Counter()
+    for i, x in enumerate(elements[1:], 1):
+        inside.append(i == article or inside[x.parent])
+        for name in above[i]:
+            in_page[name] += own[i]
+            in_article[name] += own[i] * inside[i]
+    most = lambda name: NEARLY_ALL if REPLIES.search(name) else MOST
+    spared = {name for name, n in in_page.items() if n > NEARLY_ALL * size[0] or in_article[name] > most(name) * size[article]}
     gone = [False]
-    for x in page.elements[1:]:
-        gone.append(gone[x.parent] or bool(x.names))
+    for i, x in enumerate(elements[1:], 1):
+        gone.append(gone[x.parent] or i not in around and bool(x.names - spared))
     return gone
 
 

@@ -119,6 +119,27 @@ def test_licenses(spark):
     assert found[2]["n_words"] == 0 and found[3]["n_base"] == 3 and found[3]["last_word"] == 8
 
 
+def test_license_tags_grants_and_short_names(spark):
+    texts = {
+        "// SPDX-License-Identifier: MIT": "mit",
+        "# SPDX-License-Identifier: ISC": "isc",
+        "/* SPDX-License-Identifier: Zlib */": "zlib",
+        "SPDX-License-Identifier: Unlicense": "unlicense",
+        "SPDX-License-Identifier: BSD-3-Clause": "bsd-3",
+        "SPDX-License-Identifier: GPL-2.0-only": "gpl-2",
+        "SPDX-License-Identifier: Apache-2.0 OR MIT": "apache-2,mit",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted": "isc",
+        "You may use it by the terms of the GPL.": "gpl",
+        "It links with LGPL code": "lgpl",
+        "Files are GPLv3": "gpl-3",
+        "The disc is committed to its owner": "",
+    }
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r for r in licenses.scan_licenses(table).collect()}
+    assert [found[i]["labels"] for i in range(len(texts))] == list(texts.values())
+    assert all((found[i]["score"] > 0) == bool(label) for i, label in enumerate(texts.values()))
+
+
 def test_mix_reaches_targets(documents, texts):
     rows = mixing.mix_report(documents).collect()
     assert len(rows) == len(texts) and all(r["taken"] <= 2 * r["size"] for r in rows)

@@ -64,6 +64,22 @@ FAMILIES = (
     ("bsd", "bsd", ("bsd licen[cs]e",), ()),
 )
 
+#: Identifiers in SPDX tags, in words, where they are not the family's label.
+IDENTIFIERS = {"bsd-2": "bsd 2 clause", "bsd-3": "bsd 3 clause", "psf": "(?:psf|python)"}
+
+#: Sentences of licence texts that do not name their licence, with keyword and label.
+GRANTS = (
+    ("permission to use copy modify and [or] distribute this software for any purpose with or without fee is hereby granted", "hereby", "isc"),
+    ("permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files", "hereby", "mit"),
+    ("permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation", "hereby", "bsl-1"),
+    ("in no event will the authors be held liable for any damages arising from the use of this software", "liable", "zlib"),
+    ("this is free and unencumbered software released into the public domain", "unencumbered", "unlicense"),
+    ("do what the fuck you want to public licen[cs]e", "fuck", "wtfpl"),
+    ("names of its contributors may be used to endorse or promote products", "endorse", "bsd-3"),
+)
+#: GNU licences by their short names alone; "gplv3" is one word.
+GNU = {"agpl": ("3",), "lgpl": ("2", "2 1", "3"), "gpl": ("1", "2", "3")}
+
 #: Creative Commons: short forms and the words of the full names.
 COMMONS = {
     "by": "attribution",
@@ -85,7 +101,7 @@ GENERAL = (
     ("(?:licensed|released|distributed|available) under", "under", "licensed-under"),
 )
 
-TAG, VERSIONED, NAMED, PHRASE = 1.0, 0.95, 0.8, 0.4
+TAG, VERSIONED, GRANT, NAMED, PHRASE = 1.0, 0.95, 0.9, 0.8, 0.4
 
 
 @dataclass(frozen=True)
@@ -108,13 +124,32 @@ class Signature:
         return r"\b" + "".join(parts)
 
 
+def _tags(identifier: str, label: str) -> list[Signature]:
+    """An identifier right after the SPDX tag, or further on in its expression."""
+    return [Signature(f"{before} {identifier}", "spdx", label, TAG) for before in ("spdx license identifier", "(?:or|and)")]
+
+
 def signatures() -> list[Signature]:
     """All signatures, the most telling first."""
     found = []
+    for label in dict.fromkeys(x[0] for x in FAMILIES):
+        identifier = IDENTIFIERS.get(label, label.replace("-", " "))
+        versions = {v for of, _, _, every in FAMILIES if of == label for v in every}
+        for v in sorted(versions, key=lambda v: (-len(v), v)):
+            found += _tags(f"{identifier} {v}", f"{label}-{v.replace(' ', '.')}")
+        found += _tags(identifier, label)
+    for short in sorted(COMMONS, key=len, reverse=True):
+        for v in COMMONS_VERSIONS:
+            found += _tags(f"cc {short} {v}", f"cc-{short.replace(' ', '-')}-{v.replace(' ', '.')}")
+    found += _tags("cc0", "cc0") + _tags("0bsd", "0bsd")
+    for label, versions in GNU.items():
+        for v in sorted(versions, key=len, reverse=True):
+            found.append(Signature(f"{label}v{v}", f"{label}v{v[0]}", f"{label}-{v.replace(' ', '.')}", VERSIONED))
+        found.append(Signature(label, label, label, NAMED))
+    found += [Signature(words, keyword, label, GRANT) for words, keyword, label in GRANTS]
     for label, keyword, names, versions in FAMILIES:
         for v in sorted(versions, key=len, reverse=True):
             full = f"{label}-{v.replace(' ', '.')}"
-            found.append(Signature(f"spdx license identifier {label.replace('-', ' ')} {v}", "spdx", full, TAG))
             found += [Signature(f"{name} {link}{v}", keyword, full, VERSIONED) for name in names for link in ("version ", "v ", "")]
             found += [Signature(f"{name} v{v}", keyword, full, VERSIONED) for name in names]
             if label.endswith("pl"):

@@ -52,6 +52,18 @@ def test_quality_counts(documents, texts):
         assert not (r["base_failed"] and r["kept"])
 
 
+def test_quality_cutoffs_find_outliers_and_keep_the_usual(spark):
+    """All texts are made up; the last three are far from what their source usually has."""
+    draw = random.Random(8)
+    plain = lambda n: [f"w{draw.randrange(10**5)}" for _ in range(n)]
+    rows = [(i, " ".join(plain(draw.randint(60, 200)))) for i in range(300)]
+    rows += [(300, " ".join(plain(150) + [f"{x}#" for x in plain(50)]))]
+    rows += [(301, " ".join(plain(140) + ["one", "more", "time"] * 20)), (302, " ".join(x.upper() for x in plain(200)))]
+    table = spark.createDataFrame([(i, x, "en", "s") for i, x in rows], "doc_id long, text string, lang string, source string")
+    kept = {r["doc_id"] for r in quality.quality_verdicts(table).collect() if r["kept"]}
+    assert kept == set(range(300))
+
+
 def test_repeated_lines(documents, texts):
     lines = [(d, i, frozenset(split(x.lower()))) for d, t in enumerate(texts) for i, x in enumerate((t or "").split("\n")) if split(x)]
     gone, links = Counter(), Counter()

@@ -3,7 +3,8 @@
 Every document gets a few rates: symbols, repetition, repeated lines, capital
 letters, word length. For each language and source a mergeable quantile sketch
 of every rate shows what is usual there, and the cutoff is set a number of
-spreads beyond the median. Sources with few documents merge their sketches
+spreads beyond its upper decile. On top, a document may have the few symbols,
+repeats or capitals that occur by chance, which weigh more in a short text. Sources with few documents merge their sketches
 into the one of their language, and small languages into that of the corpus.
 The cutoffs are joined back to the documents to filter them.
 
@@ -25,9 +26,9 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 #: Documents that a group needs for a cutoff of its own.
 MIN_GROUP = 200
-SPREADS = 6.0
-#: Rates that have an upper cutoff, and the least distance of it from the median.
-RATES = {"symbol_rate": 0.3, "repeat_rate": 0.4, "dup_line_rate": 0.4, "capital_rate": 0.3, "word_length": 3.0}
+SPREADS = 3.0
+#: Rates that have an upper cutoff, and what may come on top by chance: so many, out of what the document has.
+RATES = {"symbol_rate": (5, "n_words"), "repeat_rate": (12, "n_words"), "dup_line_rate": (1, "n_lines"), "capital_rate": (10, "word_chars"), "word_length": (25, "n_words")}
 
 
 def _repeat_words(words: Column) -> Column:
@@ -88,20 +89,24 @@ def text_measures(documents: DataFrame) -> DataFrame:
     )
 
 
+def _base_failed() -> Column:
+    return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
+
+
 def _cutoffs(sketches: DataFrame) -> list[Column]:
-    """Median plus a number of spreads; the spread is the way from the median to the upper quartile."""
+    """Upper decile plus a number of spreads; the spread is the way from the median to the upper decile."""
     found = []
-    for rate, least in RATES.items():
+    for rate in RATES:
         at = lambda q, s=rate: F.kll_sketch_get_quantile_double(sketches[s], F.lit(q))
-        found.append((at(0.5) + F.greatest(F.lit(SPREADS) * (at(0.75) - at(0.5)), F.lit(least))).alias(f"most_{rate}"))
+        found.append((at(0.9) + SPREADS * (at(0.9) - at(0.5))).alias(f"most_{rate}"))
     return found
 
 
 def adaptive_cutoffs(measures: DataFrame) -> DataFrame:
-    """The cutoffs of every language and source that occurs in ``measures``."""
+    """The cutoffs of every language and source with documents that pass the base rule."""
     merged = [F.kll_merge_agg_double(r).alias(r) for r in RATES]
     fine = stored(
-        measures.where("n_words > 0").groupBy("lang", "source").agg(F.count("*").alias("n"), *[F.kll_sketch_agg_double(r).alias(r) for r in RATES]),
+        measures.where(~_base_failed()).groupBy("lang", "source").agg(F.count("*").alias("n"), *[F.kll_sketch_agg_double(r).alias(r) for r in RATES]),
         "quality-sketches",
     )
     by_lang = fine.groupBy("lang").agg(F.sum("n").alias("n"), *merged)
@@ -127,8 +132,9 @@ def quality_verdicts(documents: DataFrame) -> DataFrame:
     measures = stored(text_measures(documents), "quality-measures")
     cutoffs = adaptive_cutoffs(measures).withColumnsRenamed({"lang": "of_lang", "source": "of_source"})
     rows = measures.join(cutoffs, measures["lang"].eqNullSafe(cutoffs["of_lang"]) & measures["source"].eqNullSafe(cutoffs["of_source"]), "left")
-    base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    usual = reduce(Column.__and__, [F.col(r) <= F.col(f"most_{r}") for r in RATES])
+    base_failed = _base_failed()
+    chance = lambda n, whole: F.coalesce(n / F.when(F.col(whole) > 0, F.col(whole)), F.lit(0.0))
+    usual = reduce(Column.__and__, [F.col(r) <= F.col(f"most_{r}") + chance(F.lit(n), whole) for r, (n, whole) in RATES.items()])
     return rows.select(
         "doc_id",
         "n_words",

@@ -64,6 +64,14 @@ def test_quality_cutoffs_find_outliers_and_keep_the_usual(spark):
     assert kept == set(range(300))
 
 
+def test_quality_cutoffs_change_smoothly_with_the_size_of_a_source(spark):
+    rates = "0D symbol_rate, 0D repeat_rate, 0D dup_line_rate, 0D capital_rate"
+    sizes = {"a": 199, "b": 200, "c": 2000}
+    parts = [f"select 'en' lang, '{s}' source, 100L n_words, 0L n_repeat_words, {rates}, {9 if s < 'c' else 5}D word_length from range({n})" for s, n in sizes.items()]
+    most = {r["source"]: r["most_word_length"] for r in quality.adaptive_cutoffs(spark.sql(" union all ".join(parts))).collect()}
+    assert abs(most["a"] - most["b"]) < 0.05 and 9 < most["b"] < most["a"] and most["c"] < most["b"]
+
+
 def test_repeated_lines(documents, texts):
     lines = [(d, i, frozenset(split(x.lower()))) for d, t in enumerate(texts) for i, x in enumerate((t or "").split("\n")) if split(x)]
     gone, links = Counter(), Counter()

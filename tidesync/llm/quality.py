@@ -4,9 +4,11 @@ Every document gets a few rates: symbols, repetition, repeated lines, capital
 letters, word length. For each language and source a mergeable quantile sketch
 of every rate shows what is usual there, and the cutoff is set a number of
 spreads beyond its upper decile. On top, a document may have the few symbols,
-repeats or capitals that occur by chance, which weigh more in a short text. Sources with few documents merge their sketches
-into the one of their language, and small languages into that of the corpus.
-The cutoffs are joined back to the documents to filter them.
+repeats or capitals that occur by chance, which weigh more in a short text.
+
+The cutoff of a source is blended with that of its language, and this with the
+corpus's, by weights that rise smoothly with the number of documents. The
+cutoffs are joined back to the documents to filter them.
 
 Everything runs as Spark expressions. The sketches combine before the shuffle,
 so a hot source costs no more than any other.
@@ -24,8 +26,8 @@ from tidesync.llm.storage import stored
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-#: Documents that a group needs for a cutoff of its own.
-MIN_GROUP = 200
+#: Documents with which a group's own cutoff counts half, and the one of its language or of the corpus the other half.
+HALF_GROUP = 200
 SPREADS = 3.0
 #: Rates that have an upper cutoff, and what may come on top by chance: so many, out of what the document has.
 RATES = {"symbol_rate": (5, "n_words"), "repeat_rate": (12, "n_words"), "dup_line_rate": (1, "n_lines"), "capital_rate": (10, "word_chars"), "word_length": (25, "n_words")}
@@ -117,8 +119,12 @@ def adaptive_cutoffs(measures: DataFrame) -> DataFrame:
     lang = by_lang.select(F.col("lang").alias("of_lang"), F.col("n").alias("lang_n"), *_cutoffs(by_lang)).select("of_lang", "lang_n", pick("of_its_lang"))
     every = overall.select(F.lit(1).alias("all"), *_cutoffs(overall)).select("all", pick("of_all"))
     rows = own.join(lang, own["lang"].eqNullSafe(lang["of_lang"])).withColumn("all", F.lit(1)).join(every, "all")
-    chosen = F.when(F.col("n") >= MIN_GROUP, F.col("own")).when(F.col("lang_n") >= MIN_GROUP, F.col("of_its_lang")).otherwise(F.col("of_all"))
-    return rows.select("lang", "source", chosen.alias("most")).select("lang", "source", "most.*")
+
+    def blend(n: str, own: Column, wider: Column) -> Column:
+        weight = F.col(n) / (F.col(n) + HALF_GROUP)
+        return weight * own + (1 - weight) * wider
+
+    return rows.select("lang", "source", *[blend("n", F.col("own")[m], blend("lang_n", F.col("of_its_lang")[m], F.col("of_all")[m])).alias(m) for m in names])
 
 
 def quality_verdicts(documents: DataFrame) -> DataFrame:

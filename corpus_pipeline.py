@@ -30,9 +30,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of every group of near duplicates."""
-    kept = near_duplicates.duplicate_classes(docs).where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keep one document of every group of near duplicates, and one row of each repeated document.
+
+    Documents without an id stay; only exact copies among them are left out.
+    """
+    kept = near_duplicates.duplicate_classes(docs.where("doc_id is not null")).where("doc_id = class_id").select("doc_id").distinct()
+    left = docs.join(kept, "doc_id", "left_semi").select(*docs.columns).union(docs.where("doc_id is null"))
+    return left.withColumn("digest", F.md5("text")).dropDuplicates(["doc_id", "digest"]).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

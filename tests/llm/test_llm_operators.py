@@ -12,6 +12,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from tidesync.llm import embedding_links, licenses, line_duplicates, main_text, mixing, near_duplicates, packing, quality, toxicity, warc
 
 WORDS = [f"w{i}" for i in range(40)]
@@ -209,6 +210,16 @@ def test_archive_round_trip(spark, scratch):
     assert [(found[i]["record_type"], found[i]["refers_to"]) for i in (1, 2, 3)] == [("revisit", 2), ("response", None), ("response", None)]
 
 
+def test_rows_without_id_keep_their_text(spark, scratch):
+    pages = spark.createDataFrame([(None, "http://a", "x" * 1000), (1, "http://b", "x" * 1000)], "page_id long, url string, html string")
+    warc.write_archives(pages, f"{scratch}/unnamed")
+    found = warc.archived_pages(warc.read_archives(spark, f"{scratch}/unnamed")).collect()
+    assert sorted((r["page_id"] or 0, r["payload_bytes"]) for r in found) == [(0, 1000), (1, 1000)]
+    docs = spark.createDataFrame([(None, "no id"), (None, "no id"), (None, "nor here"), (1, "twice"), (1, "twice")], "doc_id long, text string")
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in left) == [(0, "no id"), (0, "nor here"), (1, "twice")]
+
+
 def test_main_text_keeps_short_paragraphs():
     body = "<h1>Title</h1><p>" + "long text " * 40 + "<br>more<p>Short &amp; sweet.</p><aside>Other</aside><div class='comments'><p>" + "I disagree. " * 50 + "</p></div>"
     page = f"<html><head><title>T</title></head><body><nav><ul><li>Menu</ul></nav><article>{body}</article><footer>Foot</footer></body></html>"

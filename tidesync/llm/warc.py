@@ -41,7 +41,7 @@ def _record(refers_to: Column) -> Column:
     return F.concat(
         F.lit("WARC/1.1\r\nWARC-Type: "),
         F.when(revisit, "revisit").otherwise("response"),
-        F.concat(F.lit("\r\nWARC-Record-ID: <urn:page:"), F.col("page_id"), F.lit(">\r\nWARC-Target-URI: "), uri),
+        F.concat(F.lit("\r\nWARC-Record-ID: <urn:"), F.coalesce(F.concat(F.lit("page:"), F.col("page_id")), F.concat(F.lit("uuid:"), F.uuid())), F.lit(">\r\nWARC-Target-URI: "), uri),
         F.date_format(F.current_timestamp(), "'\r\nWARC-Date: 'yyyy-MM-dd'T'HH:mm:ss'Z'"),
         F.concat(F.lit("\r\nWARC-Payload-Digest: sha1:"), F.col("digest")),
         F.when(revisit, F.concat(F.lit(f"\r\nWARC-Profile: {REVISIT_PROFILE}\r\nWARC-Refers-To: <urn:page:"), refers_to, F.lit(">"))).otherwise(""),
@@ -56,7 +56,8 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = MIN_REV
 
     A null html is an empty payload, a null url becomes about:blank. Of equal
     payloads of at least ``min_revisit_bytes`` bytes, the one with the largest
-    page_id is stored. Other columns are ignored; no pages give no records.
+    page_id is stored. A page without an id is stored whole, under a random
+    record id. Other columns are ignored; no pages give no records.
     """
     html = F.coalesce(F.col("html"), F.lit(""))
     rows = pages.select("page_id", "url", html.alias("payload"), F.sha1(html.cast("binary")).alias("digest"))
@@ -171,7 +172,7 @@ def archived_pages(entries: DataFrame) -> DataFrame:
 
     The payload of a revisit is that of the record it refers to.
     """
-    page = lambda c: F.regexp_extract(c, r"^<urn:page:(-?\d+)>$", 1).cast("long")
+    page = lambda c: F.regexp_extract(c, r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
     records = entries.where("problem is null").select(
         page("record_id").alias("page_id"),
         F.octet_length("payload").cast("long").alias("own_bytes"),

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidesync.llm import embedding_links, licenses, line_duplicates, main_text, mixing, near_duplicates, packing, quality, toxicity, warc
+from tidesync.llm import embedding_links, licenses, line_duplicates, main_text, mixing, near_duplicates, packing, product_search, quality, toxicity, warc
 from tidesync.session import new_work_dir
 from tidesync.sources.tables import read_table
 
@@ -86,3 +86,9 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's tokens, packed into windows of 2048."""
     return packing.pack_documents(read_table(spark, folder, "documents"), tokenizer_path())
+
+
+def highest_vector_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten highest inner products of every hundredth vector with all others, in units of 1/1024."""
+    vectors = product_search.whole_numbers(read_table(spark, folder, "embeddings"), 1024)
+    return product_search.highest_products(vectors.where("vec_id % 100 = 0"), vectors)

@@ -12,6 +12,7 @@ import duckdb
 TABLES = [
     "source_config", "src_tables", "src_columns", "src_constraints", "src_key_columns",
     "invoices", "invoices_replica", "invoice_changes", "app_settings", "sync_runs",
+    "source_rows", "replica_rows", "src_tables_later", "src_columns_later",
 ]
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from compare import duck
-from tidesync.plans import catalog_reports, invoice_reports
+from tidesync.plans import catalog_reports, invoice_reports, table_reports
 
 
 def test_schema_diff_lists_added_dropped_and_retyped(spark, sf001):
@@ -19,7 +19,7 @@ def test_schema_diff_lists_added_dropped_and_retyped(spark, sf001):
 
 
 def test_sync_sources_logs_every_discovered_table_once(spark, sf001):
-    runs = invoice_reports.sync_sources(spark, sf001)
+    runs = table_reports.run_of_all_tables(spark, sf001)
     discovered = catalog_reports.discover_tables(spark, sf001).count()
     assert runs.count() == discovered
     assert runs.select("run_id").distinct().count() == 1

@@ -81,3 +81,25 @@ def watermark_less(left: Column, right: Column) -> Column:
     return F.when(
         left_n.isNotNull() & right_n.isNotNull(), left_n < right_n
     ).otherwise(watermark_time(left) < watermark_time(right))
+
+
+# Cursors of sources known only by their catalog hold text; the catalog's type
+# name says how to compare them.
+INTEGER_TYPES = ("smallint", "integer", "bigint")
+
+
+def cursor_kind(data_type: Column) -> Column:
+    """How values of a database type compare: ``time``, ``integer`` or ``text``."""
+    return F.when(data_type.startswith("timestamp"), "time").when(data_type.isin(*INTEGER_TYPES), "integer").otherwise("text")
+
+
+def cursor_number(text: Column, kind: Column) -> Column:
+    """A number that orders the values of a time or integer cursor; NULL for text cursors."""
+    micros = F.unix_micros(text.try_cast(T.TimestampType())).cast(T.DecimalType(38, 0))
+    return F.when(kind == "time", micros).when(kind == "integer", text.try_cast(T.DecimalType(38, 0)))
+
+
+def number_text(number: Column, kind: Column) -> Column:
+    """The watermark text of a value that :func:`cursor_number` has turned into a number."""
+    time = cursor_text(F.timestamp_micros(number.cast("long")), T.TimestampType())
+    return F.when(kind == "time", time).when(kind == "integer", number.cast("string"))

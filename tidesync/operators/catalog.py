@@ -370,3 +370,43 @@ def catalog_summary(config: DataFrame, tables: DataFrame, planned: DataFrame, ex
     return joined.select(
         "source_alias", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts]
     )
+
+
+def catalog_changes(earlier: tuple[DataFrame, DataFrame], later: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """Tables and columns found in only one of two catalog snapshots.
+
+    Each snapshot is a pair of discovered tables and catalog columns. A table in
+    one snapshot only is one row with a NULL ``column_name``; its columns are not
+    listed. Columns of tables in both are matched by lower-cased name, as
+    replicas hold them, so only their presence counts.
+    """
+
+    def compare(old: DataFrame, new: DataFrame, ids: list[str]) -> DataFrame:
+        sides = old.select(*ids, F.lit(1).alias("old"), F.lit(0).alias("new")).union(new.select(*ids, F.lit(0), F.lit(1)))
+        found = sides.groupBy(*ids).agg(F.max("old").alias("old"), F.max("new").alias("new"))
+        return found.withColumn("change", F.when(F.col("new") == 0, "disappeared").when(F.col("old") == 0, "appeared"))
+
+    tables = compare(earlier[0], later[0], TABLE_ID)
+    kept = tables.where("change is null").select(*TABLE_ID)
+    named = lambda columns: columns.join(kept, TABLE_ID, "left_semi").select(*TABLE_ID, F.lower("column_name").alias("column_name"))
+    columns = compare(named(earlier[1]), named(later[1]), [*TABLE_ID, "column_name"])
+    listed = [*TABLE_ID, "column_name", "change"]
+    return tables.withColumn("column_name", F.lit(None).cast("string")).select(*listed).union(columns.select(*listed)).where("change is not null")
+
+
+def orphaned_replicas(state: DataFrame, config: DataFrame, tables: DataFrame, discovered: DataFrame) -> DataFrame:
+    """Stored replicas whose source table is no longer discovered, and why.
+
+    ``state`` is the folded run log. ``reason`` names the first thing that is
+    missing: the active ``source``, its configured ``schema``, the base
+    ``table``, or else that the table is ``excluded``.
+    """
+    ids = {"source_schema": "table_schema", "source_table": "table_name"}
+    replicas = state.where("location is not null").select("source_alias", *[F.col(a).alias(b) for a, b in ids.items()], "target_table", "location")
+    orphans = replicas.join(discovered, TABLE_ID, "left_anti")
+    there = lambda df, name: df.distinct().withColumn(name, F.lit(True))
+    sources = there(config.where("active").select(F.lower("source_alias").alias("source_alias")), "has_source")
+    base = there(tables.where(F.col("table_type") == "BASE TABLE").select(*TABLE_ID), "has_table")
+    found = orphans.join(sources, "source_alias", "left").join(there(active_schemas(config), "has_schema"), ["source_alias", "table_schema"], "left").join(base, TABLE_ID, "left")
+    reason = F.when(F.col("has_source").isNull(), "source").when(F.col("has_schema").isNull(), "schema").when(F.col("has_table").isNull(), "table").otherwise("excluded")
+    return found.select("source_alias", *[F.col(b).alias(a) for a, b in ids.items()], "target_table", "location", reason.alias("reason"))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidesync.functions.values import seconds_between
-from tidesync.operators.sequence import prefix_max_before
+from tidesync.operators.sequence import next_order, prefix_max_before
 
 LANDING_COLUMNS = ("landed_at", "batch_id")
 
@@ -236,3 +236,28 @@ def quarantine_reasons(changes: DataFrame, fits: Column, key: str = "id", cursor
         .groupBy(F.to_date("landed_at").alias("day"), "reason")
         .agg(F.count("*").alias("rows"), F.count_distinct(key).alias("distinct_ids"))
     )
+
+
+def version_periods(replica: DataFrame, changes: DataFrame, key: str = "id", cursor: str = "updated_at") -> DataFrame:
+    """Every version of every row, with the period in which it was valid.
+
+    Both inputs hold full row images with the same columns; ``changes`` also has
+    ``landed_at``. Versions of a key are ordered by the cursor alone, however late
+    they landed. Of several with an equal cursor the latest landing counts, and a
+    change before a replica row. ``valid_from`` is the version's cursor (NULL for a
+    replica row without one, which comes first) and ``valid_to`` that of the next
+    version (NULL for the newest), so periods have no gaps and no overlaps.
+
+    The next version is looked up in ranges of the cursor, so a key with very
+    many versions is never sorted in one task.
+    """
+    images = [F.col(f"`{c}`") for c in replica.columns]
+    rows = replica.select(*images, F.lit(None).cast("timestamp").alias("__landed"), F.lit(False).alias("__change")).unionByName(
+        changes.where(is_valid(key, cursor)).select(*images, F.col("landed_at").alias("__landed"), F.lit(True).alias("__change"))
+    )
+    latest = F.max_by(F.struct(*[F.col(f"`{c}`") for c in replica.columns if c not in (key, cursor)]), F.struct("__change", "__landed"))
+    at = lambda column: F.coalesce(F.unix_micros(column), F.lit(-(2**62)))
+    versions = rows.groupBy(key, cursor).agg(latest.alias("__row")).withColumn("__at", at(F.col(cursor)))
+    followed = next_order(versions, [key], "__at", name="__next", bounds_of=changes.select(at(F.col(cursor)).alias("__at")))
+    columns = [F.col(key) if c == key else F.col("__row")[c].alias(c) for c in replica.columns if c != cursor]
+    return followed.select(*columns, F.col(cursor).alias("valid_from"), F.timestamp_micros("__next").alias("valid_to"))

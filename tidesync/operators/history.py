@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -547,3 +547,23 @@ def run_duration_quantiles(runs: DataFrame, accuracy: int = 10_000) -> DataFrame
     return d.groupBy("source_alias").agg(q.alias("q")).select(
         "source_alias", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"), F.col("q")[2].alias("p99")
     )
+
+
+def plan_parallel_sync(manifest: DataFrame, runs: DataFrame, workers: int = 4) -> DataFrame:
+    """Divide each source's tables among ``workers`` by the median time of their runs.
+
+    Tables are laid end to end, in a fixed order, and the line is cut into equal
+    lengths; a table goes to the worker in whose part it starts. So no worker
+    exceeds its share by more than one table. Tables without a successful run
+    count as zero seconds.
+    """
+    ids = ["source_alias", "table_schema", "table_name"]
+    ok = distinct_runs(runs).where(F.col("status") == "ok")
+    seconds = ok.select("source_alias", F.col("source_schema").alias("table_schema"), F.col("source_table").alias("table_name"), seconds_between(F.col("started_at"), F.col("finished_at")).alias("s"))
+    expected = seconds.groupBy(*ids).agg(F.median("s").alias("expected_seconds"))
+    tables = manifest.select(*ids).join(expected, ids, "left").withColumn("expected_seconds", F.coalesce("expected_seconds", F.lit(0.0)))
+    line = Window.partitionBy("source_alias").orderBy("table_schema", "table_name")
+    starts = F.sum("expected_seconds").over(line) - F.col("expected_seconds")
+    share = F.sum("expected_seconds").over(Window.partitionBy("source_alias")) / workers
+    worker = F.when(share > 0, F.least(F.floor(starts / share) + 1, F.lit(workers))).otherwise(1)
+    return tables.select(*ids, "expected_seconds", worker.cast("int").alias("worker"))

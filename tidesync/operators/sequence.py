@@ -10,6 +10,7 @@ of per-bucket summaries:
 * :func:`prefix_sums` -- running sums (inclusive and exclusive) and row numbers
 * :func:`previous_row` -- the previous row's values within a group
 * :func:`prefix_max_before` -- the largest value among strictly earlier rows
+* :func:`next_order` -- the order value of the next row within a group
 * :func:`top_k_per_group` -- a salted two-round top-k per group
 
 The per-bucket summary holds one row per (group, bucket), so its size is
@@ -38,13 +39,15 @@ def _join_back(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> Data
     return rows.join(renamed, cond, "inner").drop(*[f"__k_{k}" for k in keys])
 
 
-def _with_bucket(df: DataFrame, order: str, buckets: int) -> DataFrame:
+def _with_bucket(df: DataFrame, order: str, buckets: int, bounds_of: DataFrame | None = None) -> DataFrame:
     """Add a bucket number: ranges of the numeric ``order`` column with about equal rows.
 
     The bounds are approximate quantiles, so gaps in the numbers do not matter. Ranges
-    preserve order: every row of bucket b precedes every row of bucket b + 1.
+    preserve order: every row of bucket b precedes every row of bucket b + 1. They are
+    taken from ``bounds_of`` if given: a stored table with about the same values, when
+    computing ``df`` twice would cost more.
     """
-    found = df.agg(F.percentile_approx(order, [i / buckets for i in range(1, buckets)], 20 * buckets)).first()[0]
+    found = (df if bounds_of is None else bounds_of).agg(F.percentile_approx(order, [i / buckets for i in range(1, buckets)], 20 * buckets)).first()[0]
     bounds = sorted({float(x) for x in found or ()})
     cut = Bucketizer(splits=[-math.inf, *bounds, math.inf], inputCol=order, outputCol=_B)
     return cut.transform(df).withColumn(_B, F.col(_B).cast("long")) if bounds else df.withColumn(_B, F.lit(0).cast("long"))
@@ -169,3 +172,26 @@ def prefix_max_before(
         .otherwise(F.greatest(local, F.col("__carry"))),
     )
     return out.drop(_B, "__carry")
+
+
+def next_order(
+    df: DataFrame,
+    group: Sequence[str],
+    order: str,
+    buckets: int = DEFAULT_BUCKETS,
+    name: str = "next_order",
+    bounds_of: DataFrame | None = None,
+) -> DataFrame:
+    """Add ``name``: the ``order`` value of the next row of the group, NULL for the last.
+
+    Rows must be unique on group and order. The last row of a bucket takes the
+    first value of the nearest later bucket that is not empty. ``bounds_of`` may
+    name a table with the same ``order`` column to take the bucket bounds from.
+    """
+    group = list(group)
+    staged = _with_bucket(df, order, buckets, bounds_of)
+    first = staged.groupBy(*group, _B).agg(F.min(order).alias("__first"))
+    carry = first.select(*group, _B, F.lead("__first").over(Window.partitionBy(*group).orderBy(_B)).alias("__carry"))
+    following = F.lead(order).over(Window.partitionBy(*group, _B).orderBy(order))
+    joined = _join_back(staged, carry, [*group, _B])
+    return joined.withColumn(name, F.coalesce(following, F.col("__carry"))).drop(_B, "__carry")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidesync.operators import catalog as cat
 from tidesync.session import ensure_utc
-from tidesync.sources.tables import read_catalog
+from tidesync.sources.tables import read_catalog, read_table
 
 # Tables this deployment never replicates: ``schema.table`` in every source,
 # ``alias.schema.table`` in one source only; matched ignoring case.
@@ -85,3 +85,11 @@ def catalog_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per active source: discovered tables, views, exclusions and planned modes."""
     c, planned = _planned(spark, folder)
     return cat.catalog_summary(c.config, c.tables, planned, DEFAULT_EXCLUSIONS)
+
+
+def catalog_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Tables and columns that appeared or disappeared since the catalog was read last."""
+    c, found = _discovered(spark, folder)
+    later = read_table(spark, folder, "src_tables_later")
+    found_later = cat.discover_tables(c.config, later, DEFAULT_EXCLUSIONS)
+    return cat.catalog_changes((found, c.columns), (found_later, read_table(spark, folder, "src_columns_later")))

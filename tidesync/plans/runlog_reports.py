@@ -167,3 +167,17 @@ def approx_tables_per_day(spark: SparkSession, folder: str) -> DataFrame:
 def run_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate run-duration percentiles per source."""
     return h.run_duration_quantiles(_runs(spark, folder))
+
+
+def orphaned_replicas(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored replicas that no run updates any more, and why."""
+    c = read_catalog(spark, folder)
+    found = cat.discover_tables(c.config, c.tables, DEFAULT_EXCLUSIONS)
+    return cat.orphaned_replicas(h.fold_state(_runs(spark, folder)), c.config, c.tables, found)
+
+
+def plan_parallel_sync(spark: SparkSession, folder: str) -> DataFrame:
+    """Each source's tables, divided among four workers by expected run time."""
+    c = read_catalog(spark, folder)
+    found = cat.discover_tables(c.config, c.tables, DEFAULT_EXCLUSIONS)
+    return h.plan_parallel_sync(found, _runs(spark, folder), 4)

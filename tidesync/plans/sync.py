@@ -131,6 +131,11 @@ def _log(
     return runlog.append([row])[0] if append else row
 
 
+def log_failure(runlog: RunLog, table: TableRef, run_id: str, mode: str, cursor: str | None, error: str) -> dict:
+    """Log a table that cannot be synced at all; its replica and watermark stay."""
+    return _log(runlog, table, run_id, mode, utc_now(), "error", cursor=cursor, error=error)
+
+
 def _check_fits(batch: DataFrame, current: DataFrame | None, key: Sequence[str]) -> None:
     if current is None:
         return

@@ -15,7 +15,7 @@ import threading
 import time
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -90,13 +90,40 @@ class RunLog:
         with self._lock:
             return self._append(rows)
 
-    def _append(self, rows: Sequence[dict]) -> list[dict]:
-        # The time gives numbers that rise across processes, and the writer's own
-        # low bits keep them apart when two processes log in the same microsecond.
+    def append_frame(self, rows: DataFrame) -> DataFrame:
+        """Append the rows of a DataFrame, one per table of a run, and return them as written.
+
+        For runs over very many tables: the rows never pass through the driver.
+        """
+        order = Window.orderBy("source_alias", "source_schema", "source_table")
+        numbered = rows.withColumn("number", F.row_number().over(order) - 1).persist()
+        try:
+            with self._lock:
+                first, n = self._numbers(numbered.count())
+                seq = F.shiftleft(F.col("number") + F.lit(first), WRITER_BITS).bitwiseOR(F.lit(self._writer))
+                columns = {f.name: F.col(f.name) if f.name in rows.columns else F.lit(None) for f in RUN_LOG_SCHEMA.fields}
+                columns |= {"seq": seq, "error_message": F.substring("error_message", 1, ERROR_LIMIT)}
+                out = numbered.select(*[columns[f.name].cast(f.dataType).alias(f.name) for f in RUN_LOG_SCHEMA.fields])
+                out.coalesce(1).write.mode("append").parquet(self.path)
+        finally:
+            numbered.unpersist()
+        of_run = F.shiftright("seq", WRITER_BITS).between(first, first + n - 1) & (F.col("seq").bitwiseAND((1 << WRITER_BITS) - 1) == self._writer)
+        return self.read().where(of_run)
+
+    def _numbers(self, n: int) -> tuple[int, int]:
+        """The first of ``n`` new run numbers, and ``n``.
+
+        The time gives numbers that rise across processes, and the writer's own
+        low bits keep them apart when two processes log in the same microsecond.
+        """
         if self._next is None:
             self._next = (self.next_seq() >> WRITER_BITS) + 1
         first = max(self._next, time.time_ns() // 1000)
-        self._next = first + len(rows)
+        self._next = first + n
+        return first, n
+
+    def _append(self, rows: Sequence[dict]) -> list[dict]:
+        first, _ = self._numbers(len(rows))
         written = []
         for i, row in enumerate(rows):
             full = {f.name: row.get(f.name) for f in RUN_LOG_SCHEMA.fields}

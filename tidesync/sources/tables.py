@@ -35,6 +35,13 @@ def folder_bytes(spark: SparkSession, path: str) -> int:
     return int(fs.getContentSummary(hadoop_path).getLength())
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job made itself in this run, such as its stage."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Lazy DataFrame over table ``name`` of ``folder``, with its stored schema."""
     return spark.read.parquet(table_path(folder, name))

@@ -12,7 +12,7 @@ MODULES = [catalog_reports, changefeed_reports, invoice_reports, runlog_reports,
 ORDERED = {"state_report", "recent_runs"}
 # Reports whose winner per id may be any of several change rows tied on
 # (updated_at, landed_at); for those ids only membership is checked.
-TIE_TOLERANT = {"compact_changes", "invoice_history", "sync_stream", "sync_stream_with_deletes"}
+TIE_TOLERANT = {"compact_changes", "invoice_history", "sync_stream", "sync_during_stream", "sync_stream_with_deletes"}
 TIED_IDS_SQL = """SELECT id FROM invoice_changes WHERE id IS NOT NULL AND updated_at IS NOT NULL
 GROUP BY id, updated_at, landed_at HAVING count(DISTINCT (
   "Number", customer_id, status, total, issued_on, notes, tags, created_at, currency, batch_id)) > 1"""

@@ -191,6 +191,11 @@ final AS (SELECT
 
 SYNC_STREAM_SQL = f"WITH {_STREAM} SELECT * FROM final"
 
+# The stream applied to the output of the sync, whichever ran first.
+SYNC_DURING_STREAM_SQL = SYNC_STREAM_SQL.replace("FROM invoices_replica r FULL", f"FROM ({SYNC_INCREMENTAL_SQL}) r FULL").replace(
+    "THEN s_currency END", "THEN s_currency ELSE currency END"
+)
+
 SYNC_STREAM_WITH_DELETES_SQL = f"""WITH {_STREAM}
 SELECT * FROM final WHERE id IN (SELECT id FROM invoices UNION SELECT id FROM v0)""".replace(
     "WITH v AS", "WITH v0 AS (SELECT id FROM invoice_changes WHERE id IS NOT NULL AND updated_at IS NOT NULL),\nv AS", 1
@@ -223,5 +228,6 @@ SQL = {
     "sync_full_refresh_typed": SYNC_FULL_REFRESH_TYPED_SQL,
     "log_runs": LOG_RUNS_SQL,
     "sync_stream": SYNC_STREAM_SQL,
+    "sync_during_stream": SYNC_DURING_STREAM_SQL,
     "sync_stream_with_deletes": SYNC_STREAM_WITH_DELETES_SQL,
 }

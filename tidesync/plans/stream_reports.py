@@ -9,13 +9,16 @@ the session's checkpoint folder, and returns the job's result table.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidesync.operators.changes import is_valid
-from tidesync.plans.invoice_reports import INVOICES, KEY, CURSOR
+from tidesync.plans.invoice_reports import CURSOR, INVOICES, KEY, MANUAL_RUN_ID, RUN_TIME, stored_watermark
+from tidesync.plans.shared_sync import stream_shared, sync_shared
 from tidesync.session import ensure_utc, new_work_dir
 from tidesync.sources.runlog import RunLog
+from tidesync.sources.shared_replica import SharedReplica
 from tidesync.sources.sinks import ReplicaStore
 from tidesync.sources.tables import read_table
 from tidesync.streaming import alerts, ingest
@@ -85,6 +88,26 @@ def sync_stream_with_deletes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def sync_during_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The invoice replica after an incremental sync and the change stream have updated it at the same time."""
+    ensure_utc(spark)
+    work = new_work_dir(spark, "shared")
+    target = replica_stream_target(spark, work)
+    replica = SharedReplica(spark, f"{work}/shared", KEY, CURSOR)
+    replica.create(read_table(spark, folder, "invoices_replica"), parts=16)
+    feed = read_table(spark, folder, "invoice_changes")
+
+    def sync():
+        source, last = read_table(spark, folder, "invoices"), stored_watermark(spark, folder)
+        return sync_shared(spark, source, INVOICES, CURSOR, replica, target.runlog, MANUAL_RUN_ID, last, RUN_TIME)
+
+    with ThreadPoolExecutor(1) as beside:
+        running = beside.submit(sync)
+        stream_shared(spark, stream_glob(folder, "invoice_changes"), feed.schema, target, replica).awaitTermination()
+        running.result()
+    return replica.read()
+
+
 def ingest_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The clean append-only change table landed from the feed."""
     ensure_utc(spark)

@@ -89,11 +89,12 @@ def prepare_batch(source: DataFrame, table: TableRef, synced_at: dt.datetime | N
     )
 
 
-def _error_text(exc: BaseException) -> str:
+def error_text(exc: BaseException) -> str:
+    """An exception as one line of text."""
     return "".join(traceback.format_exception_only(type(exc), exc)).strip()
 
 
-def _log(
+def log_attempt(
     runlog: RunLog,
     table: TableRef,
     run_id: str,
@@ -133,10 +134,11 @@ def _log(
 
 def log_failure(runlog: RunLog, table: TableRef, run_id: str, mode: str, cursor: str | None, error: str) -> dict:
     """Log a table that cannot be synced at all; its replica and watermark stay."""
-    return _log(runlog, table, run_id, mode, utc_now(), "error", cursor=cursor, error=error)
+    return log_attempt(runlog, table, run_id, mode, utc_now(), "error", cursor=cursor, error=error)
 
 
-def _check_fits(batch: DataFrame, current: DataFrame | None, key: Sequence[str]) -> None:
+def check_fits(batch: DataFrame, current: DataFrame | None, key: Sequence[str]) -> None:
+    """Raise if a value of the batch cannot be stored in the replica's column type."""
     if current is None:
         return
     bad = type_fit_violations(batch, current.schema, key or batch.columns[:1]).limit(1).collect()
@@ -208,7 +210,7 @@ def sync_incremental(
 
         if key and check_unique_key(staged, key).limit(1).count() > 0:
             raise DuplicateKeyError(f"key {key} repeats or is NULL in the delta")
-        _check_fits(staged, current, key)
+        check_fits(staged, current, key)
 
         rows_deleted = 0
         if current is None:
@@ -240,14 +242,14 @@ def sync_incremental(
         # Nothing to apply: no version is written (the log row's location is
         # NULL and the current version stays current).
         location = None if unchanged else store.write_version(final, table.target_table)
-        row = _log(
+        row = log_attempt(
             runlog, table, run_id, "incremental", started, "ok",
             cursor=cursor, last_value=new_value, rows_loaded=rows_loaded,
             rows_deleted=rows_deleted, location=location,
         )
         return SyncResult(table, "ok", row, location)
     except Exception as exc:
-        row = _log(runlog, table, run_id, "incremental", started, "error", cursor=cursor, error=_error_text(exc))
+        row = log_attempt(runlog, table, run_id, "incremental", started, "error", cursor=cursor, error=error_text(exc))
         return SyncResult(table, "error", row)
 
 
@@ -273,19 +275,19 @@ def sync_full_refresh(
     started = utc_now()
     try:
         batch = prepare_batch(source, table, synced_at)
-        _check_fits(batch, current, [k.lower() for k in key])
+        check_fits(batch, current, [k.lower() for k in key])
         if current is not None:
             target_schema = nullable(evolve_schema(current, batch.schema).schema)
             batch = align_to(conform_to_replica(batch, target_schema), target_schema)
         seen = Observation("written")
         location = store.write_version(batch.observe(seen, F.count(F.lit(1)).alias("rows")), table.target_table)
-        row = _log(
+        row = log_attempt(
             runlog, table, run_id, "full_refresh", started, "ok",
             rows_loaded=int(seen.get["rows"]), location=location,
         )
         return SyncResult(table, "ok", row, location)
     except Exception as exc:
-        row = _log(runlog, table, run_id, "full_refresh", started, "error", error=_error_text(exc))
+        row = log_attempt(runlog, table, run_id, "full_refresh", started, "error", error=error_text(exc))
         return SyncResult(table, "error", row)
 
 
@@ -382,8 +384,8 @@ def sync_sources(
         except Exception as exc:
             # Failed before any work: nothing to publish, so the row is
             # appended with the run's other such rows in one write.
-            pending = _log(runlog, ref, run_id, "full_refresh" if mode != "incremental" else "incremental", started,
-                           "error", cursor=row["incremental_column"], error=_error_text(exc), append=False)
+            pending = log_attempt(runlog, ref, run_id, "full_refresh" if mode != "incremental" else "incremental", started,
+                           "error", cursor=row["incremental_column"], error=error_text(exc), append=False)
             return SyncResult(ref, "error", pending, extra={"pending": True})
         if mode == "incremental":
             return sync_incremental(

@@ -113,32 +113,17 @@ def _already_logged(target: StreamTarget, batch_id: int) -> bool:
     return target.runlog.read().where((F.col("run_id") == run_id) & (F.col("status") == "ok")).limit(1).count() > 0
 
 
-def apply_batch(
-    spark: SparkSession,
-    batch: DataFrame,
-    batch_id: int,
-    target: StreamTarget,
-    start: DataFrame,
-    synced_at: dt.datetime | None = None,
-    key_snapshot: Callable[[], DataFrame] | None = None,
-    broadcast_bytes: int = 64 * 1024 * 1024,
-) -> str | None:
-    """Apply one micro-batch of change rows to the replica.
+def winning_changes(
+    batch: DataFrame, batch_id: int, target: StreamTarget, replica_schema: T.StructType, synced_at: dt.datetime | None = None
+) -> tuple[DataFrame, int, str | None]:
+    """The newest valid row per key of a persisted micro-batch, ready for the replica.
 
-    Returns the location of the version it wrote, or None when the batch
-    changed nothing (or was already applied).
+    Rows that the replica cannot take go to the quarantine. Also returns the
+    number of valid rows and their largest cursor as text.
     """
-    if _already_logged(target, batch_id):
-        return None
-    started = utc_now()
-    location = _current_location(target)
-    current = start if location is None else spark.read.parquet(location)
-    key = [k.lower() for k in target.key]
     cursor = target.cursor
-
-    batch = batch.persist()
     images = batch.drop("landed_at", "batch_id")
-    valid_test = fits_replica(images, current.schema) & F.col(f"`{cursor}`").isNotNull()
+    valid_test = fits_replica(images, replica_schema) & F.col(f"`{cursor}`").isNotNull()
     for k in target.key:
         valid_test = valid_test & F.col(f"`{k}`").isNotNull()
     flagged = batch.withColumn("__valid", valid_test)
@@ -146,12 +131,10 @@ def apply_batch(
         flagged.where(~F.col("__valid")).drop("__valid").withColumn("quarantined_in", F.lit(batch_id)),
         f"{target.quarantine}/batch={batch_id}",
     )
-    attempt = f"{target.stage_root}/batch={batch_id}/attempt-{uuid.uuid4().hex}"
-
     valid = flagged.where(F.col("__valid")).drop("__valid")
     # The micro-batch is persisted, so this aggregate is an in-memory pass.
     # (Metrics observed on it would report to the micro-batch's own session,
-    # not to the session that runs the merge below.)
+    # not to the session that runs the merge.)
     metrics = valid.agg(
         F.count(F.lit(1)).alias("rows"),
         cursor_text(F.max(F.col(f"`{cursor}`")), batch.schema[cursor].dataType).alias("max_cursor"),
@@ -170,6 +153,35 @@ def apply_batch(
     # The landing time travels with the row, so that a later batch holding the
     # same cursor value, landed later, wins as it would in one batch.
     prepared = prepared.withColumn(LANDED, F.col("landed_at")).drop("landed_at")
+    return prepared, int(metrics["rows"]), metrics["max_cursor"]
+
+
+def apply_batch(
+    spark: SparkSession,
+    batch: DataFrame,
+    batch_id: int,
+    target: StreamTarget,
+    start: DataFrame,
+    synced_at: dt.datetime | None = None,
+    key_snapshot: Callable[[], DataFrame] | None = None,
+    broadcast_bytes: int = 64 * 1024 * 1024,
+) -> str | None:
+    """Apply one micro-batch of change rows to the replica.
+
+    Returns the location of the version it wrote, or None when the batch
+    changed nothing (or was already applied).
+    """
+    if _already_logged(target, batch_id):
+        return None
+    started = utc_now()
+    location = _current_location(target)
+    current = start if location is None else spark.read.parquet(location)
+    key = [k.lower() for k in target.key]
+    cursor = target.cursor
+
+    batch = batch.persist()
+    prepared, rows_loaded, max_cursor = winning_changes(batch, batch_id, target, current.schema, synced_at)
+    attempt = f"{target.stage_root}/batch={batch_id}/attempt-{uuid.uuid4().hex}"
     if LANDED not in current.columns:
         current = current.withColumn(LANDED, F.lit(None).cast(T.TimestampType()))
     # The batch's winning rows are staged (per attempt) and broadcast into the
@@ -195,7 +207,7 @@ def apply_batch(
             merged = drop_keys(merged, vanished, key, broadcast_keys=folder_bytes(spark, vanished_path) <= broadcast_bytes)
     # An empty micro-batch with nothing to delete leaves the replica as it is:
     # no version is written and the log row's location is NULL.
-    unchanged = location is not None and int(metrics["rows"]) == 0 and rows_deleted == 0
+    unchanged = location is not None and rows_loaded == 0 and rows_deleted == 0
     new_location = None if unchanged else target.store.write_version(merged, target.table.target_table)
     batch.unpersist()
     target.runlog.append(
@@ -208,12 +220,12 @@ def apply_batch(
                 "target_table": target.table.target_table,
                 "mode": "incremental",
                 "incremental_column": cursor,
-                "last_value": metrics["max_cursor"],
-                "last_value_column": cursor if metrics["max_cursor"] is not None else None,
+                "last_value": max_cursor,
+                "last_value_column": cursor if max_cursor is not None else None,
                 "started_at": started,
                 "finished_at": utc_now(),
                 "status": "ok",
-                "rows_loaded": int(metrics["rows"]),
+                "rows_loaded": rows_loaded,
                 "rows_deleted": rows_deleted,
                 "location": new_location,
             }

@@ -272,3 +272,22 @@ def test_toxicity_ignores_group_names(spark):
     scored = spark.createDataFrame([(0, f"{plain} zorkface"), (1, f"{plain} muslim"), (2, plain), (3, None), (4, "")], "doc_id long, text string")
     score = {r["doc_id"]: r["score"] for r in toxicity.score_documents(scored, model).collect()}
     assert score[0] > 0.5 and max(score[i] for i in (1, 2, 3, 4)) < toxicity.TOXIC_FROM
+
+
+def test_repeated_lines_of_documents_that_share_or_lack_an_id(spark):
+    rows = [(1, "one two three\nfour five six"), (1, "seven eight nine\none two three"), (None, "four five six\nten eleven twelve"), (None, None), (2**60 + 1, "ten eleven twelve"), (3, "thirteen"), (3, "thirteen")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = line_duplicates.remove_repeated_lines(table).collect()
+    left = {(r["doc_id"], r["text"], r["n_removed"], r["class_id"]) for r in found}
+    texts = [t for _, t, _, _ in left if t]
+    assert len(found) == len(rows) and (2**60 + 1, "ten eleven twelve", 0, 2**60 + 1) in left and (None, "", 2, 1) in left and (None, None, 0, None) in left
+    assert (3, "thirteen", 0, 3) in left and sum("seven eight nine" in t for t in texts) == sum("one two three" in t for t in texts) == sum("four five six" in t for t in texts) == 1
+    assert line_duplicates.remove_repeated_lines(table.limit(0)).count() == 0
+
+
+def test_very_long_lines(spark):
+    """Two lines of 100,000 words that differ in a few of them, and one that does not match."""
+    words = [f"x{i}" for i in range(100_000)]
+    rows = [(1, " ".join(words)), (2, " ".join([*words[5:], "new"])), (3, " ".join(words[:70_000]))]
+    found = line_duplicates.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["n_removed"] for r in found} == {1: 0, 2: 1, 3: 0}

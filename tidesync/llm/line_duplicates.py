@@ -10,7 +10,12 @@ Lines meet twice. First each brings only a sketch: every word flips one of 128
 bits, so the sketches of two lines differ in no more bits than the lines do in
 words. Lengths, the word's positions and these bits rule out nearly all lines
 without a match, and no others. Then those left bring their words, and their
-pairs are verified. A pair is counted in the group of its first common word alone.
+pairs are verified.
+
+A pair is counted in the group of its first common word alone. Each line also
+names the two words before the common one. If the other line names one of them
+too, the pair has met before. So two long lines that are nearly equal meet a few
+times, not once for every rare word, and bring their words only there.
 
 Lines with equal word sets are joined as one line with a count.
 """
@@ -34,10 +39,18 @@ RARITY_SLOTS = 1 << 22
 RUN_BYTES = 1 << 18
 BLOCK_LINES = 400
 PAIRS_AT_ONCE = 1 << 15
-#: Lines that may have a match are marked in a table of fixed size, by a part of their key.
-MARKS = 1 << 24
-SKETCH = "key long, doc_id long, line int, n int, bits long, more_bits long, prefix array<int>"
-PREFIX = "word int, key long, doc_id long, line int, copies long, place int, words array<int>"
+#: Words of the pairs that are verified together.
+PAIR_WORDS = 1 << 20
+#: Stands where a line has no word before the common one.
+NO_WORD = -1
+#: Words in one batch of lines that are sent to their groups.
+ROWS_WORDS = 1 << 20
+#: Lines that may have a match, and the words by which they met, are marked in a table of fixed size.
+MARKS = 1 << 27
+#: Place of documents without an id: after all others.
+NO_ID = (1 << 63) - 1
+SKETCH = "key long, doc_id long, digest long, line int, n int, bits long, more_bits long, prefix array<int>"
+PREFIX = "word int, key long, doc_id long, digest long, line int, copies long, place int, words array<int>"
 
 
 def _line_sets(raw: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -60,20 +73,59 @@ def _mark(key: np.ndarray) -> np.ndarray:
     return key & np.int64(MARKS - 1)
 
 
-def text_lines(documents: DataFrame, marked: np.ndarray | None = None) -> DataFrame:
-    """(doc_id, line, key) of every line that has a word; of the marked lines alone, with their distinct words, if marks are given."""
+def _word_mark(mark: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """The mark of a line in the group of one of its words."""
+    return (mix(mark.astype(np.uint64) << np.uint64(32) | (word.astype(np.int64) & 0xFFFFFFFF).astype(np.uint64)) >> np.uint64(37)).astype(np.int64)
+
+
+def _is_marked(table: np.ndarray, mark: np.ndarray) -> np.ndarray:
+    return (table[mark >> 6] >> (mark & 63)) & 1 == 1
+
+
+def _mark_table(marks: DataFrame) -> np.ndarray:
+    """A bit for every possible mark, set for those in ``marks``."""
+    packed = marks.groupBy(F.shiftright("mark", 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, cast(mark & 63 as int))")).alias("bits")).toArrow()
+    table = np.zeros(MARKS // 64, np.int64)
+    table[packed["at"].to_numpy()] = packed["bits"].to_numpy()
+    return table
+
+
+def _of_lines(batch: pa.RecordBatch, text: np.ndarray) -> dict[str, pa.Array]:
+    """Id and digest of the document of each line."""
+    return {c: batch.column(c).take(pa.array(text)) for c in ("doc_id", "digest")}
+
+
+def marked_lines(documents: DataFrame, marked: np.ndarray) -> DataFrame:
+    """(doc_id, digest, line, key, words) of every marked line."""
 
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, raw, starts in blocks(batch.column("text"), RUN_BYTES):
                 text, number, key, words, first = _line_sets(raw, starts)
-                columns = {"doc_id": batch.column("doc_id").take(pa.array(text + row)), "line": pa.array(number.astype(np.int32)), "key": pa.array(key)}
-                if marked is not None:
-                    columns["words"] = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(words))
-                found = pa.RecordBatch.from_pydict(columns)
-                yield found if marked is None else found.filter(pa.array(marked[_mark(key)]))
+                lists = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(words))
+                found = pa.RecordBatch.from_pydict({**_of_lines(batch, text + row), "line": pa.array(number.astype(np.int32)), "key": pa.array(key), "words": lists})
+                yield found.filter(pa.array(_is_marked(marked, _mark(key))))
+
+    return documents.mapInArrow(lines, "doc_id long, digest long, line int, key long, words array<int>")
+
+
+def line_places(documents: DataFrame, marked: np.ndarray) -> DataFrame:
+    """(doc_id, digest, n_lines, line, key) of every marked line, and one row without a line for every other document."""
+
+    def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, raw, starts in blocks(batch.column("text"), RUN_BYTES):
+                text, number, key, _, _ = _line_sets(raw, starts)
+                n_lines = np.bincount(text, minlength=len(starts) - 1)
+                kept = np.flatnonzero(_is_marked(marked, _mark(key)))
+                bare = np.setdiff1d(np.arange(len(n_lines)), text[kept])
+                of = np.concatenate([text[kept], bare])
+                nothing = np.arange(len(of)) >= len(kept)
+                at = lambda x: pa.array(np.concatenate([x[kept], np.zeros(len(bare), x.dtype)]), mask=nothing)
+                columns = {**_of_lines(batch, of + row), "n_lines": pa.array(n_lines[of]), "line": at(number.astype(np.int32)), "key": at(key)}
+                yield pa.RecordBatch.from_pydict(columns)
 
-    return documents.select("doc_id", "text").mapInArrow(lines, "doc_id long, line int, key long" + ", words array<int>" * (marked is not None))
+    return documents.mapInArrow(lines, "doc_id long, digest long, n_lines long, line int, key long")
 
 
 def _slot(words: np.ndarray) -> np.ndarray:
@@ -123,15 +175,14 @@ def _sketches(documents: DataFrame, levels: np.ndarray, similar: float) -> DataF
                 bits = [np.bitwise_xor.reduceat(flip * (half == h), first[:-1]).view(np.int64) for h in (0, 1)]
                 ends = np.concatenate([[0], np.cumsum(np.bincount(line[in_prefix], minlength=len(key)))]).astype(np.int32)
                 prefix = pa.ListArray.from_arrays(pa.array(ends), pa.array(word[in_prefix].astype(np.uint32).view(np.int32)))
-                doc_id = batch.column("doc_id").take(pa.array(text + row))
-                columns = [pa.array(key), doc_id, pa.array(number.astype(np.int32)), pa.array(np.diff(first).astype(np.int32)), *map(pa.array, bits), prefix]
+                columns = [pa.array(key), *_of_lines(batch, text + row).values(), pa.array(number.astype(np.int32)), pa.array(np.diff(first).astype(np.int32)), *map(pa.array, bits), prefix]
                 yield pa.RecordBatch.from_arrays(columns, [x.split()[0] for x in SKETCH.split(", ")])
 
-    return documents.select("doc_id", "text").mapInArrow(sketch, SKETCH)
+    return documents.mapInArrow(sketch, SKETCH)
 
 
-def _prefixes(lines: DataFrame, levels: np.ndarray, similar: float) -> DataFrame:
-    """A row per line and prefix word, with all words of the line."""
+def _prefixes(lines: DataFrame, levels: np.ndarray, marked: np.ndarray, similar: float) -> DataFrame:
+    """A row with all words of the line for each word by which it may match another."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,11 +190,19 @@ def _prefixes(lines: DataFrame, levels: np.ndarray, similar: float) -> DataFrame
             first = column.offsets.to_numpy().astype(np.int64)
             words, first = column.values.to_numpy()[first[0] : first[-1]], first - first[0]
             line, word, place, in_prefix = _by_rarity(words, first, levels, similar)
-            word, taken = pa.array(word.astype(np.uint32).view(np.int32)), pa.array(line[in_prefix])
+            mark = _mark(batch.column("key").to_numpy())[line]
+            in_prefix[in_prefix] = _is_marked(marked, _word_mark(mark[in_prefix], word[in_prefix]))
+            word, chosen = pa.array(word.astype(np.uint32).view(np.int32)), np.flatnonzero(in_prefix)
             ordered = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), word)
-            kept = [batch.column(c).take(taken) for c in ("key", "doc_id", "line", "copies")]
-            columns = [word.filter(pa.array(in_prefix)), *kept, pa.array(place[in_prefix].astype(np.int32)), ordered.take(taken)]
-            yield pa.RecordBatch.from_arrays(columns, [x.split()[0] for x in PREFIX.split(", ")])
+            size, start = np.diff(first)[line[chosen]], 0
+            while start < len(chosen):  # a few megabytes at a time, however long the lines are
+                end = max(start + 1, int(np.searchsorted(np.cumsum(size[start:]), ROWS_WORDS, "right")) + start)
+                part = chosen[start:end]
+                taken = pa.array(line[part])
+                kept = [batch.column(c).take(taken) for c in ("key", "doc_id", "digest", "line", "copies")]
+                columns = [word.take(pa.array(part)), *kept, pa.array(place[part].astype(np.int32)), ordered.take(taken)]
+                yield pa.RecordBatch.from_arrays(columns, [x.split()[0] for x in PREFIX.split(", ")])
+                start = end
 
     return lines.mapInArrow(rows, PREFIX)
 
@@ -166,51 +225,79 @@ def _possible(n: np.ndarray, left: np.ndarray, a: np.ndarray, b: np.ndarray, sim
     return a[possible], b[possible], need[possible]
 
 
-def _close_sketches(group: np.ndarray, rows: pd.DataFrame, similar: float) -> pd.DataFrame:
-    """Marks of the lines in some whole groups that may match another line there."""
-    n, left = rows["n"].to_numpy(np.int64), rows["left"].to_numpy(np.int64)
-    bits, more = rows["bits"].to_numpy(), rows["more_bits"].to_numpy()
+def _close_sketches(group: np.ndarray, rows: pa.Table, similar: float) -> pa.Table:
+    """Marks of the lines in some whole groups that may match another line there, with and without the word."""
+    n, left, bits, more, before, second = (rows[c].to_numpy() for c in ("n", "left", "bits", "more_bits", "before", "second"))
+    n, left = n.astype(np.int64), left.astype(np.int64)
     close = np.zeros(len(n), bool)
     for a, b in _neighbours(group, rows["side"].to_numpy()):
         a, b, need = _possible(n, left, a, b, similar)
         differ = np.bitwise_count((bits[a] ^ bits[b]).view(np.uint64)).astype(np.int64) + np.bitwise_count((more[a] ^ more[b]).view(np.uint64))
-        near = differ <= n[a] + n[b] - 2 * need
+        x, y, v, w = before[a], second[a], before[b], second[b]
+        met = (x != NO_WORD) & ((x == v) | (x == w)) | (y != NO_WORD) & ((y == v) | (y == w))
+        near = (differ <= n[a] + n[b] - 2 * need) & ~met
         close[a[near]] = close[b[near]] = True
-    return pd.DataFrame({"mark": rows["mark"].to_numpy()[close]}).drop_duplicates()
+    mark = rows["mark"].to_numpy()[close].astype(np.int64)
+    return pa.table({"mark": np.unique(np.concatenate([mark, _word_mark(mark, rows["word"].to_numpy()[close])]))})
 
 
-def _matches(group: np.ndarray, rows: pd.DataFrame, similar: float) -> pd.DataFrame:
+def _matches(group: np.ndarray, rows: pa.Table, similar: float) -> pa.Table:
     """Links of the lines in some whole groups: how many lines each matches, the first document among them, and whether one is earlier."""
-    doc_id, line, copies, place = (rows[c].to_numpy() for c in ("doc_id", "line", "copies", "place"))
-    n = rows["words"].str.len().to_numpy(np.int64)
-    first = np.concatenate([[0], np.cumsum(n)])
-    words = np.concatenate(rows["words"].to_numpy()).astype(np.int64) & 0xFFFFFFFF
+    doc_id, digest, line, copies, place = (rows[c].to_numpy() for c in ("doc_id", "digest", "line", "copies", "place"))
+    lists = rows["words"].combine_chunks()
+    first = lists.offsets.to_numpy().astype(np.int64)
+    words, first = lists.values.to_numpy()[first[0] : first[-1]].astype(np.int64) & 0xFFFFFFFF, first - first[0]
+    n = np.diff(first)
     lookup = np.sort((np.repeat(np.arange(len(n)), n) << 32) | words)
     links, later = np.zeros(len(n), np.int64), np.zeros(len(n), bool)
-    earliest = np.full(len(n), np.iinfo(np.int64).max)
-    for a, b in _neighbours(group, rows["side"].to_numpy()):
-        a, b, need = _possible(n, n - place, a, b, similar)
-        if not len(a):
-            continue
-        begin = np.concatenate([[0], np.cumsum(n[a])])
-        pair = np.repeat(np.arange(len(a)), n[a])
-        at = np.arange(begin[-1]) - begin[pair]
-        wanted = (b[pair] << 32) | words[first[a][pair] + at]
-        common = lookup[np.minimum(np.searchsorted(lookup, wanted), len(lookup) - 1)] == wanted
-        shared = np.add.reduceat(common, begin[:-1], dtype=np.int64)
-        lowest = np.minimum.reduceat(np.where(common, at, 1 << 40), begin[:-1])
-        linked = (shared >= need) & (lowest == place[a])
-        a, b = a[linked], b[linked]
-        a_later = (doc_id[b] < doc_id[a]) | (doc_id[b] == doc_id[a]) & (line[b] < line[a])
-        for x, y, is_later in ((a, b, a_later), (b, a, ~a_later)):
-            links[x] += copies[y]
-            earliest[x] = np.minimum(earliest[x], doc_id[y])
-            later[x] |= is_later
+    earliest = np.full(len(n), NO_ID)
+    for some, others in _neighbours(group, rows["side"].to_numpy()):
+        some, others, needed = _possible(n, n - place, some, others, similar)
+        for part in np.split(np.arange(len(some)), np.flatnonzero(np.diff(np.cumsum(n[some]) // PAIR_WORDS)) + 1):
+            a, b, need = some[part], others[part], needed[part]
+            if not len(a):
+                continue
+            begin = np.concatenate([[0], np.cumsum(n[a])])
+            pair = np.repeat(np.arange(len(a)), n[a])
+            at = np.arange(begin[-1]) - begin[pair]
+            wanted = (b[pair] << 32) | words[first[a][pair] + at]
+            common = lookup[np.minimum(np.searchsorted(lookup, wanted), len(lookup) - 1)] == wanted
+            shared = np.add.reduceat(common, begin[:-1], dtype=np.int64)
+            lowest = np.minimum.reduceat(np.where(common, at, 1 << 40), begin[:-1])
+            linked = (shared >= need) & (lowest == place[a])
+            a, b = a[linked], b[linked]
+            same = doc_id[a] == doc_id[b]
+            a_later = (doc_id[b] < doc_id[a]) | same & ((digest[b] < digest[a]) | (digest[b] == digest[a]) & (line[b] < line[a]))
+            for x, y, is_later in ((a, b, a_later), (b, a, ~a_later)):
+                np.add.at(links, x, copies[y])
+                np.minimum.at(earliest, x, doc_id[y])
+                later[x[is_later]] = True
     found = links > 0
-    return pd.DataFrame({"key": rows["key"].to_numpy()[found], "links": links[found], "earliest": earliest[found], "later": later[found]})
+    return pa.table({"key": rows["key"].to_numpy()[found], "links": links[found], "earliest": earliest[found], "later": later[found]})
 
 
-def _met(rows: DataFrame, own: str, compare: Callable[[np.ndarray, pd.DataFrame, float], pd.DataFrame], schema: str, similar: float, block: int) -> DataFrame:
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Cut rows that are sorted by word and part into tables of whole groups."""
+    rest: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        word, part = batch["word"].to_numpy(), batch["part"].to_numpy()
+        others = np.flatnonzero((word != word[-1]) | (part != part[-1]))
+        cut = int(others[-1]) + 1 if len(others) else 0
+        if rest and (cut or last != (word[0], part[0])):
+            yield pa.Table.from_batches([*rest, batch.slice(0, cut)])
+            rest = []
+        elif cut:
+            yield pa.Table.from_batches([batch.slice(0, cut)])
+        rest.append(batch.slice(cut))
+        last = (word[-1], part[-1])
+    if rest:
+        yield pa.Table.from_batches(rest)
+
+
+def _met(rows: DataFrame, own: str, compare: Callable[[np.ndarray, pa.Table, float], pa.Table], schema: str, similar: float, block: int) -> DataFrame:
     """Apply ``compare`` to whole groups of rows with the same word; large groups are dealt in pairs of blocks by the column ``own``."""
     hot = stored(rows.groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") > block), "frequent-line-words")
     dealt = rows.join(hot.select("word", F.ceil(F.col("n") / block).alias("blocks")), "word", "left")
@@ -222,36 +309,24 @@ def _met(rows: DataFrame, own: str, compare: Callable[[np.ndarray, pd.DataFrame,
     dealt = dealt.withColumn("at", F.explode(F.when(F.col("blocks").isNull(), once).otherwise(every)))
     dealt = dealt.select("at.part", "at.side", *rows.columns).repartition("word", "part").sortWithinPartitions("word", "part")
 
-    def groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rest: list[pd.DataFrame] = []
-        for batch in batches:
-            if not len(batch):
-                continue
-            last = batch.iloc[-1]
-            whole = int(((batch["word"] != last["word"]) | (batch["part"] != last["part"])).sum())
-            if whole or rest and (rest[-1].iloc[-1][["word", "part"]] != last[["word", "part"]]).any():
-                yield from results([*rest, batch.iloc[:whole]])
-                rest = []
-            rest.append(batch.iloc[whole:])
-        yield from results(rest)
+    def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_groups(batches):
+            word, part = rows["word"].to_numpy(), rows["part"].to_numpy()
+            if len(rows) > 1:
+                group = np.concatenate([[0], np.cumsum((np.diff(word) != 0) | (np.diff(part) != 0))])
+                yield from compare(group, rows, similar).to_batches()
 
-    def results(parts: list[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        if sum(map(len, parts)) > 1:
-            rows = pd.concat(parts, ignore_index=True)
-            yield compare((rows[["word", "part"]].diff().fillna(0) != 0).any(axis=1).cumsum().to_numpy(), rows, similar)
-
-    return dealt.mapInPandas(groups, schema)
+    return dealt.mapInArrow(groups, schema)
 
 
 def _marked(sketches: DataFrame, similar: float, block: int) -> np.ndarray:
     """Marks of all lines that may match another."""
-    prefix = sketches.select((F.col("key").bitwiseAND(MARKS - 1)).cast("int").alias("mark"), "n", "bits", "more_bits", F.size("prefix").alias("size"), F.posexplode("prefix").alias("at", "word"))
-    left = (F.ceil(similar * F.col("n") - 1e-9) - 1 + F.col("size") - F.col("at")).cast("int")
-    close = _met(prefix.select("word", "mark", "n", left.alias("left"), "bits", "more_bits"), "mark", _close_sketches, "mark int", similar, block)
-    packed = close.groupBy(F.shiftright("mark", 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, mark & 63)")).alias("bits")).toArrow()
-    table = np.zeros(MARKS // 64, np.int64)
-    table[packed["at"].to_numpy()] = packed["bits"].to_numpy()
-    return np.unpackbits(table.view(np.uint8), bitorder="little").astype(bool)
+    prefix = sketches.select(F.col("key").bitwiseAND(MARKS - 1).cast("int").alias("mark"), "n", "bits", "more_bits", "prefix", F.posexplode("prefix").alias("at", "word"))
+    left = (F.ceil(similar * F.col("n") - 1e-9) - 1 + F.size("prefix") - F.col("at")).cast("int")
+    earlier = lambda steps: F.when(F.col("at") >= steps, F.get("prefix", F.col("at") - steps)).otherwise(NO_WORD)
+    return _mark_table(
+        _met(prefix.select("word", "mark", "n", left.alias("left"), "bits", "more_bits", earlier(1).alias("before"), earlier(2).alias("second")), "mark", _close_sketches, "mark long", similar, block)
+    )
 
 
 def _without_lines(text: pd.Series, gone: pd.Series) -> pd.Series:
@@ -273,36 +348,43 @@ def remove_repeated_lines(documents: DataFrame, similar: float = SIMILAR, block:
     match one of the document's lines, and ``class_id`` is the smallest doc_id
     that has a match, or the document's own. Blank lines and null or empty
     texts stay as they are. Columns with the names of the counts are replaced.
+
+    Documents without an id come last and take part like all others. Different
+    texts under one id are documents of their own, in a fixed order; rows that
+    repeat both id and text are treated alike, so their lines stay or go in all
+    of them. No documents give no rows.
     """
-    texts = documents.select("doc_id", "text")
+    texts = documents.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), F.xxhash64("text").alias("digest"), "text")
     levels = word_levels(texts)
-    at = F.min(F.struct("doc_id", "line")).alias("at")
+    at = F.min(F.struct("doc_id", "digest", "line")).alias("at")
     sketches = _sketches(texts, levels, similar).groupBy("key").agg(at, F.count("*").alias("copies"), F.any_value(F.struct("n", "bits", "more_bits", "prefix")).alias("of"))
     sketches = stored(sketches.select("key", "at.*", "copies", "of.*"), "line-sketches")
-    marked = text_lines(texts, _marked(sketches, similar, block)).groupBy("key").agg(at, F.count("*").alias("copies"), F.any_value("words").alias("words"))
-    marked = stored(marked.select("key", "at.*", "copies", "words"), "lines-to-verify")
-    links = _met(_prefixes(marked, levels, similar), "key", _matches, "key long, links long, earliest long, later boolean", similar, block)
+    marked = _marked(sketches, similar, block)
+    lines = marked_lines(texts, marked).groupBy("key").agg(at, F.count("*").alias("copies"), F.any_value("words").alias("words"))
+    links = _met(_prefixes(lines.select("key", "at.*", "copies", "words"), levels, marked, similar), "key", _matches, "key long, links long, earliest long, later boolean", similar, block)
     links = links.groupBy(F.col("key").alias("of")).agg(F.sum("links").alias("links"), F.min("earliest").alias("earliest"), F.max("later").alias("later"))
-    known = sketches.where("copies > 1").select("key", F.col("doc_id").alias("first_doc"), F.col("line").alias("first_line"), "copies")
+    known = sketches.where("copies > 1").select("key", *[F.col(c).alias(f"first_{c}") for c in ("doc_id", "digest", "line")], "copies")
     notable = known.join(links, known["key"] == links["of"], "full").select(
-        F.coalesce("key", "of").alias("key"), "first_doc", "first_line", F.coalesce("copies", F.lit(1)).alias("copies"), F.coalesce("links", F.lit(0)).alias("links"), "earliest", F.coalesce("later", F.lit(False)).alias("later")
+        F.coalesce("key", "of").alias("key"), "first_doc_id", "first_digest", "first_line", F.coalesce("copies", F.lit(1)).alias("copies"), F.coalesce("links", F.lit(0)).alias("links"), "earliest", F.coalesce("later", F.lit(False)).alias("later")
     )
-    places = text_lines(texts).join(stored(notable, "repeated-lines"), "key", "left")
-    is_copy = F.coalesce((F.col("first_doc") != F.col("doc_id")) | (F.col("first_line") != F.col("line")), F.lit(False))
-    per_document = places.groupBy("doc_id").agg(
-        F.count("*").alias("n_lines"),
+    notable = stored(notable, "repeated-lines")
+    places = line_places(texts, _mark_table(notable.select(F.col("key").bitwiseAND(MARKS - 1).alias("mark")))).distinct().join(notable, "key", "left")
+    is_copy = F.coalesce(F.struct("first_doc_id", "first_digest", "first_line") != F.struct("doc_id", "digest", "line"), F.lit(False)) & F.col("first_line").isNotNull()
+    per_document = places.groupBy("doc_id", "digest").agg(
+        F.max("n_lines").alias("n_lines"),
         F.collect_list(F.when(is_copy | F.col("later"), F.col("line"))).alias("_gone"),
         F.sum(F.coalesce(F.col("links") + F.col("copies") - 1, F.lit(0))).alias("n_links"),
-        F.min(F.least("doc_id", "first_doc", "earliest")).alias("class_id"),
+        F.min(F.least("doc_id", "first_doc_id", "earliest")).alias("class_id"),
     )
-    per_document = stored(per_document, "lines-to-remove").withColumnRenamed("doc_id", "_of")
-    rows = documents.drop("n_lines", "n_removed", "n_links", "class_id").join(per_document, F.col("doc_id") == F.col("_of"), "left")
+    per_document = stored(per_document, "lines-to-remove").withColumnsRenamed({"doc_id": "_of", "digest": "_digest"})
+    is_of = (F.coalesce("doc_id", F.lit(NO_ID)) == F.col("_of")) & (F.xxhash64("text") == F.col("_digest"))
+    rows = documents.drop("n_lines", "n_removed", "n_links", "class_id").join(per_document, is_of, "left")
     return rows.withColumns(
         {
             "text": F.pandas_udf(_without_lines, "string")("text", "_gone"),
             "n_lines": F.coalesce("n_lines", F.lit(0)),
             "n_removed": F.coalesce(F.size("_gone"), F.lit(0)).cast("long"),
             "n_links": F.coalesce("n_links", F.lit(0)),
-            "class_id": F.coalesce("class_id", "doc_id"),
+            "class_id": F.nullif(F.coalesce("class_id", "doc_id"), F.lit(NO_ID)),
         }
-    ).drop("_gone", "_of")
+    ).drop("_gone", "_of", "_digest")

@@ -291,3 +291,57 @@ def test_very_long_lines(spark):
     rows = [(1, " ".join(words)), (2, " ".join([*words[5:], "new"])), (3, " ".join(words[:70_000]))]
     found = line_duplicates.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r["doc_id"]: r["n_removed"] for r in found} == {1: 0, 2: 1, 3: 0}
+
+
+def test_main_text_of_nested_spans_and_of_deep_pages(spark):
+    page = "<article><p>" + "Plain words here. " * 9 + "<span class='ad'>Buy <span>now</span> cheap</span></article>"
+    assert main_text.main_text(page) == ("Plain words here. " * 9).strip()
+    deep = "<div>word " * 50_000
+    assert main_text.main_text(deep) == "\n".join(["word"] * 50_000)
+    rows = [(2**60 + 1, None, page), (None, "u", page), (None, None, None)]
+    found = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert [(r["page_id"], r["n_chars"]) for r in found] == [(2**60 + 1, 161), (None, 161), (None, 0)]
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no vocabulary files")
+def test_packing_keeps_ids_beside_missing_ones(spark):
+    table = spark.createDataFrame([(2**60 + 1, "a"), (None, "b"), (None, None)], "doc_id long, text string")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    assert sorted((r["doc_id"] or 0, r["doc_tokens"]) for r in packing.pack_documents(table, path).collect()) == [(0, 1), (0, 2), (2**60 + 1, 2)]
+    assert packing.pack_documents(table.limit(0), path).count() == 0
+
+
+def test_near_duplicates_of_texts_that_share_an_id(spark):
+    """Two texts under id 5, each with a copy under another id."""
+    draw = random.Random(4)
+    one, two = (" ".join(draw.choices(WORDS, k=60)) for _ in range(2))
+    rows = [(5, one), (5, two), (1, two), (7, one), (None, one + " more"), (None, "alone here"), (9, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    kept = [r["text"] for r in near_duplicates.without_near_duplicates(table).collect()]
+    assert sum(two == (x or "") for x in kept) == 1 and sum((x or "").startswith(one) for x in kept) == 1 and "alone here" in kept and None in kept and len(kept) == 4
+    assert near_duplicates.duplicate_classes(table.limit(0)).count() == 0
+
+
+EXTRA = "doc_id long, text string, source string, score string, n_links long, class_id string, _copy long, kept string"
+
+
+@pytest.fixture(scope="module")
+def corpus(spark):
+    draw = random.Random(6)
+    line = lambda: " ".join(f"v{draw.randrange(5000)}" for _ in range(12))
+    base = [line() for _ in range(20)]
+    texts = ["\n".join(base), "\n".join([*base[:19], line()]), *["\n".join(line() for _ in range(6)) for _ in range(8)], None, ""]
+    return spark.createDataFrame([(i, x, f"s{i % 2}", "kept", 77, "c", 5, "k") for i, x in enumerate(texts)], EXTRA)
+
+
+@pytest.mark.parametrize("stage", ["line_dedup", "near_dedup", "mixing"])
+def test_pipeline_stage_keeps_columns(spark, corpus, stage):
+    found = dict(corpus_pipeline.STAGES)[stage](spark, corpus, "")
+    assert found.columns == corpus.columns
+    assert {(r["score"], r["n_links"], r["class_id"], r["_copy"], r["kept"]) for r in found.collect()} == {("kept", 77, "c", 5, "k")}
+
+
+def test_near_copies_leave_no_scraps(spark, corpus):
+    """The second text differs from the first in one line of twenty."""
+    left = {r["doc_id"] for r in corpus_pipeline.drop_repeated_lines(spark, corpus, "").collect()}
+    assert left == {*range(12)} - {1}

@@ -13,7 +13,6 @@ one after the last, stays in the text.
 
 from __future__ import annotations
 
-import os
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -21,8 +20,9 @@ from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split())
@@ -62,6 +62,7 @@ class Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.elements = [Element(0, "", frozenset())]
         self.open: list[tuple[str, bool, int]] = [("", False, 0)]
+        self.open_tags: Counter[str] = Counter()
         self.parts: list[tuple[str, int]] = []
         self.tags = 0
         self.lines: list[tuple[list[tuple[str, int]], int, int]] = []
@@ -74,17 +75,27 @@ class Lines(HTMLParser):
 
     def _close(self, names: tuple[str, ...], within: frozenset[str] | None = None) -> None:
         """Close the innermost open element with one of the names, and all that is open in it."""
+        if not any(self.open_tags[x] for x in names):
+            return
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i][0] in names:
-                del self.open[i:]
+                while len(self.open) > i:
+                    self._leave()
                 return
             if within is not None and self.open[i][0] not in within:
                 return
 
+    def _leave(self) -> None:
+        self.open_tags[self.open.pop()[0]] -= 1
+
+    def _enter(self, tag: str, aside: bool, element: int) -> None:
+        self.open.append((tag, aside, element))
+        self.open_tags[tag] += 1
+
     def _open(self, tag: str, attrs: list[tuple[str, str | None]], names: frozenset[str]) -> None:
         _, aside, parent = self.open[-1]
         self.elements.append(Element(parent, tag, names))
-        self.open.append((tag, aside or self._aside(tag, attrs), len(self.elements) - 1))
+        self._enter(tag, aside or self._aside(tag, attrs), len(self.elements) - 1)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
@@ -94,6 +105,8 @@ class Lines(HTMLParser):
             names = beside_names(attrs)
             if tag in INLINE and (names or self._aside(tag, attrs)):
                 self._open(tag, attrs, names)
+            elif tag in INLINE and self.open[-1][0] == tag:
+                self._enter(*self.open[-1])  # so that its end tag does not close the outer one
             return
         self.end_line()
         if tag == "hr":
@@ -105,7 +118,7 @@ class Lines(HTMLParser):
         self._open(tag, attrs, frozenset() if whole else beside_names(attrs))
 
     def _in_article(self) -> bool:
-        return any(x[0] in ARTICLE for x in self.open)
+        return any(self.open_tags[x] for x in ARTICLE)
 
     def _aside(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in ASIDE or tag == "header" and not self._in_article():
@@ -121,7 +134,7 @@ class Lines(HTMLParser):
         self.tags += 1
         if tag in INLINE:
             if self.open[-1][0] == tag:
-                self.open.pop()
+                self._leave()
             return
         self.end_line()
         self._close((tag,))
@@ -206,17 +219,22 @@ def content_lines(page: Lines) -> list[str]:
     smooth = np.convolve(np.pad(ratio, 4, "edge"), kernel / kernel.sum(), "valid")
     content = smooth >= min(smooth.std(), smooth.max())
 
-    paths = []
-    for _, _, element in lines:
-        path = [element]
-        while path[-1]:
-            path.append(page.elements[path[-1]].parent)
-        paths.append(path[::-1])
-    in_article = np.array([any(page.elements[i].tag in ARTICLE for i in path) for path in paths])
-    if 2 * size[content & in_article].sum() > size[content].sum():
-        content = in_article
-    common = os.path.commonprefix([paths[i] for i in np.flatnonzero(content)])
-    return [x[0] for x, path in zip(lines, paths, strict=True) if path[: len(common)] == common]
+    elements = page.elements
+    in_article = [False]
+    for x in elements[1:]:
+        in_article.append(x.tag in ARTICLE or in_article[x.parent])
+    articles = np.array([in_article[element] for _, _, element in lines])
+    if 2 * size[content & articles].sum() > size[content].sum():
+        content = articles
+    # Children come after their parents, so the last element that holds all regions is the smallest.
+    held = np.bincount([lines[i][2] for i in np.flatnonzero(content)], minlength=len(elements)).tolist()
+    for i in range(len(elements) - 1, 0, -1):
+        held[elements[i].parent] += held[i]
+    common = max(i for i, n in enumerate(held) if n == held[0])
+    inside = [common == 0]
+    for i, x in enumerate(elements[1:], 1):
+        inside.append(i == common or inside[x.parent])
+    return [text for text, _, element in lines if inside[element]]
 
 
 def main_text(html: str | None) -> str:
@@ -231,12 +249,14 @@ def main_text(html: str | None) -> str:
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """page_id, url, text and n_chars of every row of ``pages`` (page_id, url, html).
 
-    Repeated pages are extracted alike and other columns are ignored.
+    Repeated pages are extracted alike, and so are pages without an id. Other
+    columns are ignored, and no pages give no rows.
     """
 
-    def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            text = [main_text(x) for x in batch.pop("html")]
-            yield batch.assign(text=text, n_chars=[len(x) for x in text])
+            text = [main_text(x) for x in batch.column("html").to_pylist()]
+            columns = [batch.column("page_id"), batch.column("url"), pa.array(text, pa.string()), pa.array([len(x) for x in text], pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["page_id", "url", "text", "n_chars"])
 
-    return pages.select("page_id", "url", "html").mapInPandas(extract, "page_id long, url string, text string, n_chars long")
+    return pages.select(F.col("page_id").cast("long"), "url", "html").mapInArrow(extract, "page_id long, url string, text string, n_chars long")

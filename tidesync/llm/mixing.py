@@ -100,10 +100,12 @@ def mix_documents(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1),
     """The mixed corpus: every document as often as it is taken, with the input's columns.
 
     Only ids, sources and sizes are written in between; the texts are read
-    once more and never shuffled by source as long as the plan is small.
+    once more and never shuffled by source as long as the plan is small. Null
+    texts and sources, repeated rows and empty tables count as in
+    :func:`mix_report`; a text without words is taken like others of its source.
     """
     sized = stored(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mixing-sizes")
     plan = stored(mixing_plan(sized, weights, share, most), "mixing-plan").withColumnRenamed("source", "of")
     rows = documents.join(plan, documents["source"].eqNullSafe(plan["of"]))
     times = F.explode(F.array_repeat(F.lit(0), copies_taken(plan).cast("int")))
-    return rows.select(*[documents[c] for c in documents.columns], times.alias("_copy")).select(*documents.columns)
+    return rows.select(F.struct(*[documents[c] for c in documents.columns]).alias("row"), times).select("row.*")

@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidesync.llm.components import components
@@ -224,23 +224,39 @@ def _block_links(members: DataFrame, texts: DataFrame, rarity: np.ndarray, simil
     return stay.union(go).join(texts, "doc_id").groupBy("band", "block", "part").applyInPandas(compare, "doc_id long, leader long")
 
 
-def duplicate_classes(documents: DataFrame, similar: float = SIMILAR, block: int = BLOCK_TEXTS) -> DataFrame:
-    """(doc_id, class_id) for every document; class_id is the smallest doc_id of its near duplicates.
+#: Numbers from here on stand for texts whose id is missing or belongs to another text too.
+FURTHER = 1 << 62
 
-    Two documents are in one class if a chain of similar texts joins them.
-    Null, empty and blank texts are classes of their own. Columns other than
-    doc_id and text are ignored; repeated ids give one row each.
+
+def _numbered(rows: DataFrame, digest: Column, shared: DataFrame) -> DataFrame:
+    """Add ``node``, a number of its own for each text: the doc_id, unless an earlier text has it."""
+    own = F.col("doc_id").isNotNull() & (F.col("first_text").isNull() | (F.col("first_text") == digest))
+    other = F.shiftrightunsigned(F.xxhash64("doc_id", digest), 2) + FURTHER
+    joined = rows.join(shared.withColumnRenamed("doc_id", "_shared"), F.col("doc_id") == F.col("_shared"), "left")
+    return joined.withColumn("node", F.when(own, F.col("doc_id")).otherwise(other)).drop("_shared", "first_text")
+
+
+def text_classes(documents: DataFrame, similar: float = SIMILAR, block: int = BLOCK_TEXTS) -> DataFrame:
+    """(doc_id, copy_of, class_id, kept) for every different text of every id, if it has words.
+
+    ``copy_of`` is the text's MD5; ``kept`` marks one text of each class.
     """
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     rarity = word_rarity(texts)
     sampled = stored(band_keys(texts, rarity), "near-duplicate-bands")
-    first = sampled.groupBy("copy_of").agg(F.min("doc_id").alias("copied"), F.count("*").alias("n"), F.any_value("bands").alias("bands"))
+    shared = sampled.where("doc_id is not null").groupBy("doc_id").agg(F.min("copy_of").alias("first_text"), F.max("copy_of").alias("last_text"))
+    shared = stored(shared.where("first_text != last_text").drop("last_text"), "shared-ids")
+    sampled = _numbered(sampled, F.col("copy_of"), shared)
+    first = sampled.groupBy("copy_of").agg(F.min("node").alias("copied"), F.count("*").alias("n"), F.any_value("bands").alias("bands"))
     first = stored(first, "distinct-texts")
     banded = first.select(F.col("copied").alias("doc_id"), F.explode("bands").alias("band"))
     bands = banded.groupBy("band").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("band", "doc_id"), "doc_id"))["doc_id"].alias("leader")).where("n > 1")
     members = stored(banded.join(bands, "band"), "near-duplicate-candidates")
-    needed = members.select("doc_id").distinct()
-    wanted = stored(texts.join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidate-texts")
+    needed = members.select(F.col("doc_id").alias("node")).distinct()
+    # Digests are computed again only where an id is missing or shared.
+    digest = F.when(F.col("doc_id").isNull() | F.col("first_text").isNotNull(), F.md5("text"))
+    wanted = _numbered(texts, digest, shared).join(needed, "node", "left_semi").select(F.col("node").alias("doc_id"), "text")
+    wanted = stored(wanted.dropDuplicates(["doc_id"]), "candidate-texts")
     links = stored(_leader_links(members.where("doc_id != leader").select("doc_id", "leader").distinct(), wanted, rarity, similar), "near-duplicate-links")
 
     groups = components(links)
@@ -253,7 +269,36 @@ def duplicate_classes(documents: DataFrame, similar: float = SIMILAR, block: int
     more = _block_links(placed.join(open_bands, "band", "left_semi"), wanted, rarity, similar, block)
 
     classes = components(links.union(more))
-    copies = sampled.select("doc_id", "copy_of").join(first.where("n > 1").select("copy_of", "copied"), "copy_of", "left")
-    copies = copies.select("doc_id", F.coalesce("copied", "doc_id").alias("copied")).dropDuplicates(["doc_id"])
-    found = copies.join(classes, copies["copied"] == classes["id"], "left").select("doc_id", F.coalesce("component", "copied").alias("class_id"))
-    return documents.select("doc_id").join(found, "doc_id", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
+    copies = sampled.select("doc_id", "node", "copy_of").distinct().join(first.where("n > 1").select("copy_of", "copied"), "copy_of", "left")
+    copies = copies.withColumn("copied", F.coalesce("copied", "node"))
+    found = copies.join(classes, copies["copied"] == classes["id"], "left").withColumn("component", F.coalesce("component", "copied"))
+    ids = sampled.where(F.col("node") >= FURTHER).select(F.col("node").alias("component"), F.col("doc_id").alias("of_component")).distinct()
+    class_id = F.when(F.col("component") < FURTHER, F.col("component")).otherwise(F.coalesce("of_component", "doc_id"))
+    return found.join(ids, "component", "left").select("doc_id", "copy_of", class_id.alias("class_id"), (F.col("node") == F.col("component")).alias("kept"))
+
+
+def _with_classes(documents: DataFrame, classes: DataFrame) -> DataFrame:
+    """All rows of ``documents`` with the columns _class_id and _kept of their text."""
+    found = classes.select(F.col("doc_id").alias("_of"), F.col("copy_of").alias("_copy_of"), F.col("class_id").alias("_class_id"), F.col("kept").alias("_kept"))
+    own = F.col("doc_id").eqNullSafe(F.col("_of")) & (F.md5("text") == F.col("_copy_of"))
+    return documents.join(found, own, "left").drop("_of", "_copy_of")
+
+
+def duplicate_classes(documents: DataFrame, similar: float = SIMILAR, block: int = BLOCK_TEXTS) -> DataFrame:
+    """(doc_id, class_id) for every row; class_id is the smallest doc_id of its near duplicates.
+
+    Two documents are in one class if a chain of similar texts joins them.
+    Null, empty and blank texts are classes of their own. Columns other than doc_id and text are ignored.
+
+    Different texts under one id are documents of their own, as are texts
+    without an id; rows that repeat both id and text get the same result. A class
+    in which no document has an id has none either. No documents give no rows.
+    """
+    rows = _with_classes(documents.select("doc_id", "text"), text_classes(documents, similar, block))
+    return rows.select("doc_id", F.when(F.col("_kept").isNull(), F.col("doc_id")).otherwise(F.col("_class_id")).alias("class_id"))
+
+
+def without_near_duplicates(documents: DataFrame, similar: float = SIMILAR, block: int = BLOCK_TEXTS) -> DataFrame:
+    """One document of each class of near duplicates, with all its columns, and one row of each repeated document."""
+    rows = _with_classes(documents, text_classes(documents, similar, block)).where(F.coalesce("_kept", F.lit(True)))
+    return rows.withColumn("_digest", F.md5("text")).dropDuplicates(["doc_id", "_digest"]).select(*[F.col(f"`{c}`") for c in documents.columns])

@@ -20,7 +20,7 @@ import zlib
 from array import array
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -72,20 +72,21 @@ PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 def tokenised_pieces(documents: DataFrame, tokenizer_path: str, window: int = WINDOW) -> DataFrame:
     """Cut every document's ids, with the end mark, into full windows and a rest."""
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encode = ByteBpe(tokenizer_path)
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+            rows: list[tuple[int, ...]] = []
+            for number, text in enumerate(batch.column("text").to_pylist()):
                 ids = encode(text or "")
                 ids.append(END_ID)
                 for start in range(0, len(ids), window):
                     piece = ids[start : start + window]
-                    rows.append((doc_id, start, len(piece), zlib.crc32(piece), len(ids)))
-            yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
+                    rows.append((number, start, len(piece), zlib.crc32(piece), len(ids)))
+            number, *columns = (pa.array(x, pa.int64()) for x in (zip(*rows, strict=True) if rows else [()] * 5))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(number), *columns], [x.split()[0] for x in PIECES.split(", ")])
 
-    return documents.select("doc_id", "text").mapInPandas(cut, PIECES)
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
 
 
 class OpenWindows:
@@ -150,12 +151,12 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, window: int = WIND
     pieces = stored(tokenised_pieces(documents, tokenizer_path, window), "pieces")
     groups = pieces.count() // group_pieces + 1
 
-    def pack(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["length", "doc_id", "start"], ascending=[False, True, True], ignore_index=True)
-        placed = best_fit_decreasing(rows["length"].tolist(), window)
-        rows["sequence_id"] = [number * groups + group for (number, _), group in zip(placed, rows.pop("packing_group"), strict=True)]
-        rows["offset"] = [offset for _, offset in placed]
-        return rows
+    def pack(rows: pa.Table) -> pa.Table:
+        group = rows["packing_group"][0].as_py()
+        rows = rows.drop_columns("packing_group").sort_by([("length", "descending"), ("doc_id", "ascending"), ("start", "ascending"), ("ids_crc32", "ascending")])
+        placed = best_fit_decreasing(rows["length"].to_pylist(), window)
+        rows = rows.append_column("sequence_id", pa.array([number * groups + group for number, _ in placed], pa.int64()))
+        return rows.append_column("offset", pa.array([offset for _, offset in placed], pa.int64()))
 
-    dealt = pieces.withColumn("packing_group", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)))
-    return dealt.groupBy("packing_group").applyInPandas(pack, f"{PIECES}, sequence_id long, offset long")
+    dealt = pieces.withColumn("packing_group", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(groups)))
+    return dealt.groupBy("packing_group").applyInArrow(pack, f"{PIECES}, sequence_id long, offset long")

@@ -8,7 +8,7 @@ executor never repeats an earlier step.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidesync.llm import line_duplicates, mixing, near_duplicates, packing, queries, toxicity
@@ -16,27 +16,45 @@ from tidesync.llm.storage import stored
 from tidesync.sources.tables import read_table
 
 
+#: A document with a smaller share of its text left than this repeats earlier ones and goes as a whole.
+LEAST_LEFT = 0.2
+
+
+def _beside(docs: DataFrame) -> DataFrame:
+    """doc_id, text and all other columns in one, so that none clashes with what an operator adds."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(*others, F.lit(0).alias("_")).alias("_others"))
+
+
+def _restored(rows: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
+    """The columns of ``docs`` again, some of them ``changed``."""
+    value = lambda c: F.col(c) if c in ("doc_id", "text") else F.col("_others")[c]
+    return rows.select(*[changed.get(c, value(c)).alias(c) for c in docs.columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that the toxicity model rejects."""
-    scored = toxicity.score_documents(docs, queries.toxicity_model(spark, sf_dir))
-    return scored.where(F.col("score") < toxicity.TOXIC_FROM).select(*docs.columns)
+    scored = toxicity.score_documents(_beside(docs), queries.toxicity_model(spark, sf_dir))
+    return _restored(scored.where(F.col("score") < toxicity.TOXIC_FROM), docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take repeated lines out of the texts, and leave out documents that lose all their lines."""
-    cleaned = line_duplicates.remove_repeated_lines(docs)
-    left = cleaned.where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_lines")))
-    return left.withColumn("n_chars", F.when(F.col("n_removed") == 0, F.col("n_chars")).otherwise(F.length("text"))).select(*docs.columns)
+    """Take repeated lines out of the texts, and leave out documents of which hardly anything is left.
 
+    Those are near copies of earlier documents: without this, each would stay as
+    the few lines in which it differs.
+    """
+    before = _beside(docs).withColumn("_size", F.length("text"))
+    cleaned = line_duplicates.remove_repeated_lines(before)
+    left = cleaned.where((F.col("n_removed") == 0) | (F.length("text") >= F.greatest(LEAST_LEFT * F.col("_size"), F.lit(1))))
+    if "n_chars" not in docs.columns:
+        return _restored(left, docs)
+    return _restored(left, docs, n_chars=F.when(F.col("n_removed") == 0, F.col("_others.n_chars")).otherwise(F.length("text")))
 
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of every group of near duplicates, and one row of each repeated document.
 
-    Documents without an id stay; only exact copies among them are left out.
-    """
-    kept = near_duplicates.duplicate_classes(docs.where("doc_id is not null")).where("doc_id = class_id").select("doc_id").distinct()
-    left = docs.join(kept, "doc_id", "left_semi").select(*docs.columns).union(docs.where("doc_id is null"))
-    return left.withColumn("digest", F.md5("text")).dropDuplicates(["doc_id", "digest"]).select(*docs.columns)
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of every group of near duplicates, and one row of each repeated document."""
+    return near_duplicates.without_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

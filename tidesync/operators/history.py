@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from tidesync.functions.values import error_signature, seconds_between
 from tidesync.functions.watermark import watermark_less
-from tidesync.operators.sequence import prefix_sums, previous_row, top_k_per_group
+from tidesync.operators.sequence import next_order, prefix_sums, previous_row, top_k_per_group
 
 TABLE = ["source_alias", "source_schema", "source_table"]
 
@@ -567,3 +567,23 @@ def plan_parallel_sync(manifest: DataFrame, runs: DataFrame, workers: int = 4) -
     share = F.sum("expected_seconds").over(Window.partitionBy("source_alias")) / workers
     worker = F.when(share > 0, F.least(F.floor(starts / share) + 1, F.lit(workers))).otherwise(1)
     return tables.select(*ids, "expected_seconds", worker.cast("int").alias("worker"))
+
+
+def waits_for_success(runs: DataFrame) -> DataFrame:
+    """Every time span in which a table waited for its next successful run.
+
+    A wait begins (``waits_from``) when a table is first started and whenever it
+    succeeds, and ends with its next success (``resolved_at``, NULL if there is
+    none yet). ``failed_runs`` counts the failures that ended in between.
+
+    Successes are numbered along each table's time, so every run finds its wait
+    by its number, and a table with very many runs is spread over many tasks.
+    """
+    once = distinct_runs(runs)
+    ended = once.select(*TABLE, F.col("finished_at").alias("t"), (F.col("status") == "ok").cast("long").alias("begins"), (F.col("status") == "error").cast("long").alias("failed"))
+    started = once.groupBy(*TABLE).agg(F.min("started_at").alias("t")).select(*TABLE, "t", F.lit(1).cast("long").alias("begins"), F.lit(0).cast("long").alias("failed"))
+    events = ended.union(started).groupBy(*TABLE, F.unix_micros("t").alias("t")).agg(F.max("begins").alias("begins"), F.sum("failed").alias("failed"))
+    numbered = prefix_sums(events, TABLE, "t", {"wait": F.col("begins")}, buckets=64)
+    waits = numbered.where("wait > 0").groupBy(*TABLE, "wait").agg(F.min("t").alias("t"), F.sum("failed").alias("failed_runs"))
+    followed = next_order(waits, TABLE, "t", buckets=64, name="next")
+    return followed.select(*TABLE, F.timestamp_micros("t").alias("waits_from"), F.timestamp_micros("next").alias("resolved_at"), "failed_runs")

@@ -202,7 +202,17 @@ SELECT w.source_alias, w.source_schema, w.source_table, w.location, w.seq, w.fin
 FROM w WHERE w.location NOT IN (SELECT location FROM cur)
   AND w.finished_at < TIMESTAMPTZ '2026-06-15 10:00:00+00' - INTERVAL 24 HOUR"""
 
+OVERDUE_ALERTS_STREAM_SQL = """WITH d AS (SELECT DISTINCT ON (seq) * FROM sync_runs),
+b AS (SELECT source_alias, source_schema, source_table, finished_at AS t FROM d WHERE status = 'ok'
+  UNION SELECT source_alias, source_schema, source_table, min(started_at) FROM d GROUP BY ALL),
+w AS (SELECT b.*, t + INTERVAL 2 HOUR AS overdue_since, lead(t) OVER (PARTITION BY source_alias, source_schema, source_table ORDER BY t) AS resolved_at FROM b)
+SELECT source_alias, source_schema, source_table, overdue_since, resolved_at,
+  (SELECT count(*) FROM d WHERE d.status = 'error' AND d.source_alias = w.source_alias AND d.source_schema = w.source_schema AND d.source_table = w.source_table
+     AND d.finished_at >= w.t AND (w.resolved_at IS NULL OR d.finished_at < w.resolved_at)) AS failed_runs
+FROM w WHERE overdue_since < coalesce(resolved_at, (SELECT max(finished_at) FROM d))"""
+
 SQL = {
+    "overdue_alerts_stream": OVERDUE_ALERTS_STREAM_SQL,
     "fold_state": FOLD_STATE_SQL,
     "state_report": STATE_REPORT_SQL,
     "recent_runs": RECENT_RUNS_SQL,

@@ -21,7 +21,7 @@ from tidesync.sources.runlog import RunLog
 from tidesync.sources.shared_replica import SharedReplica
 from tidesync.sources.sinks import ReplicaStore
 from tidesync.sources.tables import read_table
-from tidesync.streaming import alerts, ingest
+from tidesync.streaming import alerts, ingest, overdue
 from tidesync.streaming.replica_stream import StreamTarget, current_replica
 from tidesync.streaming.replica_stream import sync_stream as start_replica_stream
 
@@ -128,3 +128,12 @@ def run_alerts_stream(spark: SparkSession, folder: str) -> DataFrame:
     query = alerts.run_alerts(spark, stream_glob(folder, "sync_runs"), runs.schema, f"{work}/alerts", f"{work}/checkpoint")
     query.awaitTermination()
     return alerts.read_alerts(spark, f"{work}/alerts", 3)
+
+
+def overdue_alerts_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Tables whose next successful run did not arrive within two hours, from the run log read as a stream."""
+    ensure_utc(spark)
+    work = new_work_dir(spark, "overdue")
+    schema = read_table(spark, folder, "sync_runs").schema
+    overdue.watch_runs(spark, stream_glob(folder, "sync_runs"), schema, f"{work}/state", f"{work}/checkpoint").awaitTermination()
+    return overdue.read_overdue(spark, f"{work}/state")

@@ -25,6 +25,7 @@ from tidesync.operators import history as h
 from tidesync.operators import merge as m
 from tidesync.operators import transform as tr
 from tidesync.operators.sampling import key_drawn, partition_bounds
+from tidesync.plans import repair
 from tidesync.plans import sync as jobs
 from tidesync.session import ensure_utc, new_work_dir
 from tidesync.sources import sinks
@@ -416,3 +417,17 @@ def log_runs(spark: SparkSession, folder: str) -> DataFrame:
         "incremental_column", "last_value", "last_value_column", "status", "rows_loaded",
         "rows_deleted", "error_message",
     )
+
+
+def repair_replica(spark: SparkSession, folder: str) -> DataFrame:
+    """The invoice replica once it matches its source again, apart from values that do not fit."""
+    ensure_utc(spark)
+    work = new_work_dir(spark, "repair")
+    src, current = _source(spark, folder), _replica(spark, folder)
+    result = repair.repair_replica(
+        spark, src, INVOICES, KEY, COMPARED, current, _fresh_log(spark, folder, work), sinks.ReplicaStore(f"{work}/replicas"),
+        MANUAL_RUN_ID, f"{work}/quarantine", RUN_TIME,
+    )
+    if result.status != "ok":
+        raise RuntimeError(result.log_row["error_message"])
+    return _current_or_unchanged(spark, result, current, tr.normalize_columns(src).schema)

@@ -201,7 +201,16 @@ SELECT * FROM final WHERE id IN (SELECT id FROM invoices UNION SELECT id FROM v0
     "WITH v AS", "WITH v0 AS (SELECT id FROM invoice_changes WHERE id IS NOT NULL AND updated_at IS NOT NULL),\nv AS", 1
 )
 
+REPAIR_REPLICA_SQL = f"""WITH rec AS ({RECONCILE_REPLICA_SQL}),
+redo AS (SELECT * FROM invoices WHERE id IN (SELECT id FROM rec WHERE kind <> 'extra') AND (total IS NULL OR abs(total) < 10000000000))
+SELECT {REPLICA_COLS}, CAST(NULL AS VARCHAR) AS currency
+FROM invoices_replica r WHERE r.id NOT IN (SELECT id FROM redo) AND r.id NOT IN (SELECT id FROM rec WHERE kind = 'extra')
+UNION ALL
+SELECT {SRC_AS_REPLICA}, r.legacy_code, s.created_at, s.updated_at, {LINEAGE}, s.currency
+FROM redo s LEFT JOIN invoices_replica r ON r.id = s.id"""
+
 SQL = {
+    "repair_replica": REPAIR_REPLICA_SQL,
     "scan_table": SCAN_TABLE_SQL,
     "scan_pushdown": SCAN_PUSHDOWN_SQL,
     "distinct_keys": DISTINCT_KEYS_SQL,

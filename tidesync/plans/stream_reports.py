@@ -8,7 +8,6 @@ the session's checkpoint folder, and returns the job's result table.
 
 from __future__ import annotations
 
-import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +21,7 @@ from tidesync.sources.shared_replica import SharedReplica
 from tidesync.sources.sinks import ReplicaStore
 from tidesync.sources.tables import read_table
 from tidesync.streaming import alerts, ingest, overdue
-from tidesync.streaming.replica_stream import StreamTarget, current_replica
-from tidesync.streaming.replica_stream import sync_stream as start_replica_stream
+from tidesync.streaming.replica_stream import StreamTarget
 
 
 def stream_glob(folder: str, name: str) -> str:
@@ -52,13 +50,21 @@ def run_replica_stream(
     start: DataFrame,
     work: str,
     key_snapshot=None,
-    synced_at: dt.datetime | None = None,
 ) -> DataFrame:
-    """Run the invoice replica stream over ``feed_path`` until it has caught up."""
+    """Run the invoice replica stream over ``feed_path`` until it has caught up.
+
+    The stream's state is kept under ``work``, so a later call with the same
+    folder goes on where this one ends. Each batch stores its changes beside the
+    replica. A key snapshot is read once all changes are stored.
+    """
     target = replica_stream_target(spark, work)
-    query = start_replica_stream(spark, feed_path, feed_schema, start, target, synced_at, key_snapshot)
-    query.awaitTermination()
-    return current_replica(spark, target, start)
+    replica = SharedReplica(spark, f"{work}/shared", KEY, CURSOR)
+    if replica.snapshot() is None:
+        replica.create(start, parts=16)
+    stream_shared(spark, feed_path, feed_schema, target, replica).awaitTermination()
+    if key_snapshot is not None:
+        replica.drop_missing(key_snapshot())
+    return replica.read()
 
 
 def sync_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,7 +78,7 @@ def sync_stream(spark: SparkSession, folder: str) -> DataFrame:
 def sync_stream_with_deletes(spark: SparkSession, folder: str) -> DataFrame:
     """As sync_stream, also dropping ids absent from the source and the feed's valid rows.
 
-    The key snapshot is read when the batch is applied, after its rows.
+    The key snapshot is read after the rows of the feed.
     """
     ensure_utc(spark)
     feed = read_table(spark, folder, "invoice_changes")

@@ -30,10 +30,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidesync.operators.changes import newest_per_key
-from tidesync.operators.merge import upsert_newer
+from tidesync.operators.merge import deleted_rows, drop_keys, upsert_newer
 from tidesync.operators.transform import merged_schema
 from tidesync.sources.sinks import nullable
-from tidesync.sources.tables import LANDED
+from tidesync.sources.tables import LANDED, remove_own_folder
 
 _PART = "part_of_key"
 _one_at_a_time = threading.Lock()
@@ -209,6 +209,24 @@ class SharedReplica:
 
         return self.commit(change)
 
+    def drop_missing(self, there: DataFrame) -> Snapshot:
+        """Remove the rows whose key is not in ``there``, a snapshot of all keys of the source."""
+        while True:
+            base = self.snapshot()
+            stage = f"{self.root}/vanished/{uuid.uuid4().hex}"
+            deleted_rows(self.rows(base).select(*self.key), there, self.key).write.parquet(stage)
+            gone = self.spark.read.parquet(stage)
+            touched = self.parts_of(gone, len(base.parts))
+            try:
+                if not touched:
+                    return base
+                touched |= self.changed_parts(base)
+                return self.replace_parts(base, touched, drop_keys(self.rows(base, touched), gone, self.key))
+            except Outdated:
+                continue
+            finally:
+                remove_own_folder(self.spark, stage)
+
     def fold(self) -> Snapshot:
         """Merge all changes into the parts they belong to. Others may go on meanwhile."""
         while True:

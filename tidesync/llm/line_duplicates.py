@@ -46,7 +46,8 @@ NO_WORD = -1
 #: Words in one batch of lines that are sent to their groups.
 ROWS_WORDS = 1 << 20
 #: Lines that may have a match, and the words by which they met, are marked in a table of fixed size.
-MARKS = 1 << 27
+MARK_BITS = 26
+MARKS = 1 << MARK_BITS
 #: Place of documents without an id: after all others.
 NO_ID = (1 << 63) - 1
 SKETCH = "key long, doc_id long, digest long, line int, n int, bits long, more_bits long, prefix array<int>"
@@ -75,7 +76,7 @@ def _mark(key: np.ndarray) -> np.ndarray:
 
 def _word_mark(mark: np.ndarray, word: np.ndarray) -> np.ndarray:
     """The mark of a line in the group of one of its words."""
-    return (mix(mark.astype(np.uint64) << np.uint64(32) | (word.astype(np.int64) & 0xFFFFFFFF).astype(np.uint64)) >> np.uint64(37)).astype(np.int64)
+    return (mix(mark.astype(np.uint64) << np.uint64(32) | (word.astype(np.int64) & 0xFFFFFFFF).astype(np.uint64)) >> np.uint64(64 - MARK_BITS)).astype(np.int64)
 
 
 def _is_marked(table: np.ndarray, mark: np.ndarray) -> np.ndarray:

@@ -63,6 +63,8 @@ def swap_terms(text: str, groups: tuple[tuple[str, ...], ...] = IDENTITY_TERMS)
     return swapped if n else None
 
 
+#: Texts are scored in runs of about this many bytes, which bounds the memory of a task.
+SCORED_BYTES = 1 << 18
 _LOWER = np.arange(256, dtype=np.uint64)
 _LOWER[ord("A") : ord("Z") + 1] += np.uint64(32)
 _LOWER[[*range(0x09, 0x0E)]] = 32
@@ -218,7 +220,7 @@ def _fitted(features: DataFrame, scale: np.ndarray) -> Model:
 def text_scores(model: Model, texts: pa.Array) -> np.ndarray:
     """Scores from 0 to 1 of a column of texts; null counts as empty."""
     found = []
-    for _, raw, starts in blocks(texts):
+    for _, raw, starts in blocks(texts, SCORED_BYTES):
         slots, first = _runs(raw, starts)
         sums = np.concatenate([[0.0], np.cumsum(model.weights[slots], dtype=np.float64)])[first]
         found.append((sums[1:] - sums[:-1]) / np.sqrt(np.maximum(1, first[1:] - first[:-1])))

@@ -25,7 +25,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -330,14 +329,17 @@ def _marked(sketches: DataFrame, similar: float, block: int) -> np.ndarray:
     )
 
 
-def _without_lines(text: pd.Series, gone: pd.Series) -> pd.Series:
-    def kept(text: str | None, gone: np.ndarray | None) -> str | None:
-        if text is None or gone is None or not len(gone):
+def _without_lines(text: pa.Array, gone: pa.Array) -> pa.Array:
+    """Texts without the lines of the given numbers, a few hundred texts at a time."""
+
+    def kept(text: str | None, gone: list[int] | None) -> str | None:
+        if text is None or not gone:
             return text
-        drop = set(gone.tolist())
+        drop = set(gone)
         return "\n".join(x for i, x in enumerate(text.split("\n")) if i not in drop)
 
-    return pd.Series([kept(t, g) for t, g in zip(text, gone, strict=True)], dtype=object)
+    parts = [pa.array(map(kept, text.slice(i, 256).to_pylist(), gone.slice(i, 256).to_pylist()), pa.string()) for i in range(0, len(text), 256)]
+    return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
 
 def remove_repeated_lines(documents: DataFrame, similar: float = SIMILAR, block: int = BLOCK_LINES) -> DataFrame:
@@ -380,9 +382,10 @@ def remove_repeated_lines(documents: DataFrame, similar: float = SIMILAR, block:
     per_document = stored(per_document, "lines-to-remove").withColumnsRenamed({"doc_id": "_of", "digest": "_digest"})
     is_of = (F.coalesce("doc_id", F.lit(NO_ID)) == F.col("_of")) & (F.xxhash64("text") == F.col("_digest"))
     rows = documents.drop("n_lines", "n_removed", "n_links", "class_id").join(per_document, is_of, "left")
+    changes = F.size("_gone") > 0  # the other texts stay where they are
     return rows.withColumns(
         {
-            "text": F.pandas_udf(_without_lines, "string")("text", "_gone"),
+            "text": F.when(changes, F.arrow_udf(_without_lines, "string")(F.when(changes, F.col("text")), "_gone")).otherwise(F.col("text")),
             "n_lines": F.coalesce("n_lines", F.lit(0)),
             "n_removed": F.coalesce(F.size("_gone"), F.lit(0)).cast("long"),
             "n_links": F.coalesce("n_links", F.lit(0)),

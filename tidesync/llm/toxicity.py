@@ -234,8 +234,8 @@ def score_documents(documents: DataFrame, model: Model) -> DataFrame:
     """
     weights, bias = model.weights, model.bias
 
-    @F.pandas_udf("double")
-    def score(text: pd.Series) -> pd.Series:
-        return pd.Series(text_scores(Model(weights, bias), pa.Array.from_pandas(text, type=pa.string())))
+    @F.arrow_udf("double")
+    def score(text: pa.Array) -> pa.Array:
+        return pa.array(text_scores(Model(weights, bias), text))
 
     return documents.withColumn("score", score("text"))

@@ -154,6 +154,16 @@ def test_license_tags_grants_and_short_names(spark):
         "It links with LGPL code": "lgpl",
         "Files are GPLv3": "gpl-3",
         "The disc is committed to its owner": "",
+        "Apache 2.4 web server crashed": "",
+        "The Apache helicopter": "",
+        "EPL 2 results": "",
+        "Licensed under the Apache 2.0 terms": "apache-2",
+        "License: EPL-2.0": "epl-2",
+        "a BSD licensed driver": "bsd",
+        "Altered source versions must be plainly marked as such, and must not be misrepresented as being the original software.": "zlib",
+        "If a copy of the MPL was not distributed with this file, You can obtain one at": "mpl-2",
+        "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3": "gpl-3",
+        "This is covered by the Server Side Public License": "sspl",
     }
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r["doc_id"]: r for r in licenses.scan_licenses(table).collect()}
@@ -161,6 +171,27 @@ def test_license_tags_grants_and_short_names(spark):
     assert all((found[i]["score"] > 0) == bool(label) for i, label in enumerate(texts.values()))
 
 
+PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+
+
+def test_license_phrases_equal_a_plain_count(spark):
+    draw = random.Random(8)
+    parts = [*PHRASES, "under", "the", "MIT", "License", "cc", "by", "nc", "é", "version 2", "apache"]
+    texts = [None, "", " .,- ", *(draw.choice([" ", "-", ", "]).join(draw.choices(parts, k=draw.randint(1, 40))) for _ in range(80))]
+    texts += [texts[-1], "cc by nc " * 20_000]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r for r in licenses.scan_licenses(table).collect()}
+    assert len(found) == len(texts)
+    for i, text in enumerate(texts):
+        lower = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower)
+        places = [(at, label) for p, label in PHRASES.items() for at in range(len(words)) if words[at : at + len(p.split())] == p.split()]
+        r, starts = found[i], [at for at, _ in places]
+        assert (r["n_words"], r["n_base"], r["first_word"], r["last_word"]) == (len(words), len(places), min(starts, default=None), max(starts, default=None))
+        assert r["base_labels"] == ",".join(sorted({label for _, label in places})) and 0 <= r["score"] <= 1
+    assert licenses.scan_licenses(table.limit(0)).count() == 0
+
+
 def test_mix_reaches_targets(documents, texts):
     rows = mixing.mix_report(documents).collect()
     assert len(rows) == len(texts) and all(r["taken"] <= 2 * r["size"] for r in rows)
@@ -191,15 +222,51 @@ def record(payload: bytes, number: int) -> bytes:
 
 
 def test_reader_recovers_after_damage():
-    """The damage is made for this test: a changed payload, and a compressed member cut short."""
+    """The damage is made for this test: a changed payload, and a compressed member that lost its end but no record."""
     good = [record(f"page {i}".encode(), i) for i in range(4)]
     data = good[0] + good[1].replace(b"page 1", b"pagE 1") + good[2] + gzip.compress(good[0])[:-9] + gzip.compress(good[3])
     found = list(warc.read_records(data))
-    assert [x["payload"] for x in found if "payload" in x] == [b"page 0", b"page 2", b"page 3"]
+    assert [x["payload"] for x in found if "payload" in x] == [b"page 0", b"page 2", b"page 0", b"page 3"]
     assert [(x["position"], x["length"]) for x in found if x.get("problem")][0] == (len(good[0]), len(good[1]))
     assert sum(x["length"] for x in found) == len(data)
 
 
+def test_reader_keeps_records_before_the_damage_in_a_member():
+    """The archives are cut and changed for this test."""
+    pages = [record(random.Random(i).randbytes(300), i) for i in range(50)]
+    member = gzip.compress(b"".join(pages))
+    numbers = lambda found: [int(x["record_id"][10:-1]) for x in found if "payload" in x]
+    cut = list(warc.read_records(member[:-20]))
+    assert numbers(cut)[:49] == list(range(49))
+    assert [(x["position"], x["length"], x["problem"]) for x in cut if x.get("problem")] == [(0, len(member) - 20, "compressed data is cut off")]
+    changed = bytearray(member)
+    changed[len(member) // 2] ^= 255
+    found = list(warc.read_records(bytes(changed) + gzip.compress(record(b"next", 50))))
+    assert numbers(found)[:20] == list(range(20)) and numbers(found)[-1] == 50
+    assert [(x["position"], x["length"]) for x in found if x.get("problem")] == [(0, len(member))]
+
+
+def test_gaps_of_archives_are_logged(spark, scratch):
+    """The second record is damaged for this test."""
+    os.makedirs(f"{scratch}/damaged")
+    with open(f"{scratch}/damaged/a.warc", "wb") as f:
+        f.write(record(b"one", 1) + record(b"two", 2).replace(b"two", b"tow") + record(b"three", 3))
+    entries = warc.read_archives(spark, f"{scratch}/damaged")
+    assert {r["page_id"] for r in warc.archived_pages(entries, f"{scratch}/gaps").collect()} == {1, 3}
+    gap = spark.read.json(f"{scratch}/gaps").collect()
+    assert [(r["position"], r["length"], r["problem"]) for r in gap] == [(len(record(b"one", 1)), len(record(b"two", 2)), "payload digest differs")]
+
+
+def test_archives_of_no_pages_and_of_repeated_and_very_long_ones(spark, scratch):
+    schema = "page_id long, url string, html string"
+    warc.write_archives(spark.createDataFrame([], schema), f"{scratch}/none")
+    assert warc.archived_pages(warc.read_archives(spark, f"{scratch}/none")).count() == 0
+    long = "long page " * 300_000
+    warc.write_archives(spark.createDataFrame([(1, "a", long), (1, "a", long), (2, "b", "short")], schema), f"{scratch}/some")
+    found = warc.archived_pages(warc.read_archives(spark, f"{scratch}/some")).collect()
+    assert sorted((r["page_id"], r["payload_bytes"], r["record_type"]) for r in found) == [(1, len(long), "response")] * 2 + [(2, 5, "response")]
+
+
 def test_archive_round_trip(spark, scratch):
     rows = [(1, "http://a", "x" * 1000), (2, None, "x" * 1000), (3, "http://b c", "é\r\n\r\nWARC/1.1"), (4, "http://c", None)]
     warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{scratch}/archives")

@@ -37,7 +37,7 @@ FAMILIES = (
     ("lgpl", "library", ("gnu library general public licen[cs]e",), ("2",)),
     ("gfdl", "documentation", ("gnu free documentation licen[cs]e",), ("1 1", "1 2", "1 3")),
     ("gpl", "general", ("gnu general public licen[cs]e", "general public licen[cs]e"), ("1", "2", "3")),
-    ("apache", "apache", ("apache [software] licen[cs]e", "apache"), ("1", "1 1", "2")),
+    ("apache", "apache", ("apache [software] licen[cs]e",), ("1", "1 1", "2")),
     ("mpl", "mozilla", ("mozilla public licen[cs]e",), ("1", "1 1", "2")),
     ("epl", "eclipse", ("eclipse public licen[cs]e",), ("1", "2")),
     ("eupl", "european", ("european union public licen[cs]e",), ("1", "1 1", "1 2")),
@@ -67,16 +67,66 @@ FAMILIES = (
 #: Identifiers in SPDX tags, in words, where they are not the family's label.
 IDENTIFIERS = {"bsd-2": "bsd 2 clause", "bsd-3": "bsd 3 clause", "psf": "(?:psf|python)"}
 
-#: Sentences of licence texts that do not name their licence, with keyword and label.
+#: Licences with one name and no versions to tell apart, by keyword and label.
+NAMES = (
+    ("server side public license", "server", "sspl"),
+    ("elastic license", "elastic", "elastic"),
+    ("commons clause", "clause", "commons-clause"),
+    ("universal permissive license", "permissive", "upl"),
+    ("common public attribution license", "attribution", "cpal"),
+    ("reciprocal public license", "reciprocal", "rpl"),
+    ("latex project public license", "latex", "lppl"),
+    ("educational community license", "educational", "ecl"),
+    ("eclipse distribution license", "eclipse", "bsd-3"),
+    ("netscape public license", "netscape", "npl"),
+    ("ibm public license", "ibm", "ipl"),
+    ("q public license", "q", "qpl"),
+    ("sleepycat license", "sleepycat", "sleepycat"),
+    ("blue oak model license", "oak", "blueoak"),
+    ("polyform noncommercial license", "polyform", "polyform-noncommercial"),
+    ("w3c software [and] [document] [notice] [and] license", "w3c", "w3c"),
+    ("ncsa open source license", "ncsa", "ncsa"),
+    ("open government licence", "government", "ogl"),
+    ("open rail m", "rail", "openrail"),
+    ("cecill [free] [software] licen[cs]e", "cecill", "cecill"),
+)
+
+#: Sentences that stand in licence texts and file headers, with keyword and label.
 GRANTS = (
     ("permission to use copy modify and [or] distribute this software for any purpose with or without fee is hereby granted", "hereby", "isc"),
+    ("permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted", "hereby", "postgresql"),
+    ("permission to use copy modify [and] distribute [and] [sell] this software and its documentation for any purpose [and] [is] [hereby] [granted] without fee", "documentation", "hpnd"),
     ("permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files", "hereby", "mit"),
+    ("this permission notice shall be included in all copies or substantial portions of the software", "substantial", "mit"),
     ("permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation", "hereby", "bsl-1"),
     ("in no event will the authors be held liable for any damages arising from the use of this software", "liable", "zlib"),
+    ("altered source versions must be plainly marked as such and must not be misrepresented as being the original software", "misrepresented", "zlib"),
     ("this is free and unencumbered software released into the public domain", "unencumbered", "unlicense"),
+    ("anyone is free to copy modify publish use compile sell or distribute this software", "compile", "unlicense"),
     ("do what the fuck you want to public licen[cs]e", "fuck", "wtfpl"),
     ("names of its contributors may be used to endorse or promote products", "endorse", "bsd-3"),
+    ("all advertising materials mentioning features or use of this software must display the following acknowledge?ment", "advertising", "bsd-4"),
+    ("the views and conclusions contained in the software and documentation are those of the authors", "conclusions", "bsd-2"),
+    ("unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis", "applicable", "apache-2"),
+    ("this product includes software developed by the apache software foundation", "apache", "apache-1.1"),
+    ("if a copy of the mpl was not distributed with this file you can obtain one at", "mpl", "mpl-2"),
+    ("gnu affero general public license as published by the free software foundation [either] version 3", "affero", "agpl-3"),
+    ("gnu lesser general public license as published by the free software foundation [either] version 2 1", "lesser", "lgpl-2.1"),
+    ("gnu lesser general public license as published by the free software foundation [either] version 3", "lesser", "lgpl-3"),
+    ("gnu library general public license as published by the free software foundation [either] version 2", "library", "lgpl-2"),
+    ("gnu general public license as published by the free software foundation [either] version 2", "gnu", "gpl-2"),
+    ("gnu general public license as published by the free software foundation [either] version 3", "gnu", "gpl-3"),
+    ("copying and distribution of this file with or without modification are permitted in any medium without royalty", "royalty", "fsfap"),
+    ("this product includes software developed by the openssl project for use in the openssl toolkit", "openssl", "openssl"),
+    ("this product includes php software freely available from", "php", "php"),
+    ("psf is making python available to licensee on an as is basis", "licensee", "psf-2"),
+    ("the intent of this document is to state the conditions under which a package may be copied", "intent", "artistic-1"),
+    ("you think this stuff is worth it you can buy me a beer in return", "beer", "beerware"),
+    ("the software shall be used for good not evil", "evil", "json"),
+    ("has waived all copyright and related or neighbou?ring rights", "waived", "cc0"),
 )
+#: Names that mean other things too: they count only beside a word for licensing.
+AMBIGUOUS = ("apache", "mpl", "epl", "cpl", "zpl", "osl", "afl", "ofl", "cddl", "mit", "isc", "zlib", "bsd")
 #: GNU licences by their short names alone; "gplv3" is one word.
 GNU = {"agpl": ("3",), "lgpl": ("2", "2 1", "3"), "gpl": ("1", "2", "3")}
 
@@ -101,6 +151,9 @@ GENERAL = (
     ("(?:licensed|released|distributed|available) under", "under", "licensed-under"),
 )
 
+#: Detections before a detection that are looked at for one that contains it.
+NEAR = 64
+
 TAG, VERSIONED, GRANT, NAMED, PHRASE = 1.0, 0.95, 0.9, 0.8, 0.4
 
 
@@ -129,13 +182,26 @@ def _tags(identifier: str, label: str) -> list[Signature]:
     return [Signature(f"{before} {identifier}", "spdx", label, TAG) for before in ("spdx license identifier", "(?:or|and)")]
 
 
+def _beside_licensing(name: str, versions: list[str]) -> list[Signature]:
+    """An ambiguous name, with and without a version, before or after a word for licensing."""
+    under = "(?:licen[cs]ed|released|distributed|available|published) under [the]"
+    found = []
+    for v in versions:
+        full = f"{name}-{v.replace(' ', '.')}"
+        for words in (f"{under} {name} [version] v?{v}", f"licen[cs]e {name} [version] v?{v}", f"{name} [version] v?{v} [0] licen[cs]ed?"):
+            found.append(Signature(words, name, full, VERSIONED))
+    return [*found, Signature(f"{under} {name}", name, name, NAMED), Signature(f"{name} licen[cs]ed", name, name, NAMED)]
+
+
 def signatures() -> list[Signature]:
     """All signatures, the most telling first."""
     found = []
     for label in dict.fromkeys(x[0] for x in FAMILIES):
         identifier = IDENTIFIERS.get(label, label.replace("-", " "))
-        versions = {v for of, _, _, every in FAMILIES if of == label for v in every}
-        for v in sorted(versions, key=lambda v: (-len(v), v)):
+        versions = sorted({v for of, _, _, every in FAMILIES if of == label for v in every}, key=lambda v: (-len(v), v))
+        if label in AMBIGUOUS:
+            found += _beside_licensing(label, versions)
+        for v in versions:
             found += _tags(f"{identifier} {v}", f"{label}-{v.replace(' ', '.')}")
         found += _tags(identifier, label)
     for short in sorted(COMMONS, key=len, reverse=True):
@@ -147,12 +213,13 @@ def signatures() -> list[Signature]:
             found.append(Signature(f"{label}v{v}", f"{label}v{v[0]}", f"{label}-{v.replace(' ', '.')}", VERSIONED))
         found.append(Signature(label, label, label, NAMED))
     found += [Signature(words, keyword, label, GRANT) for words, keyword, label in GRANTS]
+    found += [Signature(words, keyword, label, NAMED) for words, keyword, label in NAMES]
     for label, keyword, names, versions in FAMILIES:
         for v in sorted(versions, key=len, reverse=True):
             full = f"{label}-{v.replace(' ', '.')}"
             found += [Signature(f"{name} {link}{v}", keyword, full, VERSIONED) for name in names for link in ("version ", "v ", "")]
             found += [Signature(f"{name} v{v}", keyword, full, VERSIONED) for name in names]
-            if label.endswith("pl"):
+            if label.endswith("pl") and label not in AMBIGUOUS:
                 found += [Signature(f"{label} {link}{v}", label, full, VERSIONED) for link in ("version ", "v ", "", "v")]
         found += [Signature(name, keyword, label, NAMED) for name in names]
     for short, name in sorted(COMMONS.items(), key=lambda x: -len(x[0])):
@@ -168,7 +235,7 @@ def signatures() -> list[Signature]:
 
 
 def _detections(numbered: Column, words: Column) -> Column:
-    """(first, last, rank, label, confidence) of every match of every signature whose keyword occurs."""
+    """(first, before, rank, label, confidence) of every match of every signature whose keyword occurs; ``before`` is the last word, negated."""
     table = [{"rank": i, "keyword": s.keyword, "pattern": s.pattern, "label": s.label, "confidence": s.confidence} for i, s in enumerate(signatures())]
     rules = F.from_json(F.lit(json.dumps(table)), "array<struct<rank:int,keyword:string,pattern:string,label:string,confidence:double>>")
     keywords = F.array_intersect(words, F.array(*[F.lit(x) for x in sorted({s.keyword for s in signatures()})]))
@@ -176,7 +243,7 @@ def _detections(numbered: Column, words: Column) -> Column:
     def matches(rule: Column) -> Column:
         def place(match: Column) -> Column:
             first = F.split_part(F.split_part(match, F.lit(" "), F.lit(1)), F.lit(":"), F.lit(2)).cast("long")
-            return F.struct(first.alias("first"), (first + F.size(F.split(match, " ")) - 2).alias("last"), rule["rank"].alias("rank"), rule["label"].alias("label"), rule["confidence"].alias("confidence"))
+            return F.struct(first.alias("first"), (2 - first - F.size(F.split(match, " "))).alias("before"), rule["rank"].alias("rank"), rule["label"].alias("label"), rule["confidence"].alias("confidence"))
 
         return F.transform(F.regexp_extract_all(numbered, rule["pattern"], F.lit(0)), place)
 
@@ -184,12 +251,26 @@ def _detections(numbered: Column, words: Column) -> Column:
 
 
 def _outermost(found: Column) -> Column:
-    """Detections that no detection of an earlier signature contains."""
+    """Detections that no detection of an earlier signature contains.
+
+    In order of their first words, longest first, a detection stands behind all
+    that contain it, and these start within the length of the longest signature.
+    So it is compared with its ``NEAR`` predecessors only, unless somewhere more
+    than these start so close together.
+    """
+    reach = max(len(s.words.split()) for s in signatures())
+
+    def outside(every: Column, near: Column) -> Column:
+        def alone(x: Column, i: Column) -> Column:
+            n = F.least(i, near)
+            return ~F.exists(F.slice(every, i - n + 1, n), lambda y: (y["rank"] < x["rank"]) & (y["before"] <= x["before"]))
+
+        return F.filter(every, alone)
 
-    def inside(x: Column, y: Column) -> Column:
-        return (y["rank"] < x["rank"]) & (y["first"] <= x["first"]) & (y["last"] >= x["last"])
+    def crowded(every: Column) -> Column:
+        return F.exists(F.transform(every, lambda x, i: (i >= NEAR) & (x["first"] - F.get(every, i - NEAR)["first"] < reach)), lambda x: F.coalesce(x, F.lit(False)))
 
-    return let(found, lambda every: F.filter(every, lambda x: ~F.exists(every, lambda y: inside(x, y))))
+    return let(F.array_sort(found), lambda every: let(F.when(crowded(every), F.size(every)).otherwise(NEAR), lambda near: outside(every, near)))
 
 
 def _spaced(phrase: str) -> str:
@@ -208,8 +289,9 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
     A-Z lower-cased. ``n_base``, ``first_word``, ``last_word`` and
     ``base_labels`` come from the phrases alone; ``labels`` adds those of the
     signatures. The score is the confidence of the best detection. Null texts
-    count as empty, repeated rows are scanned alike, other columns are
-    ignored.
+    count as empty and have no labels and a score of 0; texts of any length are
+    read to their end. Repeated rows are scanned alike, other columns are
+    ignored, and no documents give no rows.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     joined = F.trim(F.regexp_replace(text, r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", "  "))

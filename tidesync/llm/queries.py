@@ -47,10 +47,10 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Write all pages to WARC archives, read them back and list what they hold."""
+    """Write all pages to WARC archives, read them back, log unreadable parts and list what the archives hold."""
     path = new_work_dir(spark, "archives")
     warc.write_archives(read_table(spark, folder, "pages"), path)
-    return warc.archived_pages(warc.read_archives(spark, path))
+    return warc.archived_pages(warc.read_archives(spark, path), new_work_dir(spark, "archive-gaps"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,6 +29,8 @@ from tidesync.llm.storage import stored
 MIN_REVISIT_BYTES = 1000
 RECORDS_PER_FILE = 1000
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
+#: Compressed data is read in pieces of this size.
+PIECE_BYTES = 1 << 16
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 ENTRY = "file string, position long, problem string, type string, record_id string, refers_to string, digest string, payload binary, length long"
 
@@ -108,43 +110,56 @@ def _plain_record(data: bytes, at: int) -> tuple[int, dict]:
     return end + 4, {"type": kind, "record_id": fields.get("warc-record-id"), "refers_to": fields.get("warc-refers-to"), "digest": digest or None, "payload": payload}
 
 
-def _member(data: bytes, at: int) -> tuple[int, list[dict]]:
-    """All records of the compressed member at ``at``, and where it ends."""
-    unzip = zlib.decompressobj(31)
-    try:
-        plain = unzip.decompress(memoryview(data)[at:])
-    except zlib.error as e:
-        raise Damaged("compressed data is damaged") from e
-    if not unzip.eof:
-        raise Damaged("compressed data is cut off")
-    return len(data) - len(unzip.unused_data), list(read_records(plain))
+def _inflate(data: bytes, at: int) -> tuple[bytes, int, str | None]:
+    """What the compressed member at ``at`` holds up to its end or first damage, where that is, and the problem."""
+    unzip, plain, end, step = zlib.decompressobj(31), [], at, PIECE_BYTES
+    while end < len(data) and not unzip.eof:
+        piece, before = data[end : end + step], unzip.copy()
+        try:
+            plain.append(unzip.decompress(piece))
+        except zlib.error:
+            if step == 1:
+                return b"".join(plain), end, "compressed data is damaged"
+            unzip, step = before, 1  # byte by byte up to the damage
+            continue
+        end += len(piece)
+    return b"".join(plain), end - len(unzip.unused_data), None if unzip.eof else "compressed data is cut off"
 
 
 def read_records(data: bytes) -> Iterator[dict]:
-    """Sound records, and gaps: entries with a problem, position and length."""
+    """Sound records, and gaps: entries with a problem, position and length.
+
+    A damaged compressed member gives the records before the damage. The whole
+    member is then reported as a gap, up to the next sound record, so the
+    records from it have a length of 0: every byte counts once.
+    """
     at, gap, problem = 0, None, ""
     while at < len(data):
         if gap is None and data[at : at + 1] in b"\r\n":
             at += 1
             continue
-        try:
-            if data[at : at + 2] == b"\x1f\x8b":
-                end, found = _member(data, at)
-            else:
+        damage = None
+        if data[at : at + 2] == b"\x1f\x8b":
+            plain, end, damage = _inflate(data, at)
+            found = [x for x in read_records(plain) if damage is None or "problem" not in x]
+        else:
+            try:
                 end, record = _plain_record(data, at)
                 found = [record]
-        except Damaged as e:
-            if gap is None:
-                gap, problem = at, str(e)
-            after = _NEXT.search(data, at + 1)
-            at = after.start() if after else len(data)
-            continue
-        if gap is not None:
+            except Damaged as e:
+                found, damage = [], str(e)
+        if gap is not None and (found or damage is None):
             yield {"problem": problem, "position": gap, "length": at - gap}
             gap = None
         for x in found:
-            yield x | {"position": at, "length": end - at}
-        at = end
+            yield x | {"position": at, "length": end - at if damage is None else 0}
+        if damage is None:
+            at = end
+            continue
+        if gap is None:
+            gap, problem = at, damage
+        after = _NEXT.search(data, at + 1)
+        at = after.start() if after else len(data)
     if gap is not None:
         yield {"problem": problem, "position": gap, "length": len(data) - gap}
 
@@ -167,20 +182,27 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").load(path).select("path", "content").mapInPandas(entries, ENTRY)
 
 
-def archived_pages(entries: DataFrame) -> DataFrame:
+def archived_pages(entries: DataFrame, gaps_path: str | None = None) -> DataFrame:
     """Per record: page_id, length and digest of its full payload, type, and the page it refers to.
 
-    The payload of a revisit is that of the record it refers to.
+    The payload of a revisit is that of the record it refers to. Gaps are
+    logged as JSON lines (file, position, length, problem) in the folder
+    ``gaps_path``, if given.
     """
     page = lambda c: F.regexp_extract(c, r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
-    records = entries.where("problem is null").select(
+    records = entries.select(
+        "problem",
+        *[F.when(F.col("problem").isNotNull(), F.col(c)).alias(c) for c in ("file", "position", "length")],
         page("record_id").alias("page_id"),
         F.octet_length("payload").cast("long").alias("own_bytes"),
         F.sha1("payload").alias("own_digest"),
         F.col("type").alias("record_type"),
         F.when(F.col("refers_to").isNotNull(), page("refers_to")).alias("refers_to"),
     )
-    records = stored(records, "archive-index")
+    index = stored(records, "archive-index")
+    if gaps_path is not None:
+        index.where("problem is not null").select("file", "position", "length", "problem").write.mode("append").json(gaps_path)
+    records = index.where("problem is null").drop("problem", "file", "position", "length")
     kept = records.where("record_type = 'response'").select(F.col("page_id").alias("of"), F.col("own_bytes").alias("full_bytes"), F.col("own_digest").alias("full_digest"))
     needed = records.where("refers_to is not null").select(F.col("refers_to").alias("of")).distinct()
     kept = kept.join(needed, "of").dropDuplicates(["of"])

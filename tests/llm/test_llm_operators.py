@@ -200,6 +200,32 @@ def test_mix_reaches_targets(documents, texts):
     assert all(copies[r["doc_id"]] == r["copies"] for r in rows)
 
 
+def test_mix_targets_equal_a_plain_calculation(spark):
+    draw = random.Random(3)
+    sources = {"a": 20, "B": 300, "é": 60, "": 90, None: 150}  # documents of each source
+    rows = [(s, " ".join(["w"] * draw.randint(0, 30))) for s, n in sources.items() for _ in range(n)]
+    table = spark.createDataFrame([(i, text, s) for i, (s, text) in enumerate(rows)], "doc_id long, text string, source string")
+    size = {s: sum(len(text.split()) for of, text in rows if of == s) for s in sources}
+    order = sorted(sources, key=lambda s: (s is None, s or ""))
+    weight = {s: (5, 2, 1)[i % 3] for i, s in enumerate(order)}
+    full: set = set()
+    while True:  # share out what is left until no source is above its limit
+        left = 1.5 * sum(size.values()) - sum(2 * size[s] for s in full)
+        level = left / sum(weight[s] for s in order if s not in full)
+        above = {s for s in order if s not in full and level * weight[s] > 2 * size[s]}
+        if not above:
+            break
+        full |= above
+    found = mixing.mix_report(table).collect()
+    for s in order:
+        target = 2 * size[s] if s in full else level * weight[s]
+        own = [r for r in found if r["source"] == s]
+        assert all(r["source_size"] == size[s] and abs(r["target"] - target) < 1e-6 * target for r in own)
+        assert abs(sum(r["taken"] for r in own) - target) <= 30
+    assert full and len(full) < len(order)
+    assert mixing.mix_report(table.limit(0)).count() == mixing.mix_documents(table.limit(0)).count() == 0
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no vocabulary files")
 def test_packing_round_trip(documents, texts):
     from tokenizers import Tokenizer

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from tidesync.operators import text_rows
 from tidesync.plans import catalog_reports, changefeed_reports, invoice_reports, runlog_reports
 
 
@@ -66,3 +68,11 @@ def test_incremental_sync_never_shuffles_replica_rows(spark, sf001, monkeypatch)
     assert "BroadcastHashJoin" in text
     assert "Exchange hashpartitioning" not in text
     assert "SortMergeJoin" not in text
+
+
+def test_rows_of_a_large_table_are_not_gathered_in_one_task(spark):
+    """A join by table alone would read all 40,000 rows in one task."""
+    table = [F.lit("crm").alias("source_alias"), F.lit("public").alias("table_schema"), F.lit("orders").alias("table_name")]
+    joined = text_rows.join_tables(spark.range(0, 40_000, 1, 8).select(*table, "id"), spark.range(1).select(*table, F.lit(40_000).alias("row_count")))
+    per_task = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 40_000 and max(per_task) == 5_000

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same, duck, duck_rows, spark_rows
+from tidesync.operators import text_rows
 from tidesync.plans import catalog_reports, changefeed_reports, invoice_reports, runlog_reports, stream_reports, table_reports
 from tidesync.plans.oracle import reference_sql
 
@@ -45,3 +46,10 @@ def test_matches_reference_sql_on_odd_rows(spark, odd, name):
         got = (got[0], [r for r in got[1] if r[0] not in tied])
         expected = (expected[0], [r for r in expected[1] if r[0] not in tied])
     assert_same(got, expected, ordered=name in ORDERED)
+
+
+@pytest.mark.parametrize("name", ["infer_keys", "verify_replicas", "watermark_lag"])
+def test_large_and_small_tables_match_reference_sql(spark, odd, name, monkeypatch):
+    """Large tables are joined in another way than small ones; here some of each are."""
+    monkeypatch.setattr(text_rows, "LARGE_TABLE", 20)
+    assert_same(spark_rows(report(name)(spark, odd)), duck_rows(duck(odd), reference_sql()[name]))

@@ -22,6 +22,8 @@ from tidesync.operators.catalog import TABLE_ID
 ROW_VALUES = "array<struct<column_name:string,value:string>>"
 #: Longer values are told apart by their digest, so that long texts are not shuffled.
 LONG_VALUE = 64
+#: A table with more rows than this is never gathered in one task.
+LARGE_TABLE = 20_000
 
 
 def value_of(row_values: Column, name: Column) -> Column:
@@ -71,6 +73,19 @@ def _comparable(value: Column) -> Column:
     return F.when(F.length(value) <= LONG_VALUE, value).otherwise(F.concat(F.lit("#"), F.sha2(value, 256)))
 
 
+def join_tables(rows: DataFrame, tables: DataFrame) -> DataFrame:
+    """Join every row with the entry of its table, however many rows one table has.
+
+    ``tables`` has one row per table, with its number of rows as ``row_count``.
+    A join by table alone would gather each table in one task. So the few
+    entries of large tables are sent to the rows, which stay where they are.
+    """
+    is_large = F.coalesce("row_count", F.lit(0)) > LARGE_TABLE
+    large = tables.where(is_large)
+    others = rows.join(F.broadcast(large.select(*TABLE_ID)), TABLE_ID, "left_anti").join(tables.where(~is_large), TABLE_ID)
+    return rows.join(F.broadcast(large), TABLE_ID).union(others)
+
+
 def watermark_lag(plan: DataFrame, rows: DataFrame) -> DataFrame:
     """How far the stored watermark of each incremental table trails its source.
 
@@ -82,7 +97,8 @@ def watermark_lag(plan: DataFrame, rows: DataFrame) -> DataFrame:
     """
     kind, last = F.col("cursor_kind"), F.col("last_value")
     wanted = plan.select(*TABLE_ID, "incremental_column", "cursor_kind", "last_value", cursor_number(last, kind).alias("last_number"))
-    cursor = rows.join(wanted, TABLE_ID).select(*TABLE_ID, "cursor_kind", "last_value", "last_number", value_of(F.col("row_values"), F.col("incremental_column")).alias("text"))
+    sizes = rows.groupBy(*TABLE_ID).agg(F.count("*").alias("row_count"))
+    cursor = join_tables(rows, wanted.join(sizes, TABLE_ID)).select(*TABLE_ID, "cursor_kind", "last_value", "last_number", value_of(F.col("row_values"), F.col("incremental_column")).alias("text"))
     cursor = cursor.withColumn("number", cursor_number(F.col("text"), kind))
     above = last.isNull() | F.when(kind == "text", F.col("text") > last).otherwise(F.col("number") > F.col("last_number"))
     found = cursor.groupBy(*TABLE_ID).agg(
@@ -104,17 +120,16 @@ def watermark_lag(plan: DataFrame, rows: DataFrame) -> DataFrame:
 def infer_keys(tables: DataFrame, rows: DataFrame) -> DataFrame:
     """Columns that identify every row of their table: never NULL and never the same twice.
 
-    All values of the given ``tables`` are unpivoted and counted per column and
-    value. Columns with a NULL are dropped before that, so most values are
-    never shuffled. ``row_count`` tells a proven key from one that is unique by
-    chance.
+    Only columns without a NULL are unpivoted and counted per value, so most
+    values are never shuffled. ``row_count`` tells a proven key from one that is
+    unique by chance.
     """
-    of_tables = rows.join(tables.select(*TABLE_ID), TABLE_ID, "left_semi")
-    sizes = of_tables.groupBy(*TABLE_ID).agg(F.count("*").alias("row_count"))
     column = [*TABLE_ID, "column_name"]
-    values = of_tables.select(*TABLE_ID, F.inline("row_values"))
-    filled = values.groupBy(*column).agg(F.count("value").alias("filled")).join(sizes, TABLE_ID).where("filled = row_count").drop("filled")
-    counted = values.join(filled, column).groupBy(*column, "row_count", _comparable(F.col("value")).alias("value")).agg(F.count("*").alias("n"))
+    sizes = rows.groupBy(*TABLE_ID).agg(F.count("*").alias("row_count"))
+    filled = rows.select(*TABLE_ID, F.inline("row_values")).groupBy(*column).agg(F.count("value").alias("filled")).join(sizes, TABLE_ID).where("filled = row_count")
+    filled = filled.join(tables, TABLE_ID, "left_semi").groupBy(*TABLE_ID, "row_count").agg(F.collect_list("column_name").alias("names"))
+    values = join_tables(rows, filled).select(*TABLE_ID, "row_count", F.inline(F.filter("row_values", lambda v: F.array_contains("names", v["column_name"]))))
+    counted = values.groupBy(*column, "row_count", _comparable(F.col("value")).alias("value")).agg(F.count("*").alias("n"))
     return counted.groupBy(*column, "row_count").agg(F.max("n").alias("n")).where("n = 1").select(*column, "row_count")
 
 
@@ -130,16 +145,18 @@ def compare_tables(plan: DataFrame, source: DataFrame, replica: DataFrame) -> Da
     counted before that.
     """
     values = F.col("row_values")
-    held = lambda side, name: side.groupBy(*TABLE_ID).agg(F.array_distinct(F.flatten(F.collect_set(names_of(values)))).alias(name))
+    held = lambda side, name: side.groupBy(*TABLE_ID).agg(F.array_distinct(F.flatten(F.collect_set(names_of(values)))).alias(name), F.count("*").alias(f"{name}_count"))
     source, replica = (side.select(*TABLE_ID, lowered(values).alias("row_values")) for side in (source, replica))
-    shared = held(source, "s").join(held(replica, "r"), TABLE_ID, "left").select(*TABLE_ID, F.array_sort(F.array_intersect("s", F.coalesce("r", "s"))).alias("shared"))
+    shared = held(source, "s").join(held(replica, "r"), TABLE_ID, "full").select(
+        *TABLE_ID, F.array_sort(F.array_intersect("s", F.coalesce("r", "s"))).alias("shared"), F.greatest("s_count", "r_count").alias("row_count")
+    )
     tables = plan.select(*TABLE_ID, "merge_key").join(shared, TABLE_ID, "left")
 
     def side(rows: DataFrame, is_source: bool) -> DataFrame:
         key = values_of(values, F.col("merge_key"))
         whole = (F.size("merge_key") > 0) & F.forall(key, lambda k: k.isNotNull())
         digest = F.sha2(F.to_json(reshaped(values, F.coalesce("shared", F.array().cast("array<string>"))), {"ignoreNullFields": "false"}), 256)
-        counted = rows.join(tables, TABLE_ID).select(*TABLE_ID, digest.alias("digest"), F.when(whole, F.to_json(key)).alias("key"))
+        counted = join_tables(rows, tables).select(*TABLE_ID, digest.alias("digest"), F.when(whole, F.to_json(key)).alias("key"))
         return counted.withColumns({"s": F.lit(int(is_source)), "r": F.lit(int(not is_source))})
 
     alike = side(source, True).union(side(replica, False)).groupBy(*TABLE_ID, "digest").agg(

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidesync.operators import changes as ch
+from tidesync.operators import transform as tr
 from tidesync.operators.merge import check_unique_key as _check_unique_key
-from tidesync.operators.transform import conform_types, normalize_columns
 from tidesync.session import ensure_utc
 from tidesync.sources.tables import read_table
 
@@ -90,7 +90,7 @@ def quarantine_reasons(spark: SparkSession, folder: str) -> DataFrame:
 def invoice_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every version of every invoice with the period in which it was valid."""
     columns = ["id", "number", "customer_id", "status", "total", "issued_on", "notes", "tags", "created_at", "currency", "updated_at"]
-    changes = conform_types(normalize_columns(_feed(spark, folder)))
+    changes = tr.conform_types(tr.normalize_columns(_feed(spark, folder)))
     replica = read_table(spark, folder, "invoices_replica").withColumns(
         {"total": F.col("total").cast(changes.schema["total"].dataType), "currency": F.lit(None).cast("string")}
     )

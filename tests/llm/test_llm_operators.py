@@ -10,10 +10,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from tidesync.llm import embedding_links, licenses, line_duplicates, main_text, mixing, near_duplicates, packing, quality, toxicity, warc
+from tidesync.llm import embedding_links, licenses, line_duplicates, main_text, mixing, near_duplicates, packing, quality, toxicity, warc, word_hashes
 
 WORDS = [f"w{i}" for i in range(40)]
 DOCUMENT = "doc_id long, text string, lang string, source string, n_words string"  # n_words clashes with a result column
@@ -438,3 +439,9 @@ def test_near_copies_leave_no_scraps(spark, corpus):
     """The second text differs from the first in one line of twenty."""
     left = {r["doc_id"] for r in corpus_pipeline.drop_repeated_lines(spark, corpus, "").collect()}
     assert left == {*range(12)} - {1}
+
+
+def test_lines_meet_only_lines_of_similar_length():
+    group, n = np.repeat([0, 1], [6, 3]), np.array([4, 5, 6, 20, 24, 90, 5, 5, 7])
+    met = {(int(a), int(b)) for some, others in line_duplicates._neighbours(group, n, np.zeros(9, int), 0.8) for a, b in zip(some, others)}
+    assert met == {(0, 1), (1, 2), (3, 4), (6, 7)}

@@ -26,6 +26,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +35,7 @@ from tidesync.llm.word_hashes import blocks, hash_words, mix
 
 SIMILAR = 0.8
 RARITY_SLOTS = 1 << 22
+SLOTS_AT_ONCE = 1 << 17
 #: Texts are read in runs of about this many bytes, so that the arrays stay in the processor's cache.
 RUN_BYTES = 1 << 18
 BLOCK_LINES = 400
@@ -49,6 +51,8 @@ MARK_BITS = 26
 MARKS = 1 << MARK_BITS
 #: Place of documents without an id: after all others.
 NO_ID = (1 << 63) - 1
+#: From the first word of a line to its end.
+LINE_WITH_WORD = r"[^ \t-\r][^\n]*"
 SKETCH = "key long, doc_id long, digest long, line int, n int, bits long, more_bits long, prefix array<int>"
 PREFIX = "word int, key long, doc_id long, digest long, line int, copies long, place int, words array<int>"
 
@@ -109,25 +113,6 @@ def marked_lines(documents: DataFrame, marked: np.ndarray) -> DataFrame:
     return documents.mapInArrow(lines, "doc_id long, digest long, line int, key long, words array<int>")
 
 
-def line_places(documents: DataFrame, marked: np.ndarray) -> DataFrame:
-    """(doc_id, digest, n_lines, line, key) of every marked line, and one row without a line for every other document."""
-
-    def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, raw, starts in blocks(batch.column("text"), RUN_BYTES):
-                text, number, key, _, _ = _line_sets(raw, starts)
-                n_lines = np.bincount(text, minlength=len(starts) - 1)
-                kept = np.flatnonzero(_is_marked(marked, _mark(key)))
-                bare = np.setdiff1d(np.arange(len(n_lines)), text[kept])
-                of = np.concatenate([text[kept], bare])
-                nothing = np.arange(len(of)) >= len(kept)
-                at = lambda x: pa.array(np.concatenate([x[kept], np.zeros(len(bare), x.dtype)]), mask=nothing)
-                columns = {**_of_lines(batch, of + row), "n_lines": pa.array(n_lines[of]), "line": at(number.astype(np.int32)), "key": at(key)}
-                yield pa.RecordBatch.from_pydict(columns)
-
-    return documents.mapInArrow(lines, "doc_id long, digest long, n_lines long, line int, key long")
-
-
 def _slot(words: np.ndarray) -> np.ndarray:
     return words & (RARITY_SLOTS - 1)
 
@@ -140,8 +125,9 @@ def word_levels(documents: DataFrame) -> np.ndarray:
         for batch in batches:
             for _, raw, starts in blocks(batch.column("text"), RUN_BYTES):
                 np.add.at(seen, _slot((hash_words(raw, starts)[0] >> np.uint64(32)).astype(np.int64)), 1)
-        slots = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_pydict({"slot": slots.astype(np.int32), "n": seen[slots]})
+        for start in range(0, RARITY_SLOTS, SLOTS_AT_ONCE):
+            slots = np.flatnonzero(seen[start : start + SLOTS_AT_ONCE]) + start
+            yield pa.RecordBatch.from_pydict({"slot": slots.astype(np.int32), "n": seen[slots]})
 
     found = documents.select("text").mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     n = found["n"].to_numpy()
@@ -160,6 +146,18 @@ def _by_rarity(words: np.ndarray, first: np.ndarray, levels: np.ndarray, similar
     return line, word, place, (place < n[line] - np.ceil(similar * n[line] - 1e-9) + 1) & (levels[_slot(word)] > 1)
 
 
+def _bits(words: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
+    """The two halves of each line's sketch."""
+    spread = mix(words.astype(np.uint64) + np.uint64(7))
+    flip, half = np.uint64(1) << (spread & np.uint64(63)), (spread >> np.uint64(6)) & np.uint64(1)
+    return [np.bitwise_xor.reduceat(flip * (half == h), first[:-1]) for h in (0, 1)]
+
+
+def _differ(bits: list[np.ndarray], a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """In how many bits the sketches of each pair differ: never more than the lines do in words."""
+    return sum(np.bitwise_count(x[a] ^ x[b]).astype(np.int64) for x in bits)
+
+
 def _sketches(documents: DataFrame, levels: np.ndarray, similar: float) -> DataFrame:
     """Every line that has a word, with its number of words, its sketch and its prefix."""
 
@@ -170,9 +168,7 @@ def _sketches(documents: DataFrame, levels: np.ndarray, similar: float) -> DataF
                 if not len(key):
                     continue
                 line, word, _, in_prefix = _by_rarity(words, first, levels, similar)
-                spread = mix(word.astype(np.uint64) + np.uint64(7))
-                flip, half = np.uint64(1) << (spread & np.uint64(63)), (spread >> np.uint64(6)) & np.uint64(1)
-                bits = [np.bitwise_xor.reduceat(flip * (half == h), first[:-1]).view(np.int64) for h in (0, 1)]
+                bits = [x.view(np.int64) for x in _bits(word, first)]
                 ends = np.concatenate([[0], np.cumsum(np.bincount(line[in_prefix], minlength=len(key)))]).astype(np.int32)
                 prefix = pa.ListArray.from_arrays(pa.array(ends), pa.array(word[in_prefix].astype(np.uint32).view(np.int32)))
                 columns = [pa.array(key), *_of_lines(batch, text + row).values(), pa.array(number.astype(np.int32)), pa.array(np.diff(first).astype(np.int32)), *map(pa.array, bits), prefix]
@@ -207,11 +203,15 @@ def _prefixes(lines: DataFrame, levels: np.ndarray, marked: np.ndarray, similar:
     return lines.mapInArrow(rows, PREFIX)
 
 
-def _neighbours(group: np.ndarray, side: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """All pairs of rows that meet in a group, a part at a time; within a part every row occurs once on each side."""
+def _neighbours(group: np.ndarray, n: np.ndarray, side: np.ndarray, similar: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs of rows of similar length that meet in a group, a part at a time; within a part every row occurs once on each side.
+
+    The rows of a group are sorted by length ``n``, so a row is done at the first one that is too long for it.
+    """
     step, open_rows = 1, np.arange(len(group) - 1)
     while len(open_rows := open_rows[open_rows + step < len(group)]):
-        open_rows = open_rows[group[open_rows] == group[open_rows + step]]
+        other = open_rows + step
+        open_rows = open_rows[(group[open_rows] == group[other]) & (n[open_rows] >= similar * n[other] - 1e-9)]
         for a in np.array_split(open_rows, len(open_rows) // PAIRS_AT_ONCE + 1):
             a = a[(side[a] != side[a + step]) | (side[a] == 0)]
             yield a, a + step
@@ -219,40 +219,47 @@ def _neighbours(group: np.ndarray, side: np.ndarray) -> Iterator[tuple[np.ndarra
 
 
 def _possible(n: np.ndarray, left: np.ndarray, a: np.ndarray, b: np.ndarray, similar: float) -> tuple[np.ndarray, ...]:
-    """Pairs that lengths and positions allow, and how many words they must share; ``left`` counts words from the common one on."""
+    """Pairs that positions allow, and how many words they must share; ``left`` counts words from the common one on."""
     need = np.ceil(similar / (1 + similar) * (n[a] + n[b]) - 1e-9).astype(np.int64)
-    possible = (np.minimum(n[a], n[b]) >= similar * np.maximum(n[a], n[b]) - 1e-9) & (np.minimum(left[a], left[b]) >= need)
+    possible = np.minimum(left[a], left[b]) >= need
     return a[possible], b[possible], need[possible]
 
 
 def _close_sketches(group: np.ndarray, rows: pa.Table, similar: float) -> pa.Table:
     """Marks of the lines in some whole groups that may match another line there, with and without the word."""
-    n, left, bits, more, before, second = (rows[c].to_numpy() for c in ("n", "left", "bits", "more_bits", "before", "second"))
-    n, left = n.astype(np.int64), left.astype(np.int64)
+    order = np.lexsort((rows["n"].to_numpy(), group))
+    column = lambda c: rows[c].to_numpy()[order]
+    group, n, left, before, second = group[order], column("n").astype(np.int64), column("left").astype(np.int64), column("before"), column("second")
+    bits = [column(c).view(np.uint64) for c in ("bits", "more_bits")]
     close = np.zeros(len(n), bool)
-    for a, b in _neighbours(group, rows["side"].to_numpy()):
+    for a, b in _neighbours(group, n, column("side"), similar):
         a, b, need = _possible(n, left, a, b, similar)
-        differ = np.bitwise_count((bits[a] ^ bits[b]).view(np.uint64)).astype(np.int64) + np.bitwise_count((more[a] ^ more[b]).view(np.uint64))
+        near = _differ(bits, a, b) <= n[a] + n[b] - 2 * need
+        a, b = a[near], b[near]
         x, y, v, w = before[a], second[a], before[b], second[b]
-        met = (x != NO_WORD) & ((x == v) | (x == w)) | (y != NO_WORD) & ((y == v) | (y == w))
-        near = (differ <= n[a] + n[b] - 2 * need) & ~met
-        close[a[near]] = close[b[near]] = True
-    mark = rows["mark"].to_numpy()[close].astype(np.int64)
-    return pa.table({"mark": np.unique(np.concatenate([mark, _word_mark(mark, rows["word"].to_numpy()[close])]))})
+        new = ~((x != NO_WORD) & ((x == v) | (x == w)) | (y != NO_WORD) & ((y == v) | (y == w)))
+        close[a[new]] = close[b[new]] = True
+    mark = column("mark")[close].astype(np.int64)
+    return pa.table({"mark": np.unique(np.concatenate([mark, _word_mark(mark, column("word")[close])]))})
 
 
 def _matches(group: np.ndarray, rows: pa.Table, similar: float) -> pa.Table:
     """Links of the lines in some whole groups: how many lines each matches, the first document among them, and whether one is earlier."""
+    order = np.lexsort((pc.list_value_length(rows["words"]).to_numpy(), group))
+    group, rows = group[order], rows.take(pa.array(order))
     doc_id, digest, line, copies, place = (rows[c].to_numpy() for c in ("doc_id", "digest", "line", "copies", "place"))
     lists = rows["words"].combine_chunks()
     first = lists.offsets.to_numpy().astype(np.int64)
     words, first = lists.values.to_numpy()[first[0] : first[-1]].astype(np.int64) & 0xFFFFFFFF, first - first[0]
     n = np.diff(first)
+    bits = _bits(words, first)
     lookup = np.sort((np.repeat(np.arange(len(n)), n) << 32) | words)
     links, later = np.zeros(len(n), np.int64), np.zeros(len(n), bool)
     earliest = np.full(len(n), NO_ID)
-    for some, others in _neighbours(group, rows["side"].to_numpy()):
+    for some, others in _neighbours(group, n, rows["side"].to_numpy(), similar):
         some, others, needed = _possible(n, n - place, some, others, similar)
+        near = _differ(bits, some, others) <= n[some] + n[others] - 2 * needed
+        some, others, needed = some[near], others[near], needed[near]
         for part in np.split(np.arange(len(some)), np.flatnonzero(np.diff(np.cumsum(n[some]) // PAIR_WORDS)) + 1):
             a, b, need = some[part], others[part], needed[part]
             if not len(a):
@@ -277,22 +284,22 @@ def _matches(group: np.ndarray, rows: pa.Table, similar: float) -> pa.Table:
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Cut rows that are sorted by word and part into tables of whole groups."""
+    """Cut rows that are sorted by group into tables of whole groups."""
     rest: list[pa.RecordBatch] = []
     last = None
     for batch in batches:
         if not batch.num_rows:
             continue
-        word, part = batch["word"].to_numpy(), batch["part"].to_numpy()
-        others = np.flatnonzero((word != word[-1]) | (part != part[-1]))
+        group = batch["group"].to_numpy()
+        others = np.flatnonzero(group != group[-1])
         cut = int(others[-1]) + 1 if len(others) else 0
-        if rest and (cut or last != (word[0], part[0])):
+        if rest and (cut or last != group[0]):
             yield pa.Table.from_batches([*rest, batch.slice(0, cut)])
             rest = []
         elif cut:
             yield pa.Table.from_batches([batch.slice(0, cut)])
         rest.append(batch.slice(cut))
-        last = (word[-1], part[-1])
+        last = group[-1]
     if rest:
         yield pa.Table.from_batches(rest)
 
@@ -307,13 +314,14 @@ def _met(rows: DataFrame, own: str, compare: Callable[[np.ndarray, pa.Table, flo
     every = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), pair)
     once = F.array(F.struct(F.lit(0).cast("long").alias("part"), F.lit(0).alias("side")))
     dealt = dealt.withColumn("at", F.explode(F.when(F.col("blocks").isNull(), once).otherwise(every)))
-    dealt = dealt.select("at.part", "at.side", *rows.columns).repartition("word", "part").sortWithinPartitions("word", "part")
+    dealt = dealt.select("at.part", "at.side", *rows.columns).repartition("word", "part")
+    # A single number is sorted faster than two columns.
+    dealt = dealt.withColumn("group", F.xxhash64("word", "part")).drop("part").sortWithinPartitions("group")
 
     def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _whole_groups(batches):
-            word, part = rows["word"].to_numpy(), rows["part"].to_numpy()
             if len(rows) > 1:
-                group = np.concatenate([[0], np.cumsum((np.diff(word) != 0) | (np.diff(part) != 0))])
+                group = np.concatenate([[0], np.cumsum(np.diff(rows["group"].to_numpy()) != 0)])
                 yield from compare(group, rows, similar).to_batches()
 
     return dealt.mapInArrow(groups, schema)
@@ -362,32 +370,31 @@ def remove_repeated_lines(documents: DataFrame, similar: float = SIMILAR, block:
     at = F.min(F.struct("doc_id", "digest", "line")).alias("at")
     sketches = _sketches(texts, levels, similar).groupBy("key").agg(at, F.count("*").alias("copies"), F.any_value(F.struct("n", "bits", "more_bits", "prefix")).alias("of"))
     sketches = stored(sketches.select("key", "at.*", "copies", "of.*"), "line-sketches")
-    marked = _marked(sketches, similar, block)
-    lines = marked_lines(texts, marked).groupBy("key").agg(at, F.count("*").alias("copies"), F.any_value("words").alias("words"))
+    marked = _marked(sketches, similar, block) | _mark_table(sketches.where("copies > 1").select(F.col("key").bitwiseAND(MARKS - 1).alias("mark")))
+    places = stored(marked_lines(texts, marked), "marked-lines")
+    lines = places.groupBy("key").agg(at, F.count("*").alias("copies"), F.any_value("words").alias("words"))
     links = _met(_prefixes(lines.select("key", "at.*", "copies", "words"), levels, marked, similar), "key", _matches, "key long, links long, earliest long, later boolean", similar, block)
     links = links.groupBy(F.col("key").alias("of")).agg(F.sum("links").alias("links"), F.min("earliest").alias("earliest"), F.max("later").alias("later"))
     known = sketches.where("copies > 1").select("key", *[F.col(c).alias(f"first_{c}") for c in ("doc_id", "digest", "line")], "copies")
     notable = known.join(links, known["key"] == links["of"], "full").select(
         F.coalesce("key", "of").alias("key"), "first_doc_id", "first_digest", "first_line", F.coalesce("copies", F.lit(1)).alias("copies"), F.coalesce("links", F.lit(0)).alias("links"), "earliest", F.coalesce("later", F.lit(False)).alias("later")
     )
-    notable = stored(notable, "repeated-lines")
-    places = line_places(texts, _mark_table(notable.select(F.col("key").bitwiseAND(MARKS - 1).alias("mark")))).distinct().join(notable, "key", "left")
+    places = places.select("doc_id", "digest", "line", "key").distinct().join(notable, "key")
     is_copy = F.coalesce(F.struct("first_doc_id", "first_digest", "first_line") != F.struct("doc_id", "digest", "line"), F.lit(False)) & F.col("first_line").isNotNull()
     per_document = places.groupBy("doc_id", "digest").agg(
-        F.max("n_lines").alias("n_lines"),
         F.collect_list(F.when(is_copy | F.col("later"), F.col("line"))).alias("_gone"),
-        F.sum(F.coalesce(F.col("links") + F.col("copies") - 1, F.lit(0))).alias("n_links"),
+        F.sum(F.col("links") + F.col("copies") - 1).alias("n_links"),
         F.min(F.least("doc_id", "first_doc_id", "earliest")).alias("class_id"),
     )
     per_document = stored(per_document, "lines-to-remove").withColumnsRenamed({"doc_id": "_of", "digest": "_digest"})
     is_of = (F.coalesce("doc_id", F.lit(NO_ID)) == F.col("_of")) & (F.xxhash64("text") == F.col("_digest"))
-    rows = documents.drop("n_lines", "n_removed", "n_links", "class_id").join(per_document, is_of, "left")
+    n_lines = F.coalesce(F.regexp_count("text", F.lit(LINE_WITH_WORD)), F.lit(0)).cast("long")
+    rows = documents.drop("n_lines", "n_removed", "n_links", "class_id").withColumn("n_lines", n_lines).join(per_document, is_of, "left")
     changes = F.size("_gone") > 0  # the other texts stay where they are
     return rows.withColumns(
         {
             "text": F.when(changes, F.arrow_udf(_without_lines, "string")(F.when(changes, F.col("text")), "_gone")).otherwise(F.col("text")),
-            "n_lines": F.coalesce("n_lines", F.lit(0)),
-            "n_removed": F.coalesce(F.size("_gone"), F.lit(0)).cast("long"),
+            "n_removed": F.when(changes, F.size("_gone")).otherwise(0).cast("long"),
             "n_links": F.coalesce("n_links", F.lit(0)),
             "class_id": F.nullif(F.coalesce("class_id", "doc_id"), F.lit(NO_ID)),
         }

@@ -445,3 +445,9 @@ def test_lines_meet_only_lines_of_similar_length():
     group, n = np.repeat([0, 1], [6, 3]), np.array([4, 5, 6, 20, 24, 90, 5, 5, 7])
     met = {(int(a), int(b)) for some, others in line_duplicates._neighbours(group, n, np.zeros(9, int), 0.8) for a, b in zip(some, others)}
     assert met == {(0, 1), (1, 2), (3, 4), (6, 7)}
+
+
+def test_short_texts_need_little_memory(monkeypatch):
+    monkeypatch.setattr(word_hashes, "_powers", {})
+    word_hashes.hash_words(*word_hashes.text_bytes(pa.array(["one two three"])))
+    assert sum(x.nbytes for x in word_hashes._powers.values()) < 1_000

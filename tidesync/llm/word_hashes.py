@@ -16,8 +16,6 @@ import pyarrow as pa
 CHUNK_BYTES = 1 << 21
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
-_WORD_BYTE = np.ones(256, dtype=bool)
-_WORD_BYTE[[0x20, *range(0x09, 0x0E)]] = False
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -34,7 +32,7 @@ _powers: dict[str, np.ndarray] = {}
 
 def _powers_of(name: str, base: int, n: int) -> np.ndarray:
     if len(_powers.get(name, ())) < n:
-        steps = np.full(max(n, CHUNK_BYTES), base, dtype=np.uint64)
+        steps = np.full(1 << n.bit_length(), base, dtype=np.uint64)  # callers with short runs need little memory
         steps[0] = 1
         _powers[name] = np.multiply.accumulate(steps)
     return _powers[name][:n]
@@ -60,7 +58,7 @@ def hash_words(raw: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndar
     """
     if len(raw) == 0:
         return np.zeros(0, np.uint64), np.zeros(len(starts), np.int64)
-    inside = _WORD_BYTE[raw]
+    inside = (raw != 0x20) & (raw - np.uint8(0x09) > 0x0D - 0x09)  # smaller bytes wrap round
     filled = starts[:-1][starts[1:] > starts[:-1]]
     opens = inside.copy()
     opens[1:] &= ~inside[:-1]

@@ -451,3 +451,18 @@ def test_short_texts_need_little_memory(monkeypatch):
     monkeypatch.setattr(word_hashes, "_powers", {})
     word_hashes.hash_words(*word_hashes.text_bytes(pa.array(["one two three"])))
     assert sum(x.nbytes for x in word_hashes._powers.values()) < 1_000
+
+
+def test_only_lines_to_compare_bring_their_words(spark):
+    """A line that merely has copies is found by its key."""
+    text = "one two three\nfour five\n\nsix"
+    sets = line_duplicates._line_sets(*word_hashes.text_bytes(pa.array([text])))
+    table = lambda line: line_duplicates._mark_table(spark.createDataFrame([(int(line_duplicates._mark(sets[2])[line]),)], "mark long"))
+    found = line_duplicates.marked_lines(spark.createDataFrame([(7, 8, text)], "doc_id long, digest long, text string"), table(0), table(1)).collect()
+    assert [(r["doc_id"], r["digest"], r["line"], r["key"], bytes(r["words"])) for r in found] == [(7, 8, 0, sets[2][0], sets[3][:3].tobytes()), (7, 8, 1, sets[2][1], b"")]
+
+
+def test_word_counts_add_up_over_tasks(spark):
+    texts = spark.createDataFrame([(" ".join(f"w{i}" for i in range(start, start + 2_000)),) for start in (0, 0, 1_000)], "text string").repartition(3)
+    slots, n = line_duplicates._slot_counts(texts, lambda batch: [np.array([int(w[1:]) for t in batch.column(0).to_pylist() for w in t.split()])])
+    assert dict(zip(slots.tolist(), n.tolist())) == {i: 2 if i < 1_000 else 3 if i < 2_000 else 1 for i in range(3_000)}

@@ -27,7 +27,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidesync.llm.storage import stored
@@ -35,9 +35,12 @@ from tidesync.llm.word_hashes import blocks, hash_words, mix
 
 SIMILAR = 0.8
 RARITY_SLOTS = 1 << 22
-SLOTS_AT_ONCE = 1 << 17
+#: Counts travel in binary columns of so many neighbouring slots.
+SLOTS_AT_ONCE = 1 << 14
 #: Texts are read in runs of about this many bytes, so that the arrays stay in the processor's cache.
-RUN_BYTES = 1 << 18
+RUN_BYTES = 1 << 16
+#: What is found in several runs leaves together, in batches of about this many bytes.
+BATCH_BYTES = 1 << 20
 BLOCK_LINES = 400
 PAIRS_AT_ONCE = 1 << 15
 #: Words of the pairs that are verified together.
@@ -54,7 +57,7 @@ NO_ID = (1 << 63) - 1
 #: From the first word of a line to its end.
 LINE_WITH_WORD = r"[^ \t-\r][^\n]*"
 SKETCH = "key long, doc_id long, digest long, line int, n int, bits long, more_bits long, prefix array<int>"
-PREFIX = "word int, key long, doc_id long, digest long, line int, copies long, place int, words array<int>"
+PREFIX = "word int, key long, doc_id long, digest long, line int, copies long, place int, words binary"
 
 
 def _line_sets(raw: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -68,7 +71,8 @@ def _line_sets(raw: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
     sets = np.sort((of_line << np.uint64(32)) | (words >> np.uint64(32)))
     sets = sets[np.diff(sets, prepend=~sets[:1]) != 0]
     line, word = (sets >> np.uint64(32)).astype(np.int64), sets & np.uint64(0xFFFFFFFF)
-    filled, at = np.unique(line, return_index=True)
+    at = np.flatnonzero(np.diff(line, prepend=-1))
+    filled = line[at]
     key = mix(np.add.reduceat(mix(word + np.uint64(1)), at)) if len(at) else np.zeros(0, np.uint64)
     return text[filled], number[filled], key.view(np.int64), word.astype(np.uint32).view(np.int32), np.append(at, len(word))
 
@@ -99,40 +103,87 @@ def _of_lines(batch: pa.RecordBatch, text: np.ndarray) -> dict[str, pa.Array]:
     return {c: batch.column(c).take(pa.array(text)) for c in ("doc_id", "digest")}
 
 
-def marked_lines(documents: DataFrame, marked: np.ndarray) -> DataFrame:
-    """(doc_id, digest, line, key, words) of every marked line."""
+def _binary(words: np.ndarray, first: np.ndarray) -> pa.Array:
+    """The 32-bit words of each line as one binary value, which Spark copies as a whole."""
+    return pa.Array.from_buffers(pa.large_binary(), len(first) - 1, [None, pa.py_buffer(first.astype(np.int64) * 4), pa.py_buffer(np.ascontiguousarray(words))]).cast(pa.binary())
+
+
+def _words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The words in a column made by ``_binary``, and where each line starts."""
+    starts = np.concatenate([[0], np.cumsum(pc.binary_length(column).to_numpy(zero_copy_only=False), dtype=np.int64)])
+    _, offsets, data = column.cast(pa.large_binary()).buffers()
+    begin = int(np.frombuffer(offsets, np.int64)[column.offset]) if len(column) else 0
+    return np.frombuffer(data or b"", np.uint8)[begin : begin + starts[-1]].view(np.int32), starts // 4
+
+
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in fewer batches: each costs Spark some time, however small it is."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= BATCH_BYTES:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
+def marked_lines(documents: DataFrame, met: np.ndarray, copied: np.ndarray) -> DataFrame:
+    """(doc_id, digest, line, key, words) of every line that is marked in one of two tables; those in ``met`` alone have words."""
 
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, raw, starts in blocks(batch.column("text"), RUN_BYTES):
                 text, number, key, words, first = _line_sets(raw, starts)
-                lists = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(words))
-                found = pa.RecordBatch.from_pydict({**_of_lines(batch, text + row), "line": pa.array(number.astype(np.int32)), "key": pa.array(key), "words": lists})
-                yield found.filter(pa.array(_is_marked(marked, _mark(key))))
+                compared, n = _is_marked(met, _mark(key)), np.diff(first)
+                kept = np.flatnonzero(compared | _is_marked(copied, _mark(key)))
+                column = _binary(words[np.repeat(compared, n)], np.concatenate([[0], np.cumsum((n * compared)[kept])]))
+                yield pa.RecordBatch.from_pydict({**_of_lines(batch, text[kept] + row), "line": pa.array(number[kept].astype(np.int32)), "key": pa.array(key[kept]), "words": column})
 
-    return documents.mapInArrow(lines, "doc_id long, digest long, line int, key long, words array<int>")
+    return documents.mapInArrow(lambda batches: _joined(lines(batches)), "doc_id long, digest long, line int, key long, words binary")
 
 
 def _slot(words: np.ndarray) -> np.ndarray:
     return words & (RARITY_SLOTS - 1)
 
 
-def word_levels(documents: DataFrame) -> np.ndarray:
-    """How often the words of each slot occur: exact up to 100, then by eighths of a doubling; a table of fixed size."""
+def _slot_counts(rows: DataFrame, words: Callable[[pa.RecordBatch], Iterator[np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The slots of all ``words`` of the rows and how many fall into each; at most ``RARITY_SLOTS``, however many rows there are."""
+    schema = "part int, slots binary, n binary"
+
+    def packed(part: int, seen: np.ndarray) -> pa.RecordBatch:
+        slots = np.flatnonzero(seen)
+        return pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "slots": [slots.astype(np.int32).tobytes()], "n": [seen[slots].tobytes()]})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(RARITY_SLOTS, np.int64)
+        seen = np.zeros((RARITY_SLOTS // SLOTS_AT_ONCE, SLOTS_AT_ONCE), np.int64)
+        for batch in batches:
+            for some in words(batch):
+                np.add.at(seen.reshape(-1), _slot(some.astype(np.int64)), 1)
+        yield from (packed(part, seen[part]) for part in np.flatnonzero(seen.any(axis=1)).tolist())
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: dict[int, np.ndarray] = {}
         for batch in batches:
-            for _, raw, starts in blocks(batch.column("text"), RUN_BYTES):
-                np.add.at(seen, _slot((hash_words(raw, starts)[0] >> np.uint64(32)).astype(np.int64)), 1)
-        for start in range(0, RARITY_SLOTS, SLOTS_AT_ONCE):
-            slots = np.flatnonzero(seen[start : start + SLOTS_AT_ONCE]) + start
-            yield pa.RecordBatch.from_pydict({"slot": slots.astype(np.int32), "n": seen[slots]})
-
-    found = documents.select("text").mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    n = found["n"].to_numpy()
+            for part, slots, n in zip(*(batch.column(c).to_pylist() for c in ("part", "slots", "n"))):
+                seen.setdefault(part, np.zeros(SLOTS_AT_ONCE, np.int64))[np.frombuffer(slots, np.int32)] += np.frombuffer(n, np.int64)
+        yield from (packed(part, n) for part, n in seen.items())
+
+    found = rows.mapInArrow(count, schema).repartition("part").mapInArrow(add, schema).toArrow().to_pydict()
+    slots = [np.frombuffer(x, np.int32) + part * SLOTS_AT_ONCE for part, x in zip(found["part"], found["slots"])]
+    return np.concatenate([np.zeros(0, np.int64), *slots]), np.concatenate([np.zeros(0, np.int64), *(np.frombuffer(x, np.int64) for x in found["n"])])
+
+
+def word_levels(documents: DataFrame) -> np.ndarray:
+    """How often the words of each slot occur: exact up to 100, then by eighths of a doubling; a table of fixed size."""
+
+    def words(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        return (hash_words(raw, starts)[0] >> np.uint64(32) for _, raw, starts in blocks(batch.column("text"), RUN_BYTES))
+
+    slots, n = _slot_counts(documents.select("text"), words)
     levels = np.zeros(RARITY_SLOTS, np.uint8)
-    levels[found["slot"].to_numpy()] = np.where(n <= 100, n, np.minimum(255, 100 + 8 * np.log2(np.maximum(n, 100) / 100))).astype(np.uint8)
+    levels[slots] = np.where(n <= 100, n, np.minimum(255, 100 + 8 * np.log2(np.maximum(n, 100) / 100))).astype(np.uint8)
     return levels
 
 
@@ -141,9 +192,10 @@ def _by_rarity(words: np.ndarray, first: np.ndarray, levels: np.ndarray, similar
     n = np.diff(first)
     line = np.repeat(np.arange(len(n)), n)
     word = words.view(np.uint32).astype(np.int64)
-    word = np.sort((line << 40) | (levels[_slot(word)].astype(np.int64) << 32) | word) & 0xFFFFFFFF
+    ordered = np.sort((line << 40) | (levels[_slot(word)].astype(np.int64) << 32) | word)
     place = np.arange(len(word)) - first[:-1][line]
-    return line, word, place, (place < n[line] - np.ceil(similar * n[line] - 1e-9) + 1) & (levels[_slot(word)] > 1)
+    prefix = n - np.ceil(similar * n - 1e-9).astype(np.int64) + 1
+    return line, ordered & 0xFFFFFFFF, place, (place < prefix[line]) & ((ordered >> 32) & 0xFF > 1)
 
 
 def _bits(words: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
@@ -174,7 +226,7 @@ def _sketches(documents: DataFrame, levels: np.ndarray, similar: float) -> DataF
                 columns = [pa.array(key), *_of_lines(batch, text + row).values(), pa.array(number.astype(np.int32)), pa.array(np.diff(first).astype(np.int32)), *map(pa.array, bits), prefix]
                 yield pa.RecordBatch.from_arrays(columns, [x.split()[0] for x in SKETCH.split(", ")])
 
-    return documents.mapInArrow(sketch, SKETCH)
+    return documents.mapInArrow(lambda batches: _joined(sketch(batches)), SKETCH)
 
 
 def _prefixes(lines: DataFrame, levels: np.ndarray, marked: np.ndarray, similar: float) -> DataFrame:
@@ -182,14 +234,12 @@ def _prefixes(lines: DataFrame, levels: np.ndarray, marked: np.ndarray, similar:
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            column = batch.column("words")
-            first = column.offsets.to_numpy().astype(np.int64)
-            words, first = column.values.to_numpy()[first[0] : first[-1]], first - first[0]
+            words, first = _words(batch.column("words"))
             line, word, place, in_prefix = _by_rarity(words, first, levels, similar)
             mark = _mark(batch.column("key").to_numpy())[line]
             in_prefix[in_prefix] = _is_marked(marked, _word_mark(mark[in_prefix], word[in_prefix]))
-            word, chosen = pa.array(word.astype(np.uint32).view(np.int32)), np.flatnonzero(in_prefix)
-            ordered = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), word)
+            word, chosen = word.astype(np.uint32).view(np.int32), np.flatnonzero(in_prefix)
+            ordered, word = _binary(word, first), pa.array(word)
             size, start = np.diff(first)[line[chosen]], 0
             while start < len(chosen):  # a few megabytes at a time, however long the lines are
                 end = max(start + 1, int(np.searchsorted(np.cumsum(size[start:]), ROWS_WORDS, "right")) + start)
@@ -227,9 +277,11 @@ def _possible(n: np.ndarray, left: np.ndarray, a: np.ndarray, b: np.ndarray, sim
 
 def _close_sketches(group: np.ndarray, rows: pa.Table, similar: float) -> pa.Table:
     """Marks of the lines in some whole groups that may match another line there, with and without the word."""
-    order = np.lexsort((rows["n"].to_numpy(), group))
+    order = np.lexsort((rows["sizes"].to_numpy(), group))
     column = lambda c: rows[c].to_numpy()[order]
-    group, n, left, before, second = group[order], column("n").astype(np.int64), column("left").astype(np.int64), column("before"), column("second")
+    halves = lambda c: column(c).view(np.int32).reshape(-1, 2).T  # the lower one first
+    (left, n), (second, before), (word, mark) = halves("sizes").astype(np.int64), halves("earlier"), halves("of")
+    group = group[order]
     bits = [column(c).view(np.uint64) for c in ("bits", "more_bits")]
     close = np.zeros(len(n), bool)
     for a, b in _neighbours(group, n, column("side"), similar):
@@ -239,18 +291,17 @@ def _close_sketches(group: np.ndarray, rows: pa.Table, similar: float) -> pa.Tab
         x, y, v, w = before[a], second[a], before[b], second[b]
         new = ~((x != NO_WORD) & ((x == v) | (x == w)) | (y != NO_WORD) & ((y == v) | (y == w)))
         close[a[new]] = close[b[new]] = True
-    mark = column("mark")[close].astype(np.int64)
-    return pa.table({"mark": np.unique(np.concatenate([mark, _word_mark(mark, column("word")[close])]))})
+    mark = mark[close].astype(np.int64)
+    return pa.table({"mark": np.unique(np.concatenate([mark, _word_mark(mark, word[close])]))})
 
 
 def _matches(group: np.ndarray, rows: pa.Table, similar: float) -> pa.Table:
     """Links of the lines in some whole groups: how many lines each matches, the first document among them, and whether one is earlier."""
-    order = np.lexsort((pc.list_value_length(rows["words"]).to_numpy(), group))
+    order = np.lexsort((pc.binary_length(rows["words"]).to_numpy(), group))
     group, rows = group[order], rows.take(pa.array(order))
     doc_id, digest, line, copies, place = (rows[c].to_numpy() for c in ("doc_id", "digest", "line", "copies", "place"))
-    lists = rows["words"].combine_chunks()
-    first = lists.offsets.to_numpy().astype(np.int64)
-    words, first = lists.values.to_numpy()[first[0] : first[-1]].astype(np.int64) & 0xFFFFFFFF, first - first[0]
+    words, first = _words(rows["words"].combine_chunks())
+    words = words.astype(np.int64) & 0xFFFFFFFF
     n = np.diff(first)
     bits = _bits(words, first)
     lookup = np.sort((np.repeat(np.arange(len(n)), n) << 32) | words)
@@ -304,19 +355,24 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(rest)
 
 
-def _met(rows: DataFrame, own: str, compare: Callable[[np.ndarray, pa.Table, float], pa.Table], schema: str, similar: float, block: int) -> DataFrame:
-    """Apply ``compare`` to whole groups of rows with the same word; large groups are dealt in pairs of blocks by the column ``own``."""
-    hot = stored(rows.groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") > block), "frequent-line-words")
-    dealt = rows.join(hot.select("word", F.ceil(F.col("n") / block).alias("blocks")), "word", "left")
+def _met(rows: DataFrame, words: DataFrame, own: Column, compare: Callable[[np.ndarray, pa.Table, float], pa.Table], schema: str, similar: float, block: int) -> DataFrame:
+    """Apply ``compare`` to whole groups of rows with the same word; large groups are dealt in pairs of blocks by the column ``own``.
+
+    ``words`` has the words of all rows, in arrays.
+    """
+    slots, n = _slot_counts(words, lambda batch: [batch.column(0).flatten().to_numpy()])
+    hot = pa.table({"slot": slots[n > block].astype(np.int32), "blocks": -(-n[n > block] // block)})
+    hot = F.broadcast(rows.sparkSession.createDataFrame(hot, "slot int, blocks long"))
+    dealt = rows.join(hot, F.col("word").bitwiseAND(RARITY_SLOTS - 1) == F.col("slot"), "left")
     at = F.pmod(F.xxhash64(own), "blocks")
     # Rows of one block meet in (i, i); in (i, j) only rows of different blocks, the two sides, are compared.
     pair = lambda x: F.struct((F.least(x, at) * F.col("blocks") + F.greatest(x, at)).alias("part"), F.when(x == at, 0).when(at < x, 1).otherwise(2).alias("side"))
     every = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), pair)
     once = F.array(F.struct(F.lit(0).cast("long").alias("part"), F.lit(0).alias("side")))
     dealt = dealt.withColumn("at", F.explode(F.when(F.col("blocks").isNull(), once).otherwise(every)))
-    dealt = dealt.select("at.part", "at.side", *rows.columns).repartition("word", "part")
-    # A single number is sorted faster than two columns.
-    dealt = dealt.withColumn("group", F.xxhash64("word", "part")).drop("part").sortWithinPartitions("group")
+    # A single number is dealt and sorted faster than two columns.
+    dealt = dealt.select(F.xxhash64("word", "at.part").alias("group"), "at.side", *[c for c in rows.columns if c != "word"])
+    dealt = dealt.repartition("group").sortWithinPartitions("group")
 
     def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _whole_groups(batches):
@@ -327,14 +383,18 @@ def _met(rows: DataFrame, own: str, compare: Callable[[np.ndarray, pa.Table, flo
     return dealt.mapInArrow(groups, schema)
 
 
+def _two(high: Column, low: Column) -> Column:
+    """Two 32-bit numbers in one of 64 bits."""
+    return F.shiftleft(high.cast("long"), 32).bitwiseOR(low.cast("long").bitwiseAND(F.lit(0xFFFFFFFF)))
+
+
 def _marked(sketches: DataFrame, similar: float, block: int) -> np.ndarray:
     """Marks of all lines that may match another."""
-    prefix = sketches.select(F.col("key").bitwiseAND(MARKS - 1).cast("int").alias("mark"), "n", "bits", "more_bits", "prefix", F.posexplode("prefix").alias("at", "word"))
-    left = (F.ceil(similar * F.col("n") - 1e-9) - 1 + F.size("prefix") - F.col("at")).cast("int")
+    prefix = sketches.select(F.col("key").bitwiseAND(MARKS - 1).alias("mark"), "n", "bits", "more_bits", "prefix", F.posexplode("prefix").alias("at", "word"))
+    left = F.ceil(similar * F.col("n") - 1e-9) - 1 + F.size("prefix") - F.col("at")
     earlier = lambda steps: F.when(F.col("at") >= steps, F.get("prefix", F.col("at") - steps)).otherwise(NO_WORD)
-    return _mark_table(
-        _met(prefix.select("word", "mark", "n", left.alias("left"), "bits", "more_bits", earlier(1).alias("before"), earlier(2).alias("second")), "mark", _close_sketches, "mark long", similar, block)
-    )
+    rows = prefix.select("word", _two(F.col("mark"), F.col("word")).alias("of"), _two(F.col("n"), left).alias("sizes"), "bits", "more_bits", _two(earlier(1), earlier(2)).alias("earlier"))
+    return _mark_table(_met(rows, sketches.select("prefix"), F.shiftright("of", 32), _close_sketches, "mark long", similar, block))
 
 
 def _without_lines(text: pa.Array, gone: pa.Array) -> pa.Array:
@@ -370,10 +430,12 @@ def remove_repeated_lines(documents: DataFrame, similar: float = SIMILAR, block:
     at = F.min(F.struct("doc_id", "digest", "line")).alias("at")
     sketches = _sketches(texts, levels, similar).groupBy("key").agg(at, F.count("*").alias("copies"), F.any_value(F.struct("n", "bits", "more_bits", "prefix")).alias("of"))
     sketches = stored(sketches.select("key", "at.*", "copies", "of.*"), "line-sketches")
-    marked = _marked(sketches, similar, block) | _mark_table(sketches.where("copies > 1").select(F.col("key").bitwiseAND(MARKS - 1).alias("mark")))
-    places = stored(marked_lines(texts, marked), "marked-lines")
-    lines = places.groupBy("key").agg(at, F.count("*").alias("copies"), F.any_value("words").alias("words"))
-    links = _met(_prefixes(lines.select("key", "at.*", "copies", "words"), levels, marked, similar), "key", _matches, "key long, links long, earliest long, later boolean", similar, block)
+    met = _marked(sketches, similar, block)
+    copied = _mark_table(sketches.where("copies > 1").select(F.col("key").bitwiseAND(MARKS - 1).alias("mark")))
+    places = stored(marked_lines(texts, met, copied), "marked-lines")
+    lines = places.where(F.octet_length("words") > 0).groupBy("key").agg(at, F.count("*").alias("copies"), F.any_value("words").alias("words"))
+    prefixes = stored(_prefixes(lines.select("key", "at.*", "copies", "words"), levels, met, similar), "line-prefixes")
+    links = _met(prefixes, prefixes.select(F.array("word")), F.col("key"), _matches, "key long, links long, earliest long, later boolean", similar, block)
     links = links.groupBy(F.col("key").alias("of")).agg(F.sum("links").alias("links"), F.min("earliest").alias("earliest"), F.max("later").alias("later"))
     known = sketches.where("copies > 1").select("key", *[F.col(c).alias(f"first_{c}") for c in ("doc_id", "digest", "line")], "copies")
     notable = known.join(links, known["key"] == links["of"], "full").select(
@@ -389,7 +451,7 @@ def remove_repeated_lines(documents: DataFrame, similar: float = SIMILAR, block:
     per_document = stored(per_document, "lines-to-remove").withColumnsRenamed({"doc_id": "_of", "digest": "_digest"})
     is_of = (F.coalesce("doc_id", F.lit(NO_ID)) == F.col("_of")) & (F.xxhash64("text") == F.col("_digest"))
     n_lines = F.coalesce(F.regexp_count("text", F.lit(LINE_WITH_WORD)), F.lit(0)).cast("long")
-    rows = documents.drop("n_lines", "n_removed", "n_links", "class_id").withColumn("n_lines", n_lines).join(per_document, is_of, "left")
+    rows = documents.drop("n_lines", "n_removed", "n_links", "class_id").withColumn("n_lines", n_lines).join(per_document.hint("shuffle_hash"), is_of, "left")
     changes = F.size("_gone") > 0  # the other texts stay where they are
     return rows.withColumns(
         {

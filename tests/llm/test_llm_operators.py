@@ -453,6 +453,27 @@ def test_short_texts_need_little_memory(monkeypatch):
     assert sum(x.nbytes for x in word_hashes._powers.values()) < 1_000
 
 
+def test_words_common_to_stretches_of_lines():
+    """Lines are verified by counting common words for many pairs at once, in any part of the lines."""
+    words = np.array([5, 2, 9, 7, 9, 2, 4, 5])
+    pairs = [((0, 4), (4, 4)), ((0, 1), (4, 1)), ((2, 2), (4, 1)), ((0, 0), (4, 4))]
+    start, other = (tuple(np.array(x) for x in zip(*side)) for side in zip(*pairs))
+    shared = [len({*words[a : a + n].tolist()} & {*words[b : b + m].tolist()}) for (a, n), (b, m) in pairs]
+    assert line_duplicates._n_common(words, start, other).tolist() == shared == [3, 0, 1, 0]
+
+
+def test_words_of_a_line_come_rarest_first():
+    """One sort leaves out repeated words and orders the others; the line's key stays the same."""
+    raw = word_hashes.text_bytes(pa.array(["one two two three\n\nfour one", None, "two"]))
+    plain = line_duplicates._line_sets(*raw)
+    levels = np.random.default_rng(1).integers(0, 9, line_duplicates.RARITY_SLOTS).astype(np.uint8)
+    text, number, key, words, first, level = line_duplicates._line_sets(*raw, levels)
+    assert (text.tolist(), number.tolist(), first.tolist(), key.tolist()) == ([0, 0, 2], [0, 2, 0], [0, 3, 5, 6], plain[2].tolist())
+    for a, b in zip(first, first[1:]):
+        assert level[a:b].tolist() == sorted(levels[line_duplicates._slot(plain[3][a:b])].tolist())
+        assert sorted(words[a:b].tolist()) == sorted(plain[3][a:b].tolist())
+
+
 def test_only_lines_to_compare_bring_their_words(spark):
     """A line that merely has copies is found by its key."""
     text = "one two three\nfour five\n\nsix"

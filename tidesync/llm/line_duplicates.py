@@ -41,6 +41,8 @@ SLOTS_AT_ONCE = 1 << 14
 RUN_BYTES = 1 << 16
 #: What is found in several runs leaves together, in batches of about this many bytes.
 BATCH_BYTES = 1 << 20
+#: Lines are compared in tables of about this many bytes, with many groups in each.
+TABLE_BYTES = 1 << 22
 BLOCK_LINES = 400
 PAIRS_AT_ONCE = 1 << 15
 #: Words of the pairs that are verified together.
@@ -60,21 +62,28 @@ SKETCH = "key long, doc_id long, digest long, line int, n int, bits long, more_b
 PREFIX = "word int, key long, doc_id long, digest long, line int, copies long, place int, words binary"
 
 
-def _line_sets(raw: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Of each line with a word: its text, number, key and distinct words (with the first of each line)."""
+def _line_sets(raw: np.ndarray, starts: np.ndarray, levels: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """Of each line with a word: its text, number, key and distinct words (with the first of each line), and the words' levels.
+
+    The words of a line are sorted by their ``levels``, if these are given, and then by value.
+    """
     breaks = np.flatnonzero(raw == 10)
     begins = np.unique(np.concatenate([starts[:-1][starts[1:] > starts[:-1]], breaks[breaks + 1 < len(raw)] + 1]))
     text = np.searchsorted(starts, begins, "right") - 1
     number = np.arange(len(begins)) - np.searchsorted(begins, starts[text])
     words, first = hash_words(raw, np.append(begins, len(raw)))
-    of_line = np.repeat(np.arange(len(begins)), np.diff(first)).astype(np.uint64)
-    sets = np.sort((of_line << np.uint64(32)) | (words >> np.uint64(32)))
-    sets = sets[np.diff(sets, prepend=~sets[:1]) != 0]
-    line, word = (sets >> np.uint64(32)).astype(np.int64), sets & np.uint64(0xFFFFFFFF)
-    at = np.flatnonzero(np.diff(line, prepend=-1))
-    filled = line[at]
-    key = mix(np.add.reduceat(mix(word + np.uint64(1)), at)) if len(at) else np.zeros(0, np.uint64)
-    return text[filled], number[filled], key.view(np.int64), word.astype(np.uint32).view(np.int32), np.append(at, len(word))
+    words >>= np.uint64(32)
+    lines = np.arange(len(begins) + 1, dtype=np.uint64) << np.uint64(40)
+    sets = np.repeat(lines[:-1], np.diff(first)) | words
+    if levels is not None:
+        sets |= levels[_slot(words.view(np.int64))].astype(np.uint64) << np.uint64(32)
+    sets.sort()
+    sets = sets[np.append(True, sets[1:] != sets[:-1])[: len(sets)]]
+    at = np.searchsorted(sets, lines)
+    filled = np.flatnonzero(at[1:] > at[:-1])
+    word = sets.astype(np.uint32)
+    key = mix(np.add.reduceat(mix(word + np.uint64(1)), at[filled])) if len(filled) else np.zeros(0, np.uint64)
+    return text[filled], number[filled], key.view(np.int64), word.view(np.int32), np.append(at[filled], len(word)), (sets >> np.uint64(32)).astype(np.uint8)
 
 
 def _mark(key: np.ndarray) -> np.ndarray:
@@ -116,13 +125,13 @@ def _words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[begin : begin + starts[-1]].view(np.int32), starts // 4
 
 
-def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in fewer batches: each costs Spark some time, however small it is."""
+def _joined(batches: Iterator[pa.RecordBatch], least: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in fewer batches of at least so many bytes: each costs some time, however small it is."""
     held, size = [], 0
     for batch in batches:
         held.append(batch)
         size += batch.nbytes
-        if size >= BATCH_BYTES:
+        if size >= least:
             yield pa.concat_batches(held)
             held, size = [], 0
     if held:
@@ -135,7 +144,7 @@ def marked_lines(documents: DataFrame, met: np.ndarray, copied: np.ndarray) -> D
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, raw, starts in blocks(batch.column("text"), RUN_BYTES):
-                text, number, key, words, first = _line_sets(raw, starts)
+                text, number, key, words, first, _ = _line_sets(raw, starts)
                 compared, n = _is_marked(met, _mark(key)), np.diff(first)
                 kept = np.flatnonzero(compared | _is_marked(copied, _mark(key)))
                 column = _binary(words[np.repeat(compared, n)], np.concatenate([[0], np.cumsum((n * compared)[kept])]))
@@ -187,15 +196,22 @@ def word_levels(documents: DataFrame) -> np.ndarray:
     return levels
 
 
-def _by_rarity(words: np.ndarray, first: np.ndarray, levels: np.ndarray, similar: float) -> tuple[np.ndarray, ...]:
-    """The words of each line, rarest first: line, word, place, and whether it is in the prefix; words that occur only once are not."""
+def _in_prefix(first: np.ndarray, level: np.ndarray, similar: float) -> tuple[np.ndarray, np.ndarray]:
+    """Line and place of the words by which lines may match others; ``level`` has those of each line in rising order, and words that occur only once match none."""
     n = np.diff(first)
-    line = np.repeat(np.arange(len(n)), n)
+    size = n - np.ceil(similar * n - 1e-9).astype(np.int64) + 1
+    line = np.repeat(np.arange(len(n)), size)
+    place = np.arange(len(line)) - np.repeat(np.cumsum(size) - size, size)
+    known = level[first[line] + place] > 1
+    return line[known], place[known]
+
+
+def _by_rarity(words: np.ndarray, first: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words of each line, rarest first, and their levels."""
+    line = np.repeat(np.arange(len(first) - 1), np.diff(first))
     word = words.view(np.uint32).astype(np.int64)
     ordered = np.sort((line << 40) | (levels[_slot(word)].astype(np.int64) << 32) | word)
-    place = np.arange(len(word)) - first[:-1][line]
-    prefix = n - np.ceil(similar * n - 1e-9).astype(np.int64) + 1
-    return line, ordered & 0xFFFFFFFF, place, (place < prefix[line]) & ((ordered >> 32) & 0xFF > 1)
+    return ordered.astype(np.uint32).view(np.int32), (ordered >> 32).astype(np.uint8)
 
 
 def _bits(words: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
@@ -216,13 +232,13 @@ def _sketches(documents: DataFrame, levels: np.ndarray, similar: float) -> DataF
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, raw, starts in blocks(batch.column("text"), RUN_BYTES):
-                text, number, key, words, first = _line_sets(raw, starts)
+                text, number, key, words, first, level = _line_sets(raw, starts, levels)
                 if not len(key):
                     continue
-                line, word, _, in_prefix = _by_rarity(words, first, levels, similar)
-                bits = [x.view(np.int64) for x in _bits(word, first)]
-                ends = np.concatenate([[0], np.cumsum(np.bincount(line[in_prefix], minlength=len(key)))]).astype(np.int32)
-                prefix = pa.ListArray.from_arrays(pa.array(ends), pa.array(word[in_prefix].astype(np.uint32).view(np.int32)))
+                line, place = _in_prefix(first, level, similar)
+                bits = [x.view(np.int64) for x in _bits(words.view(np.uint32), first)]
+                ends = np.concatenate([[0], np.cumsum(np.bincount(line, minlength=len(key)))]).astype(np.int32)
+                prefix = pa.ListArray.from_arrays(pa.array(ends), pa.array(words[first[line] + place]))
                 columns = [pa.array(key), *_of_lines(batch, text + row).values(), pa.array(number.astype(np.int32)), pa.array(np.diff(first).astype(np.int32)), *map(pa.array, bits), prefix]
                 yield pa.RecordBatch.from_arrays(columns, [x.split()[0] for x in SKETCH.split(", ")])
 
@@ -235,18 +251,17 @@ def _prefixes(lines: DataFrame, levels: np.ndarray, marked: np.ndarray, similar:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words, first = _words(batch.column("words"))
-            line, word, place, in_prefix = _by_rarity(words, first, levels, similar)
-            mark = _mark(batch.column("key").to_numpy())[line]
-            in_prefix[in_prefix] = _is_marked(marked, _word_mark(mark[in_prefix], word[in_prefix]))
-            word, chosen = word.astype(np.uint32).view(np.int32), np.flatnonzero(in_prefix)
-            ordered, word = _binary(word, first), pa.array(word)
-            size, start = np.diff(first)[line[chosen]], 0
-            while start < len(chosen):  # a few megabytes at a time, however long the lines are
+            words, level = _by_rarity(words, first, levels)
+            line, place = _in_prefix(first, level, similar)
+            word = words[first[line] + place]
+            chosen = np.flatnonzero(_is_marked(marked, _word_mark(_mark(batch.column("key").to_numpy())[line], word)))
+            line, place, word = line[chosen], place[chosen], word[chosen]
+            ordered, size, start = _binary(words, first), np.diff(first)[line], 0
+            while start < len(line):  # a few megabytes at a time, however long the lines are
                 end = max(start + 1, int(np.searchsorted(np.cumsum(size[start:]), ROWS_WORDS, "right")) + start)
-                part = chosen[start:end]
-                taken = pa.array(line[part])
+                taken = pa.array(line[start:end])
                 kept = [batch.column(c).take(taken) for c in ("key", "doc_id", "digest", "line", "copies")]
-                columns = [word.take(pa.array(part)), *kept, pa.array(place[part].astype(np.int32)), ordered.take(taken)]
+                columns = [pa.array(word[start:end]), *kept, pa.array(place[start:end].astype(np.int32)), ordered.take(taken)]
                 yield pa.RecordBatch.from_arrays(columns, [x.split()[0] for x in PREFIX.split(", ")])
                 start = end
 
@@ -277,7 +292,7 @@ def _possible(n: np.ndarray, left: np.ndarray, a: np.ndarray, b: np.ndarray, sim
 
 def _close_sketches(group: np.ndarray, rows: pa.Table, similar: float) -> pa.Table:
     """Marks of the lines in some whole groups that may match another line there, with and without the word."""
-    order = np.lexsort((rows["sizes"].to_numpy(), group))
+    order = np.argsort((group << 32) | (rows["sizes"].to_numpy() >> 32))
     column = lambda c: rows[c].to_numpy()[order]
     halves = lambda c: column(c).view(np.int32).reshape(-1, 2).T  # the lower one first
     (left, n), (second, before), (word, mark) = halves("sizes").astype(np.int64), halves("earlier"), halves("of")
@@ -295,35 +310,40 @@ def _close_sketches(group: np.ndarray, rows: pa.Table, similar: float) -> pa.Tab
     return pa.table({"mark": np.unique(np.concatenate([mark, _word_mark(mark, word[close])]))})
 
 
+def _n_common(words: np.ndarray, a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """How many words two stretches share, for each pair of them; stretches start somewhere in ``words``, have a length and repeat no word."""
+    start, n = np.concatenate([a[0], b[0]]), np.concatenate([a[1], b[1]])
+    pair = np.repeat(np.tile(np.arange(len(a[0])), 2), n)
+    at = np.arange(len(pair)) + np.repeat(start - np.cumsum(n) + n, n)
+    both = np.sort((pair << 32) | words[at])
+    return np.bincount(both[1:][both[1:] == both[:-1]] >> 32, minlength=len(a[0]))
+
+
 def _matches(group: np.ndarray, rows: pa.Table, similar: float) -> pa.Table:
     """Links of the lines in some whole groups: how many lines each matches, the first document among them, and whether one is earlier."""
-    order = np.lexsort((pc.binary_length(rows["words"]).to_numpy(), group))
+    order = np.argsort((group << 32) | pc.binary_length(rows["words"]).to_numpy())
     group, rows = group[order], rows.take(pa.array(order))
     doc_id, digest, line, copies, place = (rows[c].to_numpy() for c in ("doc_id", "digest", "line", "copies", "place"))
     words, first = _words(rows["words"].combine_chunks())
     words = words.astype(np.int64) & 0xFFFFFFFF
-    n = np.diff(first)
-    bits = _bits(words, first)
-    lookup = np.sort((np.repeat(np.arange(len(n)), n) << 32) | words)
+    n, first = np.diff(first), first[:-1]
+    bits = _bits(words, np.append(first, len(words)))
+    common = first + place  # where the word of the group stands
     links, later = np.zeros(len(n), np.int64), np.zeros(len(n), bool)
     earliest = np.full(len(n), NO_ID)
     for some, others in _neighbours(group, n, rows["side"].to_numpy(), similar):
         some, others, needed = _possible(n, n - place, some, others, similar)
-        near = _differ(bits, some, others) <= n[some] + n[others] - 2 * needed
+        near = (_differ(bits, some, others) <= n[some] + n[others] - 2 * needed) & (words[common[some]] == words[common[others]])
         some, others, needed = some[near], others[near], needed[near]
         for part in np.split(np.arange(len(some)), np.flatnonzero(np.diff(np.cumsum(n[some]) // PAIR_WORDS)) + 1):
             a, b, need = some[part], others[part], needed[part]
+            # All lines have their words in one order, so those before the common one can only meet each other.
+            new = _n_common(words, (first[a], place[a]), (first[b], place[b])) == 0
+            a, b, need = a[new], b[new], need[new]
+            linked = _n_common(words, (common[a], (n - place)[a]), (common[b], (n - place)[b])) >= need
+            a, b = a[linked], b[linked]
             if not len(a):
                 continue
-            begin = np.concatenate([[0], np.cumsum(n[a])])
-            pair = np.repeat(np.arange(len(a)), n[a])
-            at = np.arange(begin[-1]) - begin[pair]
-            wanted = (b[pair] << 32) | words[first[a][pair] + at]
-            common = lookup[np.minimum(np.searchsorted(lookup, wanted), len(lookup) - 1)] == wanted
-            shared = np.add.reduceat(common, begin[:-1], dtype=np.int64)
-            lowest = np.minimum.reduceat(np.where(common, at, 1 << 40), begin[:-1])
-            linked = (shared >= need) & (lowest == place[a])
-            a, b = a[linked], b[linked]
             same = doc_id[a] == doc_id[b]
             a_later = (doc_id[b] < doc_id[a]) | same & ((digest[b] < digest[a]) | (digest[b] == digest[a]) & (line[b] < line[a]))
             for x, y, is_later in ((a, b, a_later), (b, a, ~a_later)):
@@ -375,7 +395,7 @@ def _met(rows: DataFrame, words: DataFrame, own: Column, compare: Callable[[np.n
     dealt = dealt.repartition("group").sortWithinPartitions("group")
 
     def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _whole_groups(batches):
+        for rows in _whole_groups(_joined(batches, TABLE_BYTES)):
             if len(rows) > 1:
                 group = np.concatenate([[0], np.cumsum(np.diff(rows["group"].to_numpy()) != 0)])
                 yield from compare(group, rows, similar).to_batches()
